@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offertally.operators.aggregates import averages, partial_sums, upsert_totals
 from offertally.sinks.tables import commit_table
+from offertally.sinks.text_files import result_line
 from offertally.sources.tables import listings, state_snapshots
 
 KEYS = ["district", "type"]
@@ -64,3 +65,10 @@ FROM (
     AND ((NOT isnan(living_area) AND living_area >= 20) OR (NOT isnan(price) AND price >= 50000))
 ) u GROUP BY district, type
 """
+
+
+def format_result_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each saved state row as the text line the job writes for it."""
+    state = state_snapshots(spark, tables_dir)
+    stats = state.select("state_id", *KEYS, *averages(state, count_name="n"))
+    return stats.select("state_id", result_line(KEYS, count_col="n").alias("line"))

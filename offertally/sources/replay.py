@@ -69,7 +69,7 @@ def stage_chunks(df: DataFrame, stage_dir: str, rows_per_chunk: int,
     """Stage ``df`` for replay: chunks of consecutive positions, in order.
 
     Each chunk is one file in ``chunk=<k>`` (one task per chunk, chunks are
-    of equal size, so no skew).  With ``end_marker`` a last chunk holds one
+    of equal size, so no skew).  With ``end_marker`` the last chunk also holds one
     row flagged ``end_of_input`` with a time after every real row; the
     stream job uses it to close the last window.  Returns the number of
     chunk files.
@@ -82,7 +82,7 @@ def stage_chunks(df: DataFrame, stage_dir: str, rows_per_chunk: int,
         last = positioned.agg(F.max("position").alias("p"), F.max("chunk").alias("c"))
         marker = last.select(
             *[(F.col("p") + 1).cast("bigint").alias(c) if c in ("position", order_col)
-              else (F.col("c") + 1).cast("bigint").alias(c) if c == "chunk"
+              else F.col("c").cast("bigint").alias(c) if c == "chunk"
               else F.lit(True).alias(c) if c == END_MARKER
               else F.lit(None).cast(positioned.schema[c].dataType).alias(c)
               for c in positioned.columns])
