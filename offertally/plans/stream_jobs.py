@@ -118,6 +118,8 @@ def offer_stats_from_csv_job(spark: SparkSession, tables_dir: str,
     Files are checked strictly first; the check (with each rejected file's
     counts of ragged records and bad cells) is written beside the results.
     Accepted records replay in (file, record) order on the replay clock.
+    The typed feed is written once before staging, so the CSV parse is not
+    repeated by each step of the replay.
     """
     root = new_run_dir(spark, "csv-job")
     lines = offer_csv_lines(spark, tables_dir)
@@ -132,7 +134,8 @@ def offer_stats_from_csv_job(spark: SparkSession, tables_dir: str,
     order = replay_index(offers.select("file_name", "record_no"))
     feed = offers.join(order, on=["file_name", "record_no"]).select(
         "seq", F.lit(None).cast("timestamp").alias("received_at"), "price", "living_area", *KEYS)
-    job = run_running_stream(feed, root, KEYS, clock_rate=rate)
+    feed.write.mode("errorifexists").parquet(f"{root}/feed")
+    job = run_running_stream(spark.read.parquet(f"{root}/feed"), root, KEYS, clock_rate=rate)
     return read_results(spark, job)
 
 
