@@ -144,3 +144,74 @@ def offer_csv_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "csv-files")
     land_files(offer_csv_lines(spark, tables_dir), f"{root}/landing")
     return current_stats(spark, run_csv_file_stream(spark, f"{root}/landing", root))
+
+
+# DuckDB statements of what the stream jobs emit, over views named after
+# the tables.  NaN sorts above every number in DuckDB, so each threshold is
+# guarded explicitly.
+_KEPT_SQL = {
+    "any": ("price IS NOT NULL AND living_area IS NOT NULL AND ((NOT isnan(living_area) "
+            "AND living_area >= 20) OR (NOT isnan(price) AND price >= 50000))"),
+    "all": ("price IS NOT NULL AND living_area IS NOT NULL AND NOT isnan(living_area) "
+            "AND living_area >= 20 AND NOT isnan(price) AND price >= 50000"),
+}
+
+
+def running_stats_sql(keys: str = "district, type", match: str = "any", late: bool = True,
+                      window_expr: str = "(epoch_us(received_at) // 30000000) * 30000000",
+                      initial: str | None = None) -> str:
+    """Cumulative statistics per key and window; ``initial`` is a state table to start from."""
+    late_cond = ("NOT coalesce(wsu + 30000000 <= max(epoch_us(received_at)) OVER "
+                 "(ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false)"
+                 if late else "true")
+    key_list = [k.strip() for k in keys.split(",")]
+    start = ""
+    if initial:
+        join = " AND ".join(f"s.{k} IS NOT DISTINCT FROM p.{k}" for k in key_list)
+        start = f"""
+  LEFT JOIN {initial} s ON {join}"""
+    base = "coalesce(s.sum_price, 0)" if initial else "0"
+    base_a = "coalesce(s.sum_area, 0)" if initial else "0"
+    base_r = "coalesce(s.sum_ratio, 0)" if initial else "0"
+    base_n = "coalesce(s.n, 0)" if initial else "0"
+    return f"""
+WITH feed AS (
+  SELECT *, {window_expr} AS wsu FROM listings
+), flagged AS (
+  SELECT *, {late_cond} AS on_time FROM feed
+), p AS (
+  SELECT make_timestamp(wsu) AS window_start, {keys}, sum(price::DOUBLE) AS sp,
+         sum(living_area::DOUBLE) AS sa, sum(price::DOUBLE / living_area::DOUBLE) AS sr,
+         count(*) AS n
+  FROM flagged WHERE on_time AND {_KEPT_SQL[match]} GROUP BY ALL
+), c AS (
+  SELECT window_start, {keys}, sum(sp) OVER w AS sp, sum(sa) OVER w AS sa, sum(sr) OVER w AS sr,
+         sum(n) OVER w AS n
+  FROM p WINDOW w AS (PARTITION BY {keys} ORDER BY window_start
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT p.window_start, {", ".join(f"p.{k}" for k in key_list)},
+       ({base} + p.sp) / ({base_n} + p.n) AS avg_price,
+       ({base_a} + p.sa) / ({base_n} + p.n) AS avg_living_area,
+       ({base_r} + p.sr) / ({base_n} + p.n) AS avg_price_per_sqm,
+       ({base_n} + p.n)::BIGINT AS offer_count
+FROM c p{start}
+"""
+
+
+OFFER_STATS_STREAM_JOB_SQL = running_stats_sql()
+OFFER_STATS_STREAM_JOB_ALL_SQL = running_stats_sql(match="all")
+OFFER_STATS_TOWN_STREAM_SQL = running_stats_sql(keys="town, type")
+OFFER_STATS_RESTART_SQL = running_stats_sql(initial="state_snapshots")
+# Replay clock at 1000 rows per second: position p lands in window 30 s x floor(p / 30000).
+OFFER_STATS_REPLAYED_AT_RATE_SQL = running_stats_sql(
+    late=False,
+    window_expr="((row_number() OVER (ORDER BY seq) - 1) // 30000) * 30000000")
+OFFER_STATS_UPDATE_STREAM_SQL = f"""
+SELECT district, type, avg(price::DOUBLE) AS avg_price, avg(living_area::DOUBLE) AS avg_living_area,
+       avg(price::DOUBLE / living_area::DOUBLE) AS avg_price_per_sqm, count(*) AS offer_count
+FROM listings WHERE {_KEPT_SQL['any']} GROUP BY district, type
+"""
+REPLAY_STREAM_SQL = """
+SELECT seq, (row_number() OVER (ORDER BY seq) - 1) // 1000 AS replay_second FROM listings
+"""
