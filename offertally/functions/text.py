@@ -33,17 +33,19 @@ CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING)
      WHEN {x} = CAST('Infinity' AS FLOAT) THEN 'Infinity'
      WHEN {x} = CAST('-Infinity' AS FLOAT) THEN '-Infinity'
      WHEN {x} = 0 THEN CASE WHEN power(CAST({x} AS DOUBLE), -1) < 0 THEN '-0.0' ELSE '0.0' END
-     ELSE concat(CASE WHEN {x} < 0 THEN '-' ELSE '' END, transform(array(named_struct(
-       'd', CASE WHEN {digits} = '' THEN '0' ELSE {digits} END,
-       'e', CAST(regexp_extract({chosen}, 'e([+-][0-9]+)$', 1) AS INT))),
-       s -> CASE
-         WHEN s.e BETWEEN 0 AND 6 THEN concat(
-           substr(rpad(s.d, greatest(s.e + 1, length(s.d)), '0'), 1, s.e + 1), '.',
-           CASE WHEN length(s.d) > s.e + 1 THEN substr(s.d, s.e + 2) ELSE '0' END)
-         WHEN s.e BETWEEN -3 AND -1 THEN concat('0.', repeat('0', -s.e - 1), s.d)
-         ELSE concat(substr(s.d, 1, 1), '.',
-           CASE WHEN length(s.d) > 1 THEN substr(s.d, 2) ELSE '0' END, 'E', CAST(s.e AS STRING))
-       END)[0])
+     ELSE concat(CASE WHEN {x} < 0 THEN '-' ELSE '' END, transform(transform(array({chosen}),
+       ch -> named_struct(
+         'd', regexp_replace(concat(substr(ch, 1, 1), regexp_extract(ch, '[.]([0-9]*)e', 1)), '0+$', ''),
+         'e', CAST(regexp_extract(ch, 'e([+-][0-9]+)$', 1) AS INT))),
+       r -> transform(array(named_struct('d', CASE WHEN r.d = '' THEN '0' ELSE r.d END, 'e', r.e)),
+         s -> CASE
+           WHEN s.e BETWEEN 0 AND 6 THEN concat(
+             substr(rpad(s.d, greatest(s.e + 1, length(s.d)), '0'), 1, s.e + 1), '.',
+             CASE WHEN length(s.d) > s.e + 1 THEN substr(s.d, s.e + 2) ELSE '0' END)
+           WHEN s.e BETWEEN -3 AND -1 THEN concat('0.', repeat('0', -s.e - 1), s.d)
+           ELSE concat(substr(s.d, 1, 1), '.',
+             CASE WHEN length(s.d) > 1 THEN substr(s.d, 2) ELSE '0' END, 'E', CAST(s.e AS STRING))
+         END)[0])[0])
 END
 """
 
@@ -51,28 +53,26 @@ END
 def java_float_text_sql(expr_sql: str) -> str:
     """SQL text of :func:`java_float_text` over the SQL expression ``expr_sql``.
 
-    For p = 2..9 significant digits the candidate is ``%.<p-1>e`` of the
-    magnitude, which rounds half up; when the value lies exactly half way
-    (the p+1 digit rendering is exact and ends in 5) and that rounding made
-    the last digit odd, the lower neighbour is taken instead, so ties go to
-    the even digit.  The first candidate that reads back to the same float
-    gives the digits.
+    The magnitude is rendered once as ``%.<k>e`` for k = 1..9.  For p = 2..9
+    significant digits the candidate is rendering p - 1, which rounds half
+    up; when the value lies exactly half way (rendering p is exact and ends
+    in 5) and that rounding made the last digit odd, the lower neighbour is
+    taken instead, so ties go to the even digit.  The first candidate that
+    reads back to the same float gives the digits.  Higher-order functions
+    keep each rendering computed once and the expression small.
     """
     x = f"CAST(({expr_sql}) AS FLOAT)"
     ax = f"abs({x})"
     ad = f"CAST({ax} AS DOUBLE)"
-    cands = []
-    for p in range(2, 10):
-        up = f"format_string('%.{p - 1}e', {ad})"
-        nxt = f"format_string('%.{p}e', {ad})"
-        tie = (f"(CAST({nxt} AS DOUBLE) = {ad} AND regexp_extract({nxt}, '([0-9])e', 1) = '5' "
-               f"AND CAST(regexp_extract({up}, '([0-9])e', 1) AS INT) % 2 = 1)")
-        cands.append(f"CASE WHEN {tie} THEN regexp_replace({nxt}, '[0-9]e', 'e') ELSE {up} END")
-    chosen = "coalesce(" + ", ".join(
-        f"CASE WHEN CAST({c} AS FLOAT) = {ax} THEN {c} END" for c in cands) + f", {cands[-1]})"
-    digits = (f"regexp_replace(concat(substr({chosen}, 1, 1), "
-              f"regexp_extract({chosen}, '[.]([0-9]*)e', 1)), '0+$', '')")
-    return _FORMAT_SQL.format(x=x, chosen=chosen, digits=digits)
+    renders = (f"transform(sequence(1, 9), k -> "
+               f"format_string(concat('%.', CAST(k AS STRING), 'e'), {ad}))")
+    candidates = ("transform(sequence(1, 8), i -> CASE "
+                  f"WHEN CAST(r[i] AS DOUBLE) = {ad} AND regexp_extract(r[i], '([0-9])e', 1) = '5' "
+                  "AND CAST(regexp_extract(r[i - 1], '([0-9])e', 1) AS INT) % 2 = 1 "
+                  "THEN regexp_replace(r[i], '[0-9]e', 'e') ELSE r[i - 1] END)")
+    chosen = (f"transform(array({renders}), r -> transform(array({candidates}), c -> coalesce("
+              f"try_element_at(filter(c, v -> CAST(v AS FLOAT) = {ax}), 1), c[7]))[0])[0]")
+    return _FORMAT_SQL.format(x=x, chosen=chosen)
 
 
 def java_float_text(column: str) -> Column:

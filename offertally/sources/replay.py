@@ -75,18 +75,18 @@ def stage_chunks(df: DataFrame, stage_dir: str, rows_per_chunk: int,
     chunk files.
     """
     spark = df.sparkSession
+    total = df.count()
     positioned = with_position(df, order_col).withColumn(
         "chunk", F.floor(F.col("position") / F.lit(rows_per_chunk)).cast("bigint"))
     positioned = positioned.withColumn(END_MARKER, F.lit(False))
-    if end_marker:
-        last = positioned.agg(F.max("position").alias("p"), F.max("chunk").alias("c"))
-        marker = last.select(
-            *[(F.col("p") + 1).cast("bigint").alias(c) if c in ("position", order_col)
-              else F.col("c").cast("bigint").alias(c) if c == "chunk"
+    if end_marker and total > 0:
+        last_chunk = (total - 1) // rows_per_chunk
+        marker = spark.range(1).select(
+            *[F.lit(total).cast("bigint").alias(c) if c in ("position", order_col)
+              else F.lit(last_chunk).cast("bigint").alias(c) if c == "chunk"
               else F.lit(True).alias(c) if c == END_MARKER
               else F.lit(None).cast(positioned.schema[c].dataType).alias(c)
               for c in positioned.columns])
-        marker = marker.where(F.col("position").isNotNull())
         positioned = positioned.unionByName(marker)
     (positioned.repartition("chunk").sortWithinPartitions("position")
      .write.mode("errorifexists").partitionBy("chunk").parquet(stage_dir))

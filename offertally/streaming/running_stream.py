@@ -187,14 +187,18 @@ class RunningStatsBatch:
 
     def _write_lines(self, results: DataFrame, batch_id: int) -> None:
         lines = result_lines(results, self.keys).withColumn("batch_id", F.lit(batch_id))
-        longest = lines.agg(F.max(F.octet_length("line"))).first()[0]
-        if longest is None:
-            return
-        per_file = max(1, self.max_file_bytes // (longest + 1))
-        (lines.repartition("bucket").sortWithinPartitions("bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", per_file)
-         .partitionBy("bucket", "batch_id").text(self.lines_dir))
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            longest = lines.agg(F.max(F.octet_length("line"))).first()[0]
+            if longest is None:
+                return
+            per_file = max(1, self.max_file_bytes // (longest + 1))
+            (lines.repartition("bucket").sortWithinPartitions("bucket")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("maxRecordsPerFile", per_file)
+             .partitionBy("bucket", "batch_id").text(self.lines_dir))
+        finally:
+            lines.unpersist()
 
 
 def run_running_stream(feed: DataFrame, root: str, keys: Sequence[str] = DEFAULT_KEYS,
