@@ -37,3 +37,21 @@ def is_negative_zero(col: Column | str) -> Column:
 def is_finite(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def float_from_bits(bits: Column | str) -> Column:
+    """The 32-bit float whose IEEE 754 bit pattern is the int ``bits``.
+
+    Lets exact float results (NaN and infinities included) cross a boundary
+    that would turn NaN into null, such as the pandas-to-Arrow conversion.
+    """
+    b = F.col(bits) if isinstance(bits, str) else bits
+    exp = F.shiftright(b, 23).bitwiseAND(0xFF)
+    man = b.bitwiseAND(0x7FFFFF).cast("double")
+    sign = F.when(b < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    value = (F.when((exp == 255) & (man == 0), sign * F.lit(float("inf")))
+             .when(exp == 255, F.lit(float("nan")))
+             .when(exp == 0, sign * man * F.pow(F.lit(2.0), F.lit(-149.0)))
+             .otherwise(sign * (F.lit(1.0) + man / F.lit(8388608.0))
+                        * F.pow(F.lit(2.0), exp.cast("double") - F.lit(127.0))))
+    return value.cast("float")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertally.functions.measures import is_finite, price_per_sqm
+from offertally.functions.measures import float_from_bits, is_finite, price_per_sqm
 from offertally.functions.predicates import is_kept
 from offertally.functions.timefn import utc_hour_bucket
 from offertally.operators.aggregates import cumulative_stats
@@ -85,25 +85,31 @@ def nonfinite_stat_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Float addition is not associative, so the order of rows is part of the result:
 # rows of a (window, key) add up in seq order, windows of a key in time order.
 
+# Float results cross each pandas boundary as their int32 bit patterns, since
+# the pandas-to-Arrow conversion would turn a NaN result into null.
 _WINDOW_SUMS = "window_start timestamp, district string, type string, seq long, " \
-               "s_price float, s_area float, s_ratio float, n int"
-_SINGLE = "window_start timestamp, district string, type string, avg_price float, " \
-          "avg_living_area float, avg_price_per_sqm float, offer_count int"
+               "s_price int, s_area int, s_ratio int, n int"
+_SINGLE_BITS = "window_start timestamp, district string, type string, avg_price int, " \
+               "avg_living_area int, avg_price_per_sqm int, offer_count int"
+_AVERAGES = ["avg_price", "avg_living_area", "avg_price_per_sqm"]
+
+
+def _bits(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.float32).view(np.int32)
 
 
 def _window_sums_f32(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("seq", kind="stable")
     price = pdf["price"].to_numpy(dtype=np.float32)
     area = pdf["living_area"].to_numpy(dtype=np.float32)
-    with np.errstate(divide="ignore", invalid="ignore"):
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         ratio = price / area
+        sums = [np.cumsum(v, dtype=np.float32)[-1:] for v in (price, area, ratio)]
     first = pdf.iloc[0]
     return pd.DataFrame({
         "window_start": [first["window_start"]], "district": [first["district"]],
         "type": [first["type"]], "seq": [int(first["seq"])],
-        "s_price": [np.cumsum(price, dtype=np.float32)[-1]],
-        "s_area": [np.cumsum(area, dtype=np.float32)[-1]],
-        "s_ratio": [np.cumsum(ratio, dtype=np.float32)[-1]],
+        "s_price": _bits(sums[0]), "s_area": _bits(sums[1]), "s_ratio": _bits(sums[2]),
         "n": [len(pdf)]})
 
 
@@ -113,11 +119,12 @@ def _running_f32(pdf: pd.DataFrame) -> pd.DataFrame:
     count = n.astype(np.float32)
     out = pd.DataFrame({"window_start": pdf["window_start"].to_numpy(),
                         "district": pdf["district"].to_numpy(), "type": pdf["type"].to_numpy()})
-    with np.errstate(divide="ignore", invalid="ignore"):
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         for src, dst in (("s_price", "avg_price"), ("s_area", "avg_living_area"),
                          ("s_ratio", "avg_price_per_sqm")):
-            total = np.cumsum(pdf[src].to_numpy(dtype=np.float32), dtype=np.float32)
-            out[dst] = (total / count).astype(np.float32)
+            window_sums = pdf[src].to_numpy(dtype=np.int32).view(np.float32)
+            total = np.cumsum(window_sums, dtype=np.float32)
+            out[dst] = _bits(total / count)
     out["offer_count"] = n
     return out
 
@@ -126,8 +133,10 @@ def single_precision_stats(df: DataFrame, keys=KEYS, match: str = "any") -> Data
     """On-time running statistics in 32-bit float, summed in feed order.
 
     Two grouped pandas steps: one per (window, key) over its rows, one per
-    key over its windows.  Neither holds more than one window of one key, or
-    one key's window sums.
+    key over its windows.  Float addition is not associative, so each sum is
+    sequential by definition: a group's rows are added in one task, in seq
+    order.  The second step holds one row per window of a key, never its
+    offers.
     """
     if list(keys) != KEYS:
         raise ValueError("single precision statistics are keyed by district and type")
@@ -135,7 +144,9 @@ def single_precision_stats(df: DataFrame, keys=KEYS, match: str = "any") -> Data
     kept = flagged.where(~F.col("late") & is_kept(match)).select(
         "window_start", *keys, "seq", "price", "living_area")
     sums = kept.groupBy("window_start", *keys).applyInPandas(_window_sums_f32, _WINDOW_SUMS)
-    return sums.groupBy(*keys).applyInPandas(_running_f32, _SINGLE)
+    running = sums.groupBy(*keys).applyInPandas(_running_f32, _SINGLE_BITS)
+    return running.select("window_start", *keys,
+                          *[float_from_bits(c).alias(c) for c in _AVERAGES], "offer_count")
 
 
 def offer_stats_single_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
