@@ -38,10 +38,13 @@ def meets_thresholds(match: str = "any", price: str = "price", area: str = "livi
 
 def is_kept(match: str = "any", price: str = "price", area: str = "living_area",
             min_area: float = MIN_AREA, min_price: float = MIN_PRICE) -> Column:
-    """Complete and meeting the thresholds; never null."""
-    return F.coalesce(
-        is_complete(price, area) & meets_thresholds(match, price, area, min_area, min_price),
-        F.lit(False))
+    """Complete and meeting the thresholds; never null.
+
+    The null checks stand as their own conjunct so that Catalyst derives
+    ``IsNotNull`` filters and pushes them into the Parquet scan.
+    """
+    return is_complete(price, area) & F.coalesce(
+        meets_thresholds(match, price, area, min_area, min_price), F.lit(False))
 
 
 def has_finite_positive_area(price: str = "price", area: str = "living_area") -> Column:

@@ -141,9 +141,12 @@ class RunningStatsBatch:
         rows = rows.select("position", self.time_col, *self.keys, "price", "living_area")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            seen = batch.agg(F.max(F.col(END_MARKER).cast("int")).alias("ended")).first()
-            ended = bool(seen["ended"])
-            top = rows.agg(F.max(F.unix_micros(F.col(self.time_col))).alias("t")).first()["t"]
+            marker = F.col(END_MARKER)
+            event_time = (arrival_time(F.col("position"), self.clock_rate) if self.clock_rate
+                          else F.col(self.time_col))
+            seen = batch.agg(F.max(marker.cast("int")).alias("ended"),
+                             F.max(F.when(~marker, F.unix_micros(event_time))).alias("t")).first()
+            ended, top = bool(seen["ended"]), seen["t"]
             seen_times = [v for v in (wm0, top) if v is not None]
             wm1 = max(seen_times) if seen_times else None
 
