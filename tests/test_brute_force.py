@@ -180,3 +180,36 @@ def test_key_variant_report(spark, request, tables):
     got = [(r["column_name"], r["norm_value"], r["variants"], r["rows"], list(r["raw_values"]))
            for r in feed_quality.key_variant_report(spark, folder).collect()]
     assert sorted(got) == sorted(want)
+
+
+def _stats_of(typed, keys=("district", "type")):
+    from offertally.operators.aggregates import offer_stats
+    return offer_stats(typed, list(keys))
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_csv_file_stream_equals_batch_ingest(spark, request, tables):
+    from compare import assert_same, rows_of
+    from offertally.plans import stream_jobs
+    folder = request.getfixturevalue(tables)
+    got = stream_jobs.offer_csv_file_stream(spark, folder)
+    want = _stats_of(csv_jobs.offer_csv_ingest(spark, folder))
+    assert_same(rows_of(got), rows_of(want, got.columns), 2)
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_csv_job_replays_accepted_files_in_order(spark, request, tables):
+    from pyspark.sql import functions as F
+
+    from compare import assert_same, rows_of
+    from offertally.operators.aggregates import cumulative_stats, partial_sums
+    from offertally.plans import stream_jobs
+    folder = request.getfixturevalue(tables)
+    accepted = csv_jobs.offer_csv_strict_check(spark, folder).where("accepted").select("file_name")
+    typed = csv_jobs.offer_csv_ingest(spark, folder).join(accepted, "file_name", "left_semi")
+    order = csv_jobs.replay_index(typed.select("file_name", "record_no"))
+    feed = typed.join(order, ["file_name", "record_no"]).withColumn(
+        "arrival", F.timestamp_micros(F.col("seq") * 1000))
+    want = cumulative_stats(partial_sums(feed, ["district", "type"], time_col="arrival"))
+    got = stream_jobs.offer_stats_from_csv_job(spark, folder)
+    assert_same(rows_of(got), rows_of(want, got.columns), 3)
