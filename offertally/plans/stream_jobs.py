@@ -15,13 +15,13 @@ from offertally.functions.text import parse_java_float
 from offertally.plans.csv_jobs import file_checks, replay_index
 from offertally.schema import DEFAULT_RATE
 from offertally.session import new_run_dir
-from offertally.sinks.text_files import file_manifest
 from offertally.sources import csv_lines as csv
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, offer_csv_lines, state_snapshots
 from offertally.streaming.csv_stream import current_stats, land_files, run_csv_file_stream
 from offertally.streaming.replay_stream import read_replayed, run_replay
-from offertally.streaming.running_stream import (DEFAULT_ROWS_PER_CHUNK, read_results,
+from offertally.streaming.running_stream import (DEFAULT_ROWS_PER_CHUNK, read_lines,
+                                                 read_manifest, read_results,
                                                  run_running_stream)
 from offertally.streaming.update_stream import latest_per_key, run_update_stream
 
@@ -84,13 +84,13 @@ def offer_stats_replayed_at_rate(spark: SparkSession, tables_dir: str,
 def text_file_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text lines the stream job appended, with their hour folders."""
     job = stream_stats(spark, tables_dir, purpose="stream-text")
-    return spark.read.text(job.lines_dir).select("bucket", F.col("value").alias("line"))
+    return read_lines(spark, job).select("bucket", "line")
 
 
 def rolling_file_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per text file the stream job wrote: hour, path, lines and bytes."""
     job = stream_stats(spark, tables_dir, purpose="stream-files")
-    return file_manifest(spark, job.lines_dir)
+    return read_manifest(spark, job)
 
 
 def replay_stream(spark: SparkSession, tables_dir: str, rate: int = DEFAULT_RATE,

@@ -1,19 +1,23 @@
-"""Table writes that readers see whole or not at all.
-
-Without a transactional table format, a replaced table is written to a new
-version folder and then published by renaming a small pointer file, which
-is atomic on HDFS and local file systems.  Readers follow the pointer, so
-they never see a half-written version, and rerunning a job just publishes
-another complete version.
+"""Table writes that readers see whole or not at all, without deleting anything.
+
+Without a transactional table format, every write goes to a new folder of
+its own, and is published by a small marker file created next to the
+others under a sortable name.  A marker is written under a hidden name and
+then renamed into place, which is atomic on HDFS and local file systems,
+so readers see a marker whole or not at all.  The newest marker names the
+current version.  Nothing is overwritten or removed: a rerun or a retried
+attempt simply publishes another marker, and older versions stay until an
+operator prunes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+VERSIONS = "_versions"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,23 +27,21 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system, then rename it in place."""
-    jvm, fs, target = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def publish_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create ``folder/name`` holding ``text``; fails if that marker already exists."""
+    jvm, fs, target = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    if fs.exists(target):
+        raise FileExistsError(f"marker {target.toString()} already exists")
+    hidden = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(hidden, target):
+        raise FileExistsError(f"could not publish marker {target.toString()}")
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, target = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
+def _read(fs, jvm, path) -> str:
+    stream = fs.open(path)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     lines = []
     line = reader.readLine()
@@ -50,21 +52,41 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def markers(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """All published markers of ``folder`` as (name, text), in name order."""
+    jvm, fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith("."):
+            found.append((name, _read(fs, jvm, status.getPath())))
+    return sorted(found)
+
+
+def latest_marker(spark: SparkSession, folder: str) -> tuple[str, str] | None:
+    """The newest (greatest name) marker of ``folder``, or None."""
+    found = markers(spark, folder)
+    return found[-1] if found else None
+
+
 def commit_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version under ``base`` and publish it."""
     spark = df.sparkSession
-    version = f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    version = f"{base.rstrip('/')}/v-{stamp}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    write_text_file(spark, f"{base.rstrip('/')}/{POINTER}", version)
+    publish_marker(spark, f"{base.rstrip('/')}/{VERSIONS}", stamp, version)
     return version
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
-    text = read_text_file(spark, f"{base.rstrip('/')}/{POINTER}")
-    return text.strip() if text else None
+    found = latest_marker(spark, f"{base.rstrip('/')}/{VERSIONS}")
+    return found[1].strip() if found else None
 
 
 def read_committed(spark: SparkSession, base: str) -> DataFrame:

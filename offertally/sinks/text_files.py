@@ -72,7 +72,12 @@ def file_manifest(spark, out_dir: str) -> DataFrame:
     """Per written file: bucket, path, lines and bytes (UTF-8, with line breaks)."""
     text = spark.read.text(out_dir).select(
         "bucket", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"), "value")
+        F.col("_metadata.file_size").alias("file_size"))
+    return manifest_of(text)
+
+
+def manifest_of(text: DataFrame) -> DataFrame:
+    """Per file of text rows (bucket, file_path, file_size): lines and bytes."""
     return text.groupBy("bucket", "file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.max("file_size").cast("bigint").alias("n_bytes"))

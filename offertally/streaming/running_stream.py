@@ -16,12 +16,14 @@ chunk carries an end-of-input marker.  Every micro-batch runs through
 
 Between batches the job keeps three things under its state folder: the
 open-window partials, the per-key totals (with the key's last window), and
-a small commit file with the batch id and the watermark.  Each batch writes
-new versions and publishes them by rewriting the commit file, so a retried
-batch (same id) starts from the same committed state and replaces, rather
-than adds to, its own results and text files.  The structured-streaming
-checkpoint keeps the source offsets, so a restart resumes after the last
-committed chunk.
+one commit marker per batch naming the attempt that succeeded, with the
+watermark.  Every attempt of a batch writes its state, results and text
+files under its own attempt id and never touches another attempt's files;
+the batch counts once its marker is published.  A retried batch (same id)
+starts again from the previous commit, and readers take only committed
+attempts, so a failed attempt adds nothing.  Nothing is overwritten or
+deleted.  The structured-streaming checkpoint keeps the source offsets, so
+a restart resumes after the last committed chunk.
 
 Nothing here is held on the driver: state and results are tables, and the
 only driver-side values are the batch id, the watermark and a flag.
@@ -30,7 +32,9 @@ only driver-side values are the batch id, the watermark and a flag.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +45,32 @@ from offertally.functions.timefn import add_seconds
 from offertally.operators.aggregates import cumulative_stats, partial_sums, sum_partials, upsert_totals
 from offertally.operators.watermark import flag_late_rows
 from offertally.schema import DEFAULT_KEYS, WINDOW_SECONDS
-from offertally.sinks.tables import read_text_file, write_text_file
-from offertally.sinks.text_files import MAX_FILE_BYTES, result_lines
+from offertally.sinks.tables import latest_marker, markers, publish_marker
+from offertally.sinks.text_files import MAX_FILE_BYTES, manifest_of, result_lines
 from offertally.sources.replay import END_MARKER, arrival_time, read_staged_stream, stage_chunks
 
-COMMIT_FILE = "_COMMITTED"
+COMMITS = "_commits"
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
 
+class Commit(NamedTuple):
+    batch_id: int
+    attempt: str
+    watermark: int | None
+    ended: bool
+
+
+def new_attempt() -> str:
+    """An attempt id that partition discovery always reads as a string."""
+    return f"t{uuid.uuid4().hex}"
+
+
+def committed_attempts(spark: SparkSession, commits_dir: str) -> DataFrame:
+    """(batch_id, attempt) of every committed batch, a small table."""
+    rows = [(int(name), text.split("\n")[0]) for name, text in markers(spark, commits_dir)]
+    return spark.createDataFrame(rows, "batch_id bigint, attempt string")
+
+
 def state_schema(keys: Sequence[str]) -> T.StructType:
     return T.StructType(
         [T.StructField(k, T.StringType(), True) for k in keys]
@@ -63,8 +85,9 @@ class RunningStatsBatch:
     """The ``foreachBatch`` function of the stream job.
 
     ``root`` is the job's folder (shared storage); results go to
-    ``root/results/batch_id=<id>``, text lines to
-    ``root/lines/bucket=<hour>/batch_id=<id>`` and state to ``root/state``.
+    ``root/results/batch_id=<id>/attempt=<a>``, text lines to
+    ``root/lines/bucket=<hour>/batch_id=<id>/attempt=<a>`` and state to
+    ``root/state``.
     ``clock_rate`` replaces the event time by the replay clock: the row at
     position p arrives p / rate seconds after the epoch.
     """
@@ -97,43 +120,44 @@ class RunningStatsBatch:
     def lines_dir(self) -> str:
         return f"{self.root}/lines"
 
-    def _commit_path(self) -> str:
-        return f"{self.state_dir}/{COMMIT_FILE}"
+    @property
+    def commits_dir(self) -> str:
+        return f"{self.state_dir}/{COMMITS}"
 
-    def committed(self, spark: SparkSession) -> tuple[int, int | None, bool] | None:
-        """(batch id, watermark in microseconds or None, input ended) of the last commit."""
-        text = read_text_file(spark, self._commit_path())
-        if not text:
+    def committed(self, spark: SparkSession) -> Commit | None:
+        """The last committed batch: id, attempt, watermark (microseconds) and end flag."""
+        found = latest_marker(spark, self.commits_dir)
+        if found is None:
             return None
-        batch, wm, ended = text.strip().split("\n")
-        return int(batch), (int(wm) if wm != "-" else None), ended == "1"
+        attempt, wm, ended = found[1].strip().split("\n")
+        return Commit(int(found[0]), attempt, int(wm) if wm != "-" else None, ended == "1")
 
-    def _version(self, batch_id: int, what: str) -> str:
-        return f"{self.state_dir}/b={batch_id}/{what}"
+    def _version(self, batch_id: int, attempt: str, what: str) -> str:
+        return f"{self.state_dir}/b={batch_id}/a={attempt}/{what}"
 
-    def _totals(self, spark: SparkSession, commit) -> DataFrame:
+    def _totals(self, spark: SparkSession, commit: Commit | None) -> DataFrame:
         if commit is not None:
-            return spark.read.parquet(self._version(commit[0], "totals"))
+            return spark.read.parquet(self._version(commit.batch_id, commit.attempt, "totals"))
         if self.initial is not None:
             return self.initial.select(*self.keys, "sum_price", "sum_area", "sum_ratio",
                                        F.col("n").cast("bigint").alias("n"), "last_window_start")
         return spark.createDataFrame([], state_schema(self.keys))
 
-    def _open_windows(self, spark: SparkSession, commit) -> DataFrame | None:
+    def _open_windows(self, spark: SparkSession, commit: Commit | None) -> DataFrame | None:
         if commit is None:
             return None
-        return spark.read.parquet(self._version(commit[0], "windows")).where(~F.col("closed"))
+        return spark.read.parquet(
+            self._version(commit.batch_id, commit.attempt, "windows")).where(~F.col("closed"))
 
     # -- one micro-batch -------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commit = self.committed(spark)
-        if commit is not None and commit[0] >= batch_id:
-            return
-        wm0 = commit[1] if commit else None
-        if commit is not None and commit[2]:
+        if commit is not None and (commit.batch_id >= batch_id or commit.ended):
             return
+        wm0 = commit.watermark if commit else None
+        attempt = new_attempt()
 
         rows = batch.where(~F.col(END_MARKER))
         if self.clock_rate:
@@ -164,32 +188,36 @@ class RunningStatsBatch:
                 closed = F.lit(False)
             else:
                 closed = add_seconds("window_start", self.seconds) <= F.timestamp_micros(F.lit(wm1))
-            windows.withColumn("closed", closed).write.mode("overwrite").parquet(
-                self._version(batch_id, "windows"))
+            windows.withColumn("closed", closed).write.mode("errorifexists").parquet(
+                self._version(batch_id, attempt, "windows"))
         finally:
             rows.unpersist()
 
-        closing = spark.read.parquet(self._version(batch_id, "windows")).where(F.col("closed"))
+        closing = spark.read.parquet(self._version(batch_id, attempt, "windows")).where(
+            F.col("closed"))
         totals = self._totals(spark, commit)
         results = cumulative_stats(closing, self.keys, initial=totals)
-        result_path = f"{self.results_dir}/batch_id={batch_id}"
-        results.write.mode("overwrite").parquet(result_path)
+        result_path = f"{self.results_dir}/batch_id={batch_id}/attempt={attempt}"
+        results.write.mode("errorifexists").parquet(result_path)
 
         if self.write_lines:
-            self._write_lines(spark.read.parquet(result_path), batch_id)
+            self._write_lines(spark.read.parquet(result_path), batch_id, attempt)
 
         delta = closing.groupBy(*self.keys).agg(
             F.sum("sum_price").alias("sum_price"), F.sum("sum_area").alias("sum_area"),
             F.sum("sum_ratio").alias("sum_ratio"), F.sum("n").alias("n"),
             F.max("window_start").alias("last_window_start"))
-        upsert_totals(totals, delta, self.keys).write.mode("overwrite").parquet(
-            self._version(batch_id, "totals"))
+        upsert_totals(totals, delta, self.keys).write.mode("errorifexists").parquet(
+            self._version(batch_id, attempt, "totals"))
 
         wm_text = str(wm1) if wm1 is not None else "-"
-        write_text_file(spark, self._commit_path(), f"{batch_id}\n{wm_text}\n{int(ended)}")
+        publish_marker(spark, self.commits_dir, f"{batch_id:020d}",
+                       f"{attempt}\n{wm_text}\n{int(ended)}")
 
-    def _write_lines(self, results: DataFrame, batch_id: int) -> None:
-        lines = result_lines(results, self.keys).withColumn("batch_id", F.lit(batch_id))
+    def _write_lines(self, results: DataFrame, batch_id: int, attempt: str) -> None:
+        lines = result_lines(results, self.keys).select(
+            "bucket", F.lit(batch_id).cast("bigint").alias("batch_id"),
+            F.lit(attempt).alias("attempt"), "line")
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             longest = lines.agg(F.max(F.octet_length("line"))).first()[0]
@@ -197,9 +225,8 @@ class RunningStatsBatch:
                 return
             per_file = max(1, self.max_file_bytes // (longest + 1))
             (lines.repartition("bucket").sortWithinPartitions("bucket")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .option("maxRecordsPerFile", per_file)
-             .partitionBy("bucket", "batch_id").text(self.lines_dir))
+             .write.mode("append").option("maxRecordsPerFile", per_file)
+             .partitionBy("bucket", "batch_id", "attempt").text(self.lines_dir))
         finally:
             lines.unpersist()
 
@@ -248,12 +275,31 @@ def resume_staged(spark: SparkSession, stage_dir: str, job, checkpoint: str,
 
 def _done(spark: SparkSession, job, chunks: int) -> bool:
     commit = job.committed(spark)
-    return commit is not None and (commit[2] or commit[0] + 1 >= chunks)
+    return commit is not None and (commit.ended or commit.batch_id + 1 >= chunks)
+
+
+def _committed_only(spark: SparkSession, job: RunningStatsBatch, df: DataFrame) -> DataFrame:
+    done = committed_attempts(spark, job.commits_dir)
+    return df.join(done, on=["batch_id", "attempt"], how="left_semi")
 
 
 def read_results(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
-    """All emitted statistics rows of the job (without the batch id)."""
-    return spark.read.parquet(job.results_dir).drop("batch_id")
+    """All statistics rows of the job's committed batches (without batch and attempt)."""
+    results = spark.read.parquet(job.results_dir)
+    return _committed_only(spark, job, results).drop("batch_id", "attempt")
+
+
+def read_lines(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
+    """The text lines of committed batches: bucket, batch_id, file path and size, line."""
+    text = spark.read.text(job.lines_dir).select(
+        "bucket", "batch_id", "attempt", F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"), F.col("value").alias("line"))
+    return _committed_only(spark, job, text).drop("attempt")
+
+
+def read_manifest(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
+    """Per committed text file: bucket, path, lines and bytes."""
+    return manifest_of(read_lines(spark, job))
 
 
 def read_state(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
@@ -261,7 +307,7 @@ def read_state(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
     commit = job.committed(spark)
     if commit is None:
         return spark.createDataFrame([], state_schema(job.keys))
-    return spark.read.parquet(job._version(commit[0], "totals"))
+    return spark.read.parquet(job._version(commit.batch_id, commit.attempt, "totals"))
 
 
 def chunk_rows_for(total_rows: int, target_chunks: int = 8) -> int:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from compare import check_against_sql
 from offertally.plans.stream_jobs import OFFER_STATS_STREAM_JOB_SQL
-from offertally.sinks.text_files import file_manifest
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings
-from offertally.streaming.running_stream import (RunningStatsBatch, read_results,
-                                                 run_running_stream)
+from offertally.streaming.running_stream import (RunningStatsBatch, read_lines, read_manifest,
+                                                 read_results, run_running_stream)
 
 FEED = ["seq", "received_at", "price", "living_area", "district", "type"]
 
@@ -43,8 +42,7 @@ def test_restart_and_retry_add_nothing_twice(spark, sf0001):
         second(staged.where(F.col("chunk") == k), k)
     results = read_results(spark, second)
     check_against_sql(results, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
-    lines = spark.read.text(second.lines_dir)
-    assert lines.count() == results.count()
+    assert read_lines(spark, second).count() == results.count()
 
 
 def test_lines_sit_in_the_hour_of_their_window_end(spark, sf0001):
@@ -54,8 +52,7 @@ def test_lines_sit_in_the_hour_of_their_window_end(spark, sf0001):
     want = results.select(
         F.date_format(results.window_start + F.expr("INTERVAL 30 SECONDS"), "yyyy-MM-dd--HH")
         .alias("bucket"), "district", "type", "offer_count")
-    got = spark.read.text(job.lines_dir).select(
-        "bucket", F.split("value", ",").alias("p"))
+    got = read_lines(spark, job).select("bucket", F.split("line", ",").alias("p"))
     got = got.select("bucket", F.col("p")[0].alias("district"), F.col("p")[1].alias("type"),
                      F.col("p")[5].cast("bigint").alias("offer_count"))
     want = want.na.fill("null", ["district", "type"])
@@ -68,7 +65,7 @@ def test_files_roll_at_the_byte_limit(spark, sf0001):
     stage_chunks(feed, f"{root}/stage", feed.count() + 1)
     job = RunningStatsBatch(root, max_file_bytes=4096)
     job(spark.read.parquet(f"{root}/stage"), 0)
-    manifest = file_manifest(spark, job.lines_dir).collect()
+    manifest = read_manifest(spark, job).collect()
     assert len(manifest) > 1
     assert all(r["n_bytes"] <= 4096 for r in manifest)
     assert len({r["file_path"] for r in manifest}) == len(manifest)
@@ -76,3 +73,34 @@ def test_files_roll_at_the_byte_limit(spark, sf0001):
     sizes = {r["file_path"]: r["n_bytes"] for r in manifest}
     for path, size in sizes.items():
         assert os.path.getsize(path.replace("file:", "")) == size
+
+
+def test_failed_attempt_leaves_nothing_behind(spark, sf0001):
+    feed = listings(spark, sf0001).select(*FEED)
+    root = _root(spark)
+    chunks = stage_chunks(feed, f"{root}/stage", max(1, feed.count() // 2))
+    staged = spark.read.parquet(f"{root}/stage")
+    job = RunningStatsBatch(root)
+    job(staged.where(F.col("chunk") == 0), 0)
+
+    class Lost(Exception):
+        pass
+
+    def lose_commit(*args, **kwargs):
+        raise Lost()
+
+    # An attempt that dies after writing its files but before its commit.
+    import offertally.streaming.running_stream as running_stream
+    publish = running_stream.publish_marker
+    running_stream.publish_marker = lose_commit
+    try:
+        job(staged.where(F.col("chunk") == 1), 1)
+    except Lost:
+        pass
+    finally:
+        running_stream.publish_marker = publish
+    for k in range(1, chunks):
+        job(staged.where(F.col("chunk") == k), k)
+    results = read_results(spark, job)
+    check_against_sql(results, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
+    assert read_lines(spark, job).count() == results.count()
