@@ -36,8 +36,8 @@ def listings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_dedup(df: DataFrame, path: str) -> None:
-    """Write the de-duplicated feed, replacing what ``path`` held."""
-    drop_redeliveries(df).write.mode("overwrite").parquet(path)
+    """Write the de-duplicated feed to a new folder ``path``."""
+    drop_redeliveries(df).write.mode("errorifexists").parquet(path)
 
 
 def offer_identity(df: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -51,9 +51,9 @@ def on_time_stats(df: DataFrame, keys=KEYS, match: str = "any", time_col: str =
 
 
 def write_backfill(result: DataFrame, path: str) -> None:
-    """Write the history partitioned by UTC hour of window_start, replacing the table."""
+    """Write the history to a new folder ``path``, partitioned by UTC hour of window_start."""
     (result.withColumn("hour", utc_hour_bucket("window_start"))
-     .write.mode("overwrite").partitionBy("hour").parquet(path))
+     .write.mode("errorifexists").partitionBy("hour").parquet(path))
 
 
 def offer_stats_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 No row is late here: every kept row counts.  The kept rows are summed per
 key by a streaming ``groupBy`` whose state store (checkpointed) holds one
 partial per key; in update mode each trigger emits only the keys whose
-sums changed.  Each trigger's output is written under its batch id, so a
-retried trigger replaces its own rows, and the current statistics are the
-latest row per key.
+sums changed.  Each trigger's output is written under its batch id and its
+own attempt id, and counts once a commit marker names that attempt; a
+retried trigger writes a new attempt and the failed one is never read.  The
+current statistics are each key's row from its latest committed trigger.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from offertally.functions.predicates import is_kept
 from offertally.operators.aggregates import averages, partial_columns
 from offertally.schema import DEFAULT_KEYS
+from offertally.sinks.tables import markers, publish_marker
 from offertally.sources.replay import END_MARKER, read_staged_stream
+from offertally.streaming.running_stream import committed_attempts, new_attempt
 
 
 def changed_key_sums(stream: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
@@ -32,9 +35,16 @@ def run_update_stream(spark: SparkSession, stage_dir: str, root: str,
                       keys: Sequence[str] = DEFAULT_KEYS, match: str = "any") -> str:
     """Run the update-mode query over staged chunks; return the updates folder."""
     updates = f"{root.rstrip('/')}/updates"
+    commits = f"{updates}/_commits"
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        name = f"{batch_id:020d}"
+        if any(found == name for found, _ in markers(changed.sparkSession, commits)):
+            return
+        attempt = new_attempt()
+        changed.write.mode("errorifexists").parquet(
+            f"{updates}/batch_id={batch_id}/attempt={attempt}")
+        publish_marker(changed.sparkSession, commits, name, attempt)
 
     schema = spark.read.parquet(stage_dir).schema
     query = (changed_key_sums(read_staged_stream(spark, stage_dir, schema), keys, match)
@@ -48,7 +58,9 @@ def run_update_stream(spark: SparkSession, stage_dir: str, root: str,
 def latest_per_key(spark: SparkSession, updates: str,
                    keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Current statistics: each key's row from its latest trigger."""
-    emitted = spark.read.parquet(updates)
+    emitted = spark.read.parquet(updates).join(
+        committed_attempts(spark, f"{updates}/_commits"), on=["batch_id", "attempt"],
+        how="left_semi")
     sums = ["sum_price", "sum_area", "sum_ratio", "n"]
     latest = emitted.groupBy(*keys).agg(
         F.max_by(F.struct(*sums), "batch_id").alias("s")).select(*keys, "s.*")
