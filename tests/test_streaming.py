@@ -104,3 +104,26 @@ def test_failed_attempt_leaves_nothing_behind(spark, sf0001):
     results = read_results(spark, job)
     check_against_sql(results, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
     assert read_lines(spark, job).count() == results.count()
+
+
+def test_paced_replay_caps_the_rate(spark, sf0001):
+    import time
+
+    from offertally.plans.stream_jobs import (OFFER_STATS_REPLAYED_AT_RATE_SQL, REPLAY_STREAM_SQL,
+                                              offer_stats_replayed_at_rate, replay_stream)
+    rows = listings(spark, sf0001).count()
+    rate = max(1, rows // 3)
+    start = time.time()
+    replayed = replay_stream(spark, sf0001, rate=rate, paced=True)
+    elapsed = time.time() - start
+    assert replayed.count() == rows
+    seconds = {r["replay_second"]: r["count"] for r in
+               replayed.groupBy("replay_second").count().collect()}
+    assert max(seconds.values()) <= rate
+    assert elapsed >= len(seconds) - 1
+    # The replay clock at rate R sets the windows; here R is the contract's 1000 rows/s,
+    # paced at one trigger per second.
+    got = offer_stats_replayed_at_rate(spark, sf0001, trigger_seconds=1)
+    check_against_sql(got, sf0001, OFFER_STATS_REPLAYED_AT_RATE_SQL, 3)
+    if rate == 1000:
+        check_against_sql(replayed, sf0001, REPLAY_STREAM_SQL, 2)
