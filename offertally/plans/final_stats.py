@@ -25,7 +25,7 @@ def stats_by(spark: SparkSession, tables_dir: str, keys, match: str = "any") ->
 
 
 def district_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (district, type): the reference job's final line, either threshold."""
+    """Per (district, type): the stream job's final line per key, either threshold."""
     return stats_by(spark, tables_dir, ["district", "type"], "any")
 
 

@@ -81,7 +81,7 @@ def nonfinite_stat_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.where(~finite)
 
 
-# Sequential single-precision arithmetic, as the reference's accumulators do.
+# Sequential single-precision arithmetic: float accumulators that add one row at a time.
 # Float addition is not associative, so the order of rows is part of the result:
 # rows of a (window, key) add up in seq order, windows of a key in time order.
 
@@ -150,7 +150,7 @@ def single_precision_stats(df: DataFrame, keys=KEYS, match: str = "any") -> Data
 
 
 def offer_stats_single_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stream job's results with the reference's 32-bit float arithmetic."""
+    """The stream job's results in 32-bit float arithmetic, bit for bit as its text output."""
     feed = listings(spark, tables_dir).select(*_FEED_COLS, *KEYS)
     return single_precision_stats(feed)
 

@@ -1,6 +1,6 @@
 """Replay of a stored feed: positions, arrival times and staged chunks.
 
-The reference replays its input by list index at a capped rate.  Here the
+A replay feeds stored input by list index at a capped rate.  Here the
 index is a dense 0-based *position* in ``seq`` order, computed block-wise
 (see ``operators.prefix``), and the replay clock is derived from it: the row
 at position p arrives ``p / rate`` seconds after the start.

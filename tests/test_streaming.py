@@ -121,7 +121,7 @@ def test_paced_replay_caps_the_rate(spark, sf0001):
                replayed.groupBy("replay_second").count().collect()}
     assert max(seconds.values()) <= rate
     assert elapsed >= len(seconds) - 1
-    # The replay clock at rate R sets the windows; here R is the contract's 1000 rows/s,
+    # The replay clock at rate R sets the windows; here R is the default 1000 rows/s,
     # paced at one trigger per second.
     got = offer_stats_replayed_at_rate(spark, sf0001, trigger_seconds=1)
     check_against_sql(got, sf0001, OFFER_STATS_REPLAYED_AT_RATE_SQL, 3)
