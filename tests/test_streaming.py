@@ -127,3 +127,32 @@ def test_paced_replay_caps_the_rate(spark, sf0001):
     check_against_sql(got, sf0001, OFFER_STATS_REPLAYED_AT_RATE_SQL, 3)
     if rate == 1000:
         check_against_sql(replayed, sf0001, REPLAY_STREAM_SQL, 2)
+
+
+def test_stopped_query_resumes_from_its_checkpoint(spark, sf0001):
+    import time
+
+    from offertally.sources.replay import read_staged_stream
+    from offertally.streaming.running_stream import resume_staged
+
+    feed = listings(spark, sf0001).select(*FEED)
+    root = _root(spark)
+    stage = f"{root}/stage"
+    stage_chunks(feed, stage, max(1, feed.count() // 3))
+    checkpoint = f"{root}/checkpoint"
+    first = RunningStatsBatch(root)
+    query = (read_staged_stream(spark, stage, spark.read.parquet(stage).schema).writeStream
+             .foreachBatch(first).option("checkpointLocation", checkpoint)
+             .trigger(processingTime="1 second").start())
+    deadline = time.time() + 300
+    while first.committed(spark) is None and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    assert first.committed(spark) is not None
+    # A new job object, as after a restart of the application, on the same folders.
+    second = RunningStatsBatch(root)
+    resume_staged(spark, stage, second, checkpoint)
+    assert second.committed(spark).ended
+    results = read_results(spark, second)
+    check_against_sql(results, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
+    assert read_lines(spark, second).count() == results.count()
