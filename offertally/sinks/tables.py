@@ -65,10 +65,22 @@ def markers(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     return sorted(found)
 
 
+def marker_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    _, fs, target = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    return bool(fs.exists(target))
+
+
 def latest_marker(spark: SparkSession, folder: str) -> tuple[str, str] | None:
-    """The newest (greatest name) marker of ``folder``, or None."""
-    found = markers(spark, folder)
-    return found[-1] if found else None
+    """The newest (greatest name) marker of ``folder``, or None; reads only that one."""
+    jvm, fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    newest = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(".") and (newest is None or name > newest[0]):
+            newest = (name, status.getPath())
+    return (newest[0], _read(fs, jvm, newest[1])) if newest else None
 
 
 def commit_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offertally.functions.predicates import is_kept
 from offertally.operators.aggregates import averages, partial_columns
 from offertally.schema import DEFAULT_KEYS
-from offertally.sinks.tables import markers, publish_marker
+from offertally.sinks.tables import marker_exists, publish_marker
 from offertally.sources.replay import END_MARKER, read_staged_stream
 from offertally.streaming.running_stream import committed_attempts, new_attempt
 
@@ -39,7 +39,7 @@ def run_update_stream(spark: SparkSession, stage_dir: str, root: str,
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:020d}"
-        if any(found == name for found, _ in markers(changed.sparkSession, commits)):
+        if marker_exists(changed.sparkSession, commits, name):
             return
         attempt = new_attempt()
         changed.write.mode("errorifexists").parquet(
