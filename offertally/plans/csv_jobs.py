@@ -80,14 +80,35 @@ def offer_csv_strict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_checks(csv.bound_records(lines), files)
 
 
+def rank_in_order(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
+    """Add a 1-based rank of distinct ``order_col`` values, without a single-task window.
+
+    Rows are range-partitioned on ``order_col`` (partition k holds smaller
+    values than k + 1), numbered inside their partition, and shifted by the
+    row counts of the partitions before theirs.  The partitioned table is
+    persisted so that both uses see the same ranges.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = (df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+             .persist())
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = block_exclusive_prefix(sizes, [], "_part", "_size", "sum", "_before")
+    inside = parts.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)))
+    return inside.join(before, on="_part").withColumn(
+        out_col, (F.col("_before") + F.col("_r")).cast("bigint")).drop("_part", "_r", "_before")
+
+
 def replay_index(recs: DataFrame) -> DataFrame:
     """Dense 0-based seq over records in (file_name, record_no) order.
 
     Per-file record counts get an exclusive prefix in file-name order (one
-    row per file), and each record adds its number within the file.
+    row per file, ranked without a single-task window), and each record adds
+    its number within the file.
     """
     counts = recs.groupBy("file_name").agg(F.max("record_no").alias("_n"))
-    ranked = counts.withColumn("_fi", F.row_number().over(Window.orderBy("file_name")))
+    ranked = rank_in_order(counts, "file_name", "_fi")
     offsets = block_exclusive_prefix(ranked, [], "_fi", "_n", "sum", "_offset")
     names = ranked.select("file_name", "_fi")
     offsets = offsets.join(names, on="_fi").select("file_name", "_offset")
