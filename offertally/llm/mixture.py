@@ -86,36 +86,55 @@ def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("source", "threshold")
 
 
-def mix(docs: DataFrame, max_repeats: int = MAX_REPEATS, size: Column | None = None) -> DataFrame:
-    """Decide how often the mix takes each document.
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 64 - HASH_BITS)
 
-    Returns one row per input row: doc_id, source, text_hash, size, source_size,
-    target, copies and taken (``size * copies``).  A null or empty text has size
-    0 and adds nothing; a null source is a source of its own.  Rows that are
-    equal in id and text are taken or left together.  Columns of ``docs`` other
-    than doc_id, source and text are not read.
-    """
-    size = F.regexp_count("text", F.lit(WORD)) if size is None else size
-    sizes = staged(docs.select(
-        "doc_id", "source", F.xxhash64("text").alias("text_hash"),
-        F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 64 - HASH_BITS).alias("hash")),
-        "mixture-sizes")
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    """Id, source, words and hash of every row."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return staged(docs.select("doc_id", "source", size.alias("size"), _hash().alias("hash")), "mixture-sizes")
+
+
+def mix_plan(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Per source: source_size, target, how often it is taken whole, and the hash below which once more."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(cycled_weights(sources), max_repeats)
     plan = staged(plan.withColumn("passes", F.when(
-        F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)),
-        "mixture-targets")
+        F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)), "mixture-targets")
     budgets = plan.select("source", (F.col("target") - F.col("passes") * F.col("source_size")).alias("budget"))
-    plan = plan.alias("p").join(
+    once_more = F.when(F.col("passes") < max_repeats, F.col("threshold")).otherwise(0)
+    return plan.alias("p").join(
         _thresholds(sizes, budgets).alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))
-    ).select("p.*", "t.threshold")
-    copies = F.col("passes") + F.when(
-        (F.col("hash") < F.col("threshold")) & (F.col("passes") < max_repeats), 1).otherwise(0)
-    return (sizes.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-            .select("d.doc_id", "d.source", "d.text_hash", "d.size", "p.source_size", "p.target",
-                    copies.cast("int").alias("copies"))
-            .withColumn("taken", F.col("size") * F.col("copies")))
+    ).select("p.*", once_more.alias("threshold"))
+
+
+def _planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join rows that have a source and a hash to their source's plan and add ``copies``."""
+    return (rows.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+            .select("d.*", "p.source_size", "p.target",
+                    (F.col("p.passes") + (F.col("d.hash") < F.col("p.threshold")).cast("int")).cast("int").alias("copies")))
+
+
+def mix(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Decide how often the mix takes each document.
+
+    Returns one row per input row: doc_id, source, size, source_size, target,
+    copies and taken (``size * copies``).  A null or empty text has size 0 and
+    adds nothing; a null source is a source of its own.  Rows that are equal in
+    id and text are taken or left together.  Columns of ``docs`` other than
+    doc_id, source and text are not read.
+    """
+    sizes = _sizes(docs)
+    return _planned(sizes, mix_plan(sizes, max_repeats)).drop("hash").withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def take_mix(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as :func:`mix` takes it."""
+    plan = mix_plan(_sizes(docs), max_repeats)
+    rows = docs.select("source", _hash().alias("hash"), F.struct("*").alias("row"))
+    return (_planned(rows, plan).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

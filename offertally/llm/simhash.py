@@ -17,7 +17,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offertally.llm.components import components
@@ -193,8 +193,9 @@ def close_links(prints: DataFrame, radius: int = RADIUS, cell_rows: int = CELL_R
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """doc_id, text_hash, fingerprint and component_id of every row of ``docs``.
+    """doc_id, text_hash, fingerprint, root and component_id of every row of ``docs``.
 
+    ``root`` is a fingerprint that stands for the whole component.
     ``component_id`` is the smallest doc_id that can be reached over fingerprints
     within ``radius`` bits.  Texts without words have fingerprint zero and are
     linked like any other.  Rows with a null doc_id get a component but never
@@ -206,8 +207,20 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    classes = rooted.join(named, "root").select("fingerprint", "root", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """One row of ``docs`` per component, unchanged: the one with the smallest doc_id."""
+    keys = ["kept_id", "kept_hash"]
+    kept = (near_duplicates(docs, width, radius).groupBy("root")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+            .select(F.coalesce("first.doc_id", F.lit(-1)).alias(keys[0]), F.col("first.text_hash").alias(keys[1])))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias(keys[0]),
+                       F.xxhash64("text").alias(keys[1]))
+    return rows.join(kept, keys, "left_semi").withColumn(
+        "n", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))).where("n = 1").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

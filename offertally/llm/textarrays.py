@@ -9,15 +9,17 @@ pattern ``[^\\x20\\x09-\\x0D]+`` on the decoded text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql.functions import arrow_udf
 
 SLICE_BYTES = 1 << 20
 
-_GAP = np.zeros(256, bool)
-_GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+GAP = np.zeros(256, bool)
+GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20240501)
@@ -25,19 +27,34 @@ _BYTE_CODES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def cuts(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows with about ``max_bytes`` of text; a longer text stays whole."""
+    _, bounds = flat(texts)
+    start = 0
+    while start < len(texts):
+        stop = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
+        stop = min(max(stop, start + 1), len(texts))
+        yield start, stop - start
+        start = stop
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``max_bytes`` per piece; a longer text stays whole."""
+    """Cut batches so that ``column`` holds about ``max_bytes`` per piece."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        _, bounds = flat(batch.column(column))
-        start = 0
-        while start < batch.num_rows:
-            stop = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
-            stop = min(max(stop, start + 1), batch.num_rows)
-            yield batch.slice(start, stop - start)
-            start = stop
+        for start, length in cuts(batch.column(column), max_bytes):
+            yield batch.slice(start, length)
+
+
+def text_function(work: Callable[[pa.Array], pa.Array], result: str) -> Callable[[str], Column]:
+    """A column function that calls ``work`` on some texts at a time and returns one value per text."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [work(texts.slice(start, length)) for start, length in cuts(texts)]
+        return pa.concat_arrays(parts) if parts else work(texts)
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return arrow_udf(run, result)
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +73,7 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(bounds), np.int64)
-    gap = _GAP[data]
+    gap = GAP[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = gap[:-1]
     edge[bounds] = True
