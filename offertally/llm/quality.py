@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offertally.llm.labelled import held_out, labelled_texts
 from offertally.llm.staging import table
-from offertally.llm.textarrays import flat, hashes, text_function, words
+from offertally.llm.textarrays import cuts, flat, hashes, text_function, words
 
 PASSAGE_WORDS = 64
 ENCODED = 12
@@ -150,7 +150,8 @@ def keep_good(docs: DataFrame, model: PassageAttention, threshold: float = GOOD_
 def quality_model(docs: DataFrame, labels: DataFrame) -> PassageAttention:
     """A model learnt from a bounded sample of the labelled documents outside the held-out fifth."""
     texts, good = labelled_texts(docs, labels.where(~held_out(HELD_OUT_PARTS, HELD_OUT_PART)), "quality")
-    return train(*passage_features(texts), good)
+    bags = [passage_features(texts.slice(start, length)) for start, length in cuts(texts)]
+    return train(*map(np.concatenate, zip(*bags)), good) if bags else train(*passage_features(texts), good)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
