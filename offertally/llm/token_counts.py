@@ -33,12 +33,13 @@ def parts(text: str, size: int = PART_BYTES) -> Iterator[str]:
     such mark before every text it is given.  So a text may be cut at a space
     that follows another character: the space is left out, and the mark that
     opens the next part stands for it.  Counts of the parts add up to the count
-    of the whole.  A text without such a space stays in one piece.
+    of the whole.  A text without such a space stays in one piece.  A mark that a
+    text itself holds counts as a space.
     """
     start = 0
     while len(text) - start > size:
         cut = text.find(" ", start + size)
-        while cut > 0 and text[cut - 1] == " ":
+        while cut > 0 and text[cut - 1] in " \u2581":
             cut = text.find(" ", cut + 1)
         if cut < 0 or cut + 1 >= len(text):
             break
