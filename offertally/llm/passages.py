@@ -23,7 +23,11 @@ from offertally.llm.staging import table
 from offertally.llm.textarrays import flat, hashes, joined, slices, words
 
 WINDOW_WORDS = 13
-_ID_BITS = np.uint64(16)
+FULL = WHOLE = (1 << 32) - 1
+# Short runs are compared by 44 bits of their hash; rows about the document itself
+# stand above them: that a text is a copy (with its tag), or that an id has several texts.
+_DROPPED_BITS = np.uint64(20)
+COPY, MIXED = 1 << 44, 1 << 46
 
 
 def run_hashes(word: np.ndarray, length: int) -> np.ndarray:
@@ -38,10 +42,6 @@ def run_hashes(word: np.ndarray, length: int) -> np.ndarray:
 
 def least(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbours."""
-    return run_least(values, width) if len(values) >= width else values[:0]
-
-
-def run_least(values: np.ndarray, width: int) -> np.ndarray:
     now = 1
     while now < width:
         step = min(now, width - now)
@@ -50,48 +50,72 @@ def run_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position, hash of the chosen short run, and hashes (two columns) of every full window."""
-    data, bounds = flat(texts)
-    starts, ends, first = words(data, bounds)
-    if len(starts) < window:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
-    word = hashes(data, starts, ends)
-    row = np.repeat(np.arange(len(texts)), np.diff(first))
-    count = len(word) - window + 1
-    inside = row[:count] == row[window - 1:]
-    short = -(-window // 2)
-    seed = least(run_hashes(word, short), window - short + 1)[inside]
-    whole = np.stack([run_hashes(word, window)[inside], run_hashes(~word, window)[inside] >> np.uint64(48)], 1)
-    row = row[:count][inside]
-    return row, np.flatnonzero(inside) - first[row], (seed >> _ID_BITS).view(np.int64), whole.view(np.int64)
+class Windows:
+    """All full windows of some texts: their rows, their positions, and hashes on demand."""
+
+    def __init__(self, texts: pa.Array, window: int):
+        data, bounds = flat(texts)
+        starts, ends, first = words(data, bounds)
+        self.window, self.word = window, hashes(data, starts, ends)
+        row = np.repeat(np.arange(len(texts)), np.diff(first))
+        count = max(0, len(row) - window + 1)
+        self.at = np.flatnonzero(row[:count] == row[len(row) - count:])
+        self.row = row[self.at]
+        self.place = self.at - first[self.row]
+
+    def seeds(self) -> np.ndarray:
+        """Per window the smallest hash of a short run in it, in 44 bits."""
+        short = -(-self.window // 2)
+        if not len(self.at):
+            return np.zeros(0, np.int64)
+        return (least(run_hashes(self.word, short), self.window - short + 1)[self.at] >> _DROPPED_BITS).view(np.int64)
+
+    def whole(self, chosen: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the words of each chosen window."""
+        if not len(self.at):
+            return np.zeros(0, np.int64)
+        return run_hashes(self.word, self.window)[self.at[chosen]].view(np.int64)
 
 
 def _seeds(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            row, _, seed, _ = windows(batch.column("text"), window)
+            found = Windows(batch.column("text"), window)
+            row, seed = found.row, found.seeds()
             fresh = np.ones(len(row), bool)
             fresh[1:] = (seed[1:] != seed[:-1]) | (row[1:] != row[:-1])
-            yield pa.record_batch([pa.array(seed[fresh]), batch.column("row_key").take(pa.array(row[fresh]))],
-                                  names=["seed", "row_key"])
+            row, seed = row[fresh], seed[fresh]
+            order = np.lexsort((seed, row))  # a run that a text repeats within itself counts once
+            row, seed = row[order], seed[order]
+            fresh = np.ones(len(row), bool)
+            fresh[1:] = (seed[1:] != seed[:-1]) | (row[1:] != row[:-1])
+            yield pa.record_batch([pa.array(seed[fresh]), batch.column("doc_id").take(pa.array(row[fresh]))],
+                                  names=["seed", "doc_id"])
     return run
 
 
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
 def _candidates(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            row, place, seed, whole = windows(batch.column("text"), window)
-            kept = batch.column("seeds")
-            owner = np.repeat(np.arange(len(kept)), np.diff(kept.offsets.to_numpy()))
-            known = np.unique(kept.flatten().to_numpy(zero_copy_only=False).astype(np.int64) * 31 + owner)
-            asked = seed * 31 + row
-            found = known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked if len(known) else asked < asked
-            take = pa.array(row[found])
-            yield pa.record_batch(
-                [pa.array(whole[found, 0]), pa.array(whole[found, 1].astype(np.int32)), batch.column("doc_id").take(take),
-                 batch.column("row_key").take(take), pa.array(place[found].astype(np.int32))],
-                names=["whole", "more", "doc_id", "row_key", "place"])
+            found = Windows(batch.column("text"), window)
+            tag = batch.column("tag").to_numpy().astype(np.int64)
+            hints, owner = batch.column("hints").flatten().to_numpy(), _owners(batch.column("hints"))
+            copied, mixed = np.zeros(batch.num_rows, bool), np.zeros(batch.num_rows, bool)
+            copied[owner[hints == (COPY | tag[owner] & FULL)]] = True
+            mixed[owner[hints == MIXED]] = True
+            known = np.unique(hints * 31 + owner)
+            asked = found.seeds() * 31 + found.row
+            chosen = ~copied[found.row]
+            chosen &= known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked if len(known) else False
+            row = found.row[chosen]
+            tag = np.where(mixed, tag, 0).astype(np.int32)
+            place = tag[row].astype(np.int64) << 32 | found.place[chosen]
+            yield pa.record_batch([pa.array(found.whole(chosen)), batch.column("doc_id").take(pa.array(row)), pa.array(place)],
+                                  names=["whole", "doc_id", "place"])
     return run
 
 
@@ -99,16 +123,22 @@ def _without(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             kept, total, gone = [], [], []
-            for text, copy, places in zip(batch.column("text").cast(pa.binary()), batch.column("is_copy"), batch.column("places")):
-                word = (text.as_py() or b"").split()
+            lists, tags = batch.column("places"), batch.column("tag").to_numpy()
+            owner, spots = _owners(lists), lists.flatten()
+            spots = spots.to_numpy(zero_copy_only=False).astype(np.int64)
+            mine = (spots >> 32 == 0) | (spots >> 32 == tags[owner])
+            place, owner = spots[mine] & WHOLE, owner[mine]
+            bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                word = (text or b"").split()
                 total.append(len(word))
-                if copy.as_py() and len(word) >= window:
-                    word = []
-                elif places.as_py():
+                starts = place[bounds[i]:bounds[i + 1]]
+                if len(starts) and starts.max() == WHOLE:
+                    word = word if len(word) < window else []
+                elif len(starts):
                     cover = np.zeros(len(word) + 1, np.int64)
-                    place = np.unique(places.values.to_numpy())
-                    cover[place] += 1
-                    np.add.at(cover, np.minimum(place + window, len(word)), -1)
+                    cover[starts] += 1
+                    np.add.at(cover, starts + window, -1)
                     word = list(compress(word, np.cumsum(cover)[:-1] == 0))
                 gone.append(total[-1] - len(word))
                 kept.append(b" ".join(word))
@@ -127,28 +157,38 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     id neither remove nor lose anything.  A null text has no words.
 
     Texts that are whole copies of an earlier one are known by their hash and
-    take no part in the comparison of windows.
+    take no part in the comparison of windows.  Levels end at the full window,
+    since a longer repeat is covered by repeated windows.  Windows are compared by
+    a 64-bit hash.  The upper half of a ``place`` holds the text's ``tag`` where
+    different texts share an id, and else zero, which keeps the compared rows short.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    texts = docs.repartition("row_key")
-    bodies = docs.where("doc_id is not null").select("doc_id", "row_key", F.xxhash64("text").alias("a"),
-                                                     F.crc32("text").alias("b"))
-    first = bodies.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"))
-    copies = bodies.join(first, ["a", "b"]).where("first_id < doc_id").select(
-        "row_key", F.lit(None).cast("long").alias("seed"), F.lit(True).alias("is_copy"))
-
-    seeds = docs.select("row_key", "text").mapInArrow(_seeds(window), "seed long, row_key long")
+    if dict(docs.dtypes)["doc_id"] != "bigint":  # an idle cast would keep Spark from shuffling texts only once
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.select("doc_id", "text", F.hash("text").alias("tag"))
+    named = docs.where("doc_id is not null")
+    texts = named.repartition("doc_id")
+    bodies = named.select("doc_id", "tag", F.xxhash64("text").alias("body"))
+    first = bodies.groupBy("body", "tag").agg(F.min("doc_id").alias("first_id"))
+    copies = bodies.join(first, ["body", "tag"]).where("first_id < doc_id").select("doc_id", "tag")
+
+    mixed = bodies.groupBy("doc_id").agg(F.min("tag").alias("low"), F.max("tag").alias("high")).where("low < high")
+
+    seeds = named.select("doc_id", "text").mapInArrow(_seeds(window), "seed long, doc_id long")
     repeated = seeds.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1").select("seed")
-    hints = (seeds.join(repeated, "seed").select("row_key", "seed", F.lit(False).alias("is_copy")).union(copies)
-             .groupBy("row_key").agg(F.collect_set("seed").alias("seeds"), F.max("is_copy").alias("is_copy")))
-    long_runs = (texts.join(hints.where("not is_copy"), "row_key").select("doc_id", "row_key", "text", "seeds")
-                 .mapInArrow(_candidates(window), "whole long, more int, doc_id long, row_key long, place int"))
-    owners = long_runs.groupBy("whole", "more").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    places = (long_runs.join(owners.where("first_id < last_id"), ["whole", "more"]).where("first_id < doc_id")
-              .select("row_key", "place", F.lit(False).alias("is_copy"))
-              .union(copies.select("row_key", F.lit(None).cast("int"), "is_copy"))
-              .groupBy("row_key").agg(F.collect_set("place").alias("places"), F.max("is_copy").alias("is_copy")))
-    return (texts.join(places, "row_key", "left").select("doc_id", "text", "is_copy", "places")
+    own_tag = F.col("tag").cast("long").bitwiseAND(F.lit(FULL))
+    hints = (seeds.join(repeated, "seed").select("doc_id", "seed")
+             .union(copies.select("doc_id", F.lit(COPY).bitwiseOR(own_tag)))
+             .union(mixed.select("doc_id", F.lit(MIXED)))
+             .groupBy("doc_id").agg(F.collect_set("seed").alias("hints")))
+    long_runs = (texts.join(hints, "doc_id").select("doc_id", "tag", "text", "hints")
+                 .mapInArrow(_candidates(window), "whole long, doc_id long, place long"))
+    owners = long_runs.groupBy("whole").agg(F.min("doc_id").alias("first_id"))
+    places = (long_runs.join(owners, "whole").where("first_id < doc_id").select("doc_id", "place")
+              .union(copies.select("doc_id", F.shiftleft(F.col("tag").cast("long"), 32) + WHOLE))
+              .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    unnamed = docs.where("doc_id is null").withColumn("places", F.lit(None).cast("array<long>"))
+    return (texts.join(places, "doc_id", "left").select("doc_id", "text", "tag", "places")
+            .union(unnamed.select("doc_id", "text", "tag", "places"))
             .mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, kept string"))
 
 

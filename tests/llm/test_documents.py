@@ -29,7 +29,7 @@ def some_texts(count=120, seed=1):
     shared = " ".join(rng.choices(words, k=30))
     for i in range(0, count, 7):
         texts[i] += "\n" + shared + "\t" + rng.choice(words)
-    texts[5] = texts[6] = texts[40]
+    texts[5] = texts[6] = texts[38]
     texts[9], texts[10], texts[11] = None, "", " \n "
     texts[12] = " ".join(rng.choices(words, k=30_000))
     return texts
