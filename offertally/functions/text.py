@@ -108,12 +108,12 @@ def is_bad_float_cell(text: Column) -> Column:
 
 def parse_boolean_word(text: Column) -> Column:
     """true/yes/y/on/1 and false/no/n/off/0 in any case; otherwise null."""
-    t = F.lower(trim_java(text))
+    t = F.lower(text)
     return (F.when(t.isin(*TRUE_WORDS), F.lit(True))
             .when(t.isin(*FALSE_WORDS), F.lit(False))
             .otherwise(F.lit(None).cast("boolean")))
 
 
 def is_bad_boolean_cell(text: Column) -> Column:
-    t = F.lower(trim_java(text))
-    return (t != "") & ~t.isin(*TRUE_WORDS, *FALSE_WORDS)
+    t = F.lower(text)
+    return (trim_java(t) != "") & ~t.isin(*TRUE_WORDS, *FALSE_WORDS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from offertally.functions.keys import normal_form_udf
 from offertally.functions.measures import is_negative_zero
 from offertally.schema import FIELD_NAMES, FLOAT_FIELDS
+from offertally.session import new_run_dir
 from offertally.sources.tables import listings
 
 
@@ -26,13 +27,18 @@ def listing_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_redeliveries(df: DataFrame) -> DataFrame:
-    """One row per seq; copies of a seq are identical, so any one serves."""
+    """One row per seq; copies of a seq are identical, so any one serves.
+
+    On a stream this drops a seq already seen, as long as its state is kept.
+    """
     return df.dropDuplicates(["seq"])
 
 
 def listings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed without redeliveries; offers repeated under a new seq stay."""
-    return drop_redeliveries(listings(spark, tables_dir))
+    """The feed without redeliveries, written as a table; offers repeated under a new seq stay."""
+    path = new_run_dir(spark, "dedup")
+    write_dedup(listings(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def write_dedup(df: DataFrame, path: str) -> None:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from offertally.functions.predicates import is_complete, is_kept, meets_thresholds
 from offertally.operators.watermark import flag_late_rows
+from offertally.session import new_run_dir
 from offertally.sources.tables import listings
+from offertally.streaming.running_stream import read_late, run_running_stream
 
 
 def flagged_listings(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
@@ -42,10 +44,10 @@ def late_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The late rows themselves, with the watermark that closed their window."""
-    return late_rows(spark, tables_dir).select(
-        "seq", "received_at", "window_start", F.col("watermark").alias("watermark_at"),
-        "district", "type", "price", "living_area", is_kept("any").alias("kept"))
+    """The late rows that the stream job set aside, with the watermark that closed their window."""
+    feed = listings(spark, tables_dir).select("seq", "received_at", "price", "living_area", "district", "type")
+    job = run_running_stream(feed, new_run_dir(spark, "late-rows"), keep_late=True, write_lines=False)
+    return read_late(spark, job)
 
 
 def fate_column() -> F.Column:

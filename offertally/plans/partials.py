@@ -9,12 +9,16 @@ unique column, so it does not skew); merging is a map-side combined
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertally.operators.aggregates import cumulative_stats, upsert_totals
 from offertally.operators.aggregates import finalize_averages as finalize
 from offertally.operators.aggregates import merge_partials as merge
+from offertally.session import new_run_dir
+from offertally.sinks.tables import VERSIONS, markers, publish_marker
 from offertally.sources.tables import state_snapshots, window_partials
 
 KEYS = ["district", "type"]
@@ -55,8 +59,29 @@ def partials_redelivery_check(spark: SparkSession, tables_dir: str) -> DataFrame
 def running_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved state plus newly delivered partials, per key."""
     state = state_snapshots(spark, tables_dir)
-    partials = window_partials(spark, tables_dir)
-    return upsert_state_with_partials(state, partials, KEYS)
+    base = new_run_dir(spark, "partials-state")
+    return apply_deliveries(window_partials(spark, tables_dir), base, state)
+
+
+def apply_deliveries(partials: DataFrame, base: str, initial: DataFrame, keys=KEYS) -> DataFrame:
+    """Add the partials not applied before to the state table under ``base``; return the new state.
+
+    ``initial`` is the state before the first call.  Each version holds the state
+    and the ids it added, and both count from the moment its marker is published,
+    so applying the same deliveries again changes nothing.
+    """
+    spark = partials.sparkSession
+    versions = [text.strip() for _, text in markers(spark, f"{base}/{VERSIONS}")]
+    if versions:
+        initial = spark.read.parquet(f"{versions[-1]}/state")
+        applied = spark.read.parquet(*[f"{v}/applied" for v in versions])
+        partials = partials.join(applied, "partial_id", "left_anti")
+    stamp = f"{len(versions):015d}"
+    version = f"{base}/v-{stamp}-{uuid.uuid4().hex}"
+    upsert_state_with_partials(initial, partials, keys).write.parquet(f"{version}/state")
+    partials.select("partial_id").distinct().write.parquet(f"{version}/applied")
+    publish_marker(spark, f"{base}/{VERSIONS}", stamp, version)
+    return spark.read.parquet(f"{version}/state")
 
 
 def upsert_state_with_partials(state: DataFrame, partials: DataFrame, keys=KEYS) -> DataFrame:

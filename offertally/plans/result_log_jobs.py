@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offertally.operators.result_log import latest_per_key, parse_lines, split_line, valid_lines
 from offertally.session import new_run_dir
-from offertally.sinks.tables import commit_table
+from offertally.sinks.tables import commit_table, read_committed
 from offertally.sinks.text_files import MAX_FILE_BYTES, write_bucketed_text
 from offertally.sources.tables import stat_lines
 
@@ -55,13 +55,18 @@ def state_from_log(current: DataFrame) -> DataFrame:
 
 
 def state_from_result_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild a lost running state from a job's text log."""
-    return state_from_log(result_log_current_view(spark, tables_dir))
+    """Rebuild a lost running state from a job's text log, as a table a job can restart from."""
+    base = new_run_dir(spark, "recovered-state")
+    write_recovered_state(state_from_log(result_log_current_view(spark, tables_dir)), base)
+    return read_committed(spark, base).drop("last_window_start")
 
 
 def write_recovered_state(state: DataFrame, base: str) -> str:
-    """Publish the recovered state as a table a restarted job can read."""
-    return commit_table(state, base)
+    """Publish the recovered state as a table a restarted job can read.
+
+    The log doesn't say in which window a key last changed, so that column is null.
+    """
+    return commit_table(state.withColumn("last_window_start", F.lit(None).cast("timestamp")), base)
 
 
 def result_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

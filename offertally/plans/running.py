@@ -104,7 +104,7 @@ def _window_sums_f32(pdf: pd.DataFrame) -> pd.DataFrame:
     area = pdf["living_area"].to_numpy(dtype=np.float32)
     with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
         ratio = price / area
-        sums = [np.cumsum(v, dtype=np.float32)[-1:] for v in (price, area, ratio)]
+        sums = [np.cumsum(np.append(np.float32(0), v), dtype=np.float32)[-1:] for v in (price, area, ratio)]
     first = pdf.iloc[0]
     return pd.DataFrame({
         "window_start": [first["window_start"]], "district": [first["district"]],
@@ -123,7 +123,7 @@ def _running_f32(pdf: pd.DataFrame) -> pd.DataFrame:
         for src, dst in (("s_price", "avg_price"), ("s_area", "avg_living_area"),
                          ("s_ratio", "avg_price_per_sqm")):
             window_sums = pdf[src].to_numpy(dtype=np.int32).view(np.float32)
-            total = np.cumsum(window_sums, dtype=np.float32)
+            total = np.cumsum(np.append(np.float32(0), window_sums), dtype=np.float32)[1:]
             out[dst] = _bits(total / count)
     out["offer_count"] = n
     return out

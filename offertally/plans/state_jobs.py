@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertally.operators.aggregates import averages, partial_sums, upsert_totals
-from offertally.sinks.tables import commit_table
+from offertally.session import new_run_dir
+from offertally.sinks.tables import commit_table, read_committed
 from offertally.sinks.text_files import result_line
 from offertally.sources.tables import listings, state_snapshots
 
@@ -38,7 +39,9 @@ def fold_offers_into_state(state: DataFrame, offers: DataFrame, keys=KEYS,
 
 def listings_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All listings folded into the saved state, as a restarted job leaves it."""
-    return fold_offers_into_state(state_snapshots(spark, tables_dir), listings(spark, tables_dir))
+    base = new_run_dir(spark, "state")
+    replace_state(fold_offers_into_state(state_snapshots(spark, tables_dir), listings(spark, tables_dir)), base)
+    return read_committed(spark, base)
 
 
 def replace_state(state: DataFrame, base: str) -> str:

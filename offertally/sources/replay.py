@@ -6,9 +6,11 @@ index is a dense 0-based *position* in ``seq`` order, computed block-wise
 at position p arrives ``p / rate`` seconds after the start.
 
 For a streaming replay the positioned feed is staged as Parquet chunks of
-``rows_per_chunk`` consecutive positions, one file per chunk, published in
-chunk order; a file stream with ``maxFilesPerTrigger=1`` then reads one
-chunk per micro-batch, in order.
+``rows_per_chunk`` consecutive positions.  A chunk is several files, so that a
+micro-batch is read by several tasks; a file stream that takes as many files
+per trigger as a chunk has then reads one chunk per micro-batch, in order.
+The order rests on the files' modification times, which some stores don't
+let a writer set; jobs that need it check the positions of each batch.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from offertally.operators.prefix import dense_position
 from offertally.schema import DEFAULT_RATE
 
 END_MARKER = "end_of_input"
+ROWS_PER_FILE = 125_000
+# A file stream skips files older than this; stored feeds may be of any age.
+MAX_FILE_AGE = "36500d"
 
 
 def with_position(df: DataFrame, order_col: str = "seq", out_col: str = "position") -> DataFrame:
@@ -28,7 +33,9 @@ def with_position(df: DataFrame, order_col: str = "seq", out_col: str = "positio
 
 def arrival_time(position: F.Column, rate: int = DEFAULT_RATE, start_micros: int = 0) -> F.Column:
     """Start + floor(p * 1e6 / rate) microseconds."""
-    offset = F.floor(position * F.lit(1_000_000) / F.lit(rate)).cast("bigint")
+    inside = F.pmod(position, F.lit(rate))
+    offset = (((position - inside) / F.lit(rate)).cast("bigint") * 1_000_000
+              + F.floor(inside * F.lit(1_000_000) / F.lit(rate)).cast("bigint"))
     return F.timestamp_micros(F.lit(start_micros) + offset)
 
 
@@ -43,7 +50,7 @@ def stamp_arrival(df: DataFrame, rate: int = DEFAULT_RATE, start_micros: int = 0
     return out.withColumn(out_col, arrival_time(F.col("position"), rate, start_micros))
 
 
-def _set_modification_times(spark: SparkSession, stage_dir: str) -> int:
+def _set_modification_times(spark: SparkSession, stage_dir: str) -> None:
     """Give chunk files rising modification times in chunk order."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(stage_dir)
@@ -55,45 +62,51 @@ def _set_modification_times(spark: SparkSession, stage_dir: str) -> int:
         path = status.getPath()
         name = path.getName()
         if name.endswith(".parquet"):
-            chunk = int(path.getParent().getName().split("=", 1)[1])
-            files.append((chunk, path.toString(), path))
+            part, chunk = (int(p.getName().split("=", 1)[1])
+                           for p in (path.getParent(), path.getParent().getParent()))
+            files.append(((chunk, part), path.toString(), path))
     files.sort(key=lambda f: (f[0], f[1]))
     base = int(jvm.java.lang.System.currentTimeMillis()) - 1000 * (len(files) + 1)
     for i, (_, _, path) in enumerate(files):
         fs.setTimes(path, base + 1000 * i, -1)
-    return len(files)
 
 
 def stage_chunks(df: DataFrame, stage_dir: str, rows_per_chunk: int,
-                 order_col: str = "seq", end_marker: bool = True) -> int:
+                 order_col: str = "seq", end_marker: bool = True,
+                 rows_per_file: int = ROWS_PER_FILE) -> int:
     """Stage ``df`` for replay: chunks of consecutive positions, in order.
 
-    Each chunk is one file in ``chunk=<k>`` (one task per chunk, chunks are
-    of equal size, so no skew).  With ``end_marker`` the last chunk also holds one
-    row flagged ``end_of_input`` with a time after every real row; the
-    stream job uses it to close the last window.  Returns the number of
-    chunk files.
+    Each chunk is a row of files ``chunk=<k>/part=<i>`` of at most
+    ``rows_per_file`` rows, each written and read by a task of its own.  With
+    ``end_marker`` the last chunk also holds one row flagged ``end_of_input``
+    with a position after every real row; the stream job uses it to close the
+    last window.  An empty feed gives a chunk with that row alone.  Returns the
+    number of chunks.
     """
     spark = df.sparkSession
     total = df.count()
     positioned = with_position(df, order_col).withColumn(
-        "chunk", F.floor(F.col("position") / F.lit(rows_per_chunk)).cast("bigint"))
+        "chunk", F.floor(F.col("position") / F.lit(rows_per_chunk)).cast("bigint")).withColumn(
+        "part", F.floor(F.pmod("position", F.lit(rows_per_chunk)) / F.lit(rows_per_file)).cast("bigint"))
     positioned = positioned.withColumn(END_MARKER, F.lit(False))
-    if end_marker and total > 0:
-        last_chunk = (total - 1) // rows_per_chunk
+    last_chunk, within = divmod(max(total - 1, 0), rows_per_chunk)
+    if end_marker:
         marker = spark.range(1).select(
             *[F.lit(total).cast("bigint").alias(c) if c in ("position", order_col)
               else F.lit(last_chunk).cast("bigint").alias(c) if c == "chunk"
+              else F.lit(within // rows_per_file).cast("bigint").alias(c) if c == "part"
               else F.lit(True).alias(c) if c == END_MARKER
               else F.lit(None).cast(positioned.schema[c].dataType).alias(c)
               for c in positioned.columns])
         positioned = positioned.unionByName(marker)
-    (positioned.repartition("chunk").sortWithinPartitions("position")
-     .write.mode("errorifexists").partitionBy("chunk").parquet(stage_dir))
-    return _set_modification_times(spark, stage_dir)
+    (positioned.repartition("chunk", "part").sortWithinPartitions("chunk", "part", "position")
+     .write.mode("errorifexists").partitionBy("chunk", "part").parquet(stage_dir))
+    _set_modification_times(spark, stage_dir)
+    return last_chunk + 1
 
 
 def read_staged_stream(spark: SparkSession, stage_dir: str, schema) -> DataFrame:
     """The staged chunks as a stream, one chunk per micro-batch in order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .parquet(stage_dir))
+    files = spark.read.schema(schema).parquet(stage_dir).select("part").distinct().count()
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
+            .option("maxFileAge", MAX_FILE_AGE).parquet(stage_dir))

@@ -31,7 +31,6 @@ only driver-side values are the batch id, the watermark and a flag.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -41,15 +40,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offertally.functions.predicates import is_kept
 from offertally.functions.timefn import add_seconds
 from offertally.operators.aggregates import cumulative_stats, partial_sums, sum_partials, upsert_totals
 from offertally.operators.watermark import flag_late_rows
 from offertally.schema import DEFAULT_KEYS, WINDOW_SECONDS
-from offertally.sinks.tables import latest_marker, markers, publish_marker
+from offertally.sinks.tables import latest_marker, publish_marker
 from offertally.sinks.text_files import MAX_FILE_BYTES, manifest_of, result_lines
 from offertally.sources.replay import END_MARKER, arrival_time, read_staged_stream, stage_chunks
 
-COMMITS = "_commits"
+COMMITS = "commits"
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
 
@@ -58,6 +58,7 @@ class Commit(NamedTuple):
     attempt: str
     watermark: int | None
     ended: bool
+    last_position: int
 
 
 def new_attempt() -> str:
@@ -66,9 +67,12 @@ def new_attempt() -> str:
 
 
 def committed_attempts(spark: SparkSession, commits_dir: str) -> DataFrame:
-    """(batch_id, attempt) of every committed batch, a small table."""
-    rows = [(int(name), text.split("\n")[0]) for name, text in markers(spark, commits_dir)]
-    return spark.createDataFrame(rows, "batch_id bigint, attempt string")
+    """(batch_id, attempt) of every committed batch, read from the markers as a table."""
+    if latest_marker(spark, commits_dir) is None:
+        return spark.createDataFrame([], "batch_id bigint, attempt string")
+    return spark.read.text(commits_dir, wholetext=True).select(
+        F.col("_metadata.file_name").cast("bigint").alias("batch_id"),
+        F.substring_index("value", "\n", 1).alias("attempt"))
 
 
 def state_schema(keys: Sequence[str]) -> T.StructType:
@@ -88,6 +92,8 @@ class RunningStatsBatch:
     ``root/results/batch_id=<id>/attempt=<a>``, text lines to
     ``root/lines/bucket=<hour>/batch_id=<id>/attempt=<a>`` and state to
     ``root/state``.
+    With ``keep_late`` the rows that come too late for their window are written
+    to ``root/late/batch_id=<id>/attempt=<a>`` instead of being lost.
     ``clock_rate`` replaces the event time by the replay clock: the row at
     position p arrives p / rate seconds after the epoch.
     """
@@ -95,7 +101,8 @@ class RunningStatsBatch:
     def __init__(self, root: str, keys: Sequence[str] = DEFAULT_KEYS, match: str = "any",
                  time_col: str = "received_at", clock_rate: int | None = None,
                  initial: DataFrame | None = None, seconds: int = WINDOW_SECONDS,
-                 max_file_bytes: int = MAX_FILE_BYTES, write_lines: bool = True):
+                 max_file_bytes: int = MAX_FILE_BYTES, write_lines: bool = True,
+                 keep_late: bool = False):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.match = match
@@ -105,6 +112,7 @@ class RunningStatsBatch:
         self.seconds = seconds
         self.max_file_bytes = max_file_bytes
         self.write_lines = write_lines
+        self.keep_late = keep_late
 
     # -- committed state -------------------------------------------------
 
@@ -120,17 +128,21 @@ class RunningStatsBatch:
     def lines_dir(self) -> str:
         return f"{self.root}/lines"
 
+    @property
+    def late_dir(self) -> str:
+        return f"{self.root}/late"
+
     @property
     def commits_dir(self) -> str:
         return f"{self.state_dir}/{COMMITS}"
 
     def committed(self, spark: SparkSession) -> Commit | None:
-        """The last committed batch: id, attempt, watermark (microseconds) and end flag."""
+        """The last committed batch, with its watermark in microseconds."""
         found = latest_marker(spark, self.commits_dir)
         if found is None:
             return None
-        attempt, wm, ended = found[1].strip().split("\n")
-        return Commit(int(found[0]), attempt, int(wm) if wm != "-" else None, ended == "1")
+        attempt, wm, ended, last = found[1].strip().split("\n")
+        return Commit(int(found[0]), attempt, int(wm) if wm != "-" else None, ended == "1", int(last))
 
     def _version(self, batch_id: int, attempt: str, what: str) -> str:
         return f"{self.state_dir}/b={batch_id}/a={attempt}/{what}"
@@ -154,7 +166,7 @@ class RunningStatsBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         commit = self.committed(spark)
-        if commit is not None and (commit.batch_id >= batch_id or commit.ended):
+        if commit is not None and commit.batch_id >= batch_id:
             return
         wm0 = commit.watermark if commit else None
         attempt = new_attempt()
@@ -162,21 +174,27 @@ class RunningStatsBatch:
         rows = batch.where(~F.col(END_MARKER))
         if self.clock_rate:
             rows = rows.withColumn(self.time_col, arrival_time(F.col("position"), self.clock_rate))
-        rows = rows.select("position", self.time_col, *self.keys, "price", "living_area")
+        names = ["seq"] if self.keep_late else []
+        rows = rows.select("position", *names, self.time_col, *self.keys, "price", "living_area")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             marker = F.col(END_MARKER)
             event_time = (arrival_time(F.col("position"), self.clock_rate) if self.clock_rate
                           else F.col(self.time_col))
             seen = batch.agg(F.max(marker.cast("int")).alias("ended"),
-                             F.max(F.when(~marker, F.unix_micros(event_time))).alias("t")).first()
+                             F.max(F.when(~marker, F.unix_micros(event_time))).alias("t"),
+                             F.min(F.when(~marker, F.col("position"))).alias("first"),
+                             F.max(F.when(~marker, F.col("position"))).alias("last")).first()
             ended, top = bool(seen["ended"]), seen["t"]
+            last = self._check_order(commit, seen["first"], seen["last"])
             seen_times = [v for v in (wm0, top) if v is not None]
             wm1 = max(seen_times) if seen_times else None
 
             initial_wm = F.timestamp_micros(F.lit(wm0)) if wm0 is not None else None
             flagged = flag_late_rows(rows, order_col="position", time_col=self.time_col,
                                      seconds=self.seconds, initial=initial_wm)
+            if self.keep_late:
+                self._write_late(flagged, batch_id, attempt)
             fresh = partial_sums(flagged.where(~F.col("late")), self.keys,
                                  time_col=self.time_col, seconds=self.seconds, match=self.match)
             pending = self._open_windows(spark, commit)
@@ -212,7 +230,29 @@ class RunningStatsBatch:
 
         wm_text = str(wm1) if wm1 is not None else "-"
         publish_marker(spark, self.commits_dir, f"{batch_id:020d}",
-                       f"{attempt}\n{wm_text}\n{int(ended)}")
+                       f"{attempt}\n{wm_text}\n{int(ended)}\n{last}")
+
+    @staticmethod
+    def _check_order(commit: Commit | None, first: int | None, last: int | None) -> int:
+        """The last position seen so far; raises if a batch doesn't follow the one before it.
+
+        Rows out of order would be taken for late ones, and rows after the end
+        marker would find their windows closed, so the job stops instead.
+        """
+        before = commit.last_position if commit else -1
+        if first is None or last is None:
+            return before
+        if commit is not None and commit.ended:
+            raise ValueError(f"input at position {first} after the end of the feed")
+        if first != before + 1:
+            raise ValueError(f"feed out of order: position {first} follows {before}")
+        return last
+
+    def _write_late(self, flagged: DataFrame, batch_id: int, attempt: str) -> None:
+        (flagged.where(F.col("late")).select(
+            "seq", self.time_col, "window_start", F.col("watermark").alias("watermark_at"), *self.keys,
+            "price", "living_area", is_kept(self.match).alias("kept"))
+         .write.mode("errorifexists").parquet(f"{self.late_dir}/batch_id={batch_id}/attempt={attempt}"))
 
     def _write_lines(self, results: DataFrame, batch_id: int, attempt: str) -> None:
         lines = result_lines(results, self.keys).select(
@@ -224,7 +264,7 @@ class RunningStatsBatch:
             if longest is None:
                 return
             per_file = max(1, self.max_file_bytes // (longest + 1))
-            (lines.repartition("bucket").sortWithinPartitions("bucket")
+            (lines.repartitionByRange("bucket", "line").sortWithinPartitions("bucket")
              .write.mode("append").option("maxRecordsPerFile", per_file)
              .partitionBy("bucket", "batch_id", "attempt").text(self.lines_dir))
         finally:
@@ -236,7 +276,7 @@ def run_running_stream(feed: DataFrame, root: str, keys: Sequence[str] = DEFAULT
                        clock_rate: int | None = None, initial: DataFrame | None = None,
                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                        trigger_seconds: float | None = None, write_lines: bool = True,
-                       order_col: str = "seq") -> RunningStatsBatch:
+                       order_col: str = "seq", keep_late: bool = False) -> RunningStatsBatch:
     """Stage ``feed`` in ``order_col`` order and run the stream job over it to the end.
 
     With ``trigger_seconds`` the stream runs one chunk per trigger interval
@@ -247,7 +287,7 @@ def run_running_stream(feed: DataFrame, root: str, keys: Sequence[str] = DEFAULT
     stage_dir = f"{root.rstrip('/')}/stage"
     stage_chunks(feed, stage_dir, rows_per_chunk, order_col=order_col)
     job = RunningStatsBatch(root, keys, match, time_col, clock_rate, initial,
-                            write_lines=write_lines)
+                            write_lines=write_lines, keep_late=keep_late)
     resume_staged(spark, stage_dir, job, f"{root.rstrip('/')}/checkpoint", trigger_seconds)
     return job
 
@@ -289,6 +329,11 @@ def read_results(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
     return _committed_only(spark, job, results).drop("batch_id", "attempt")
 
 
+def read_late(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
+    """The late rows that committed batches set aside."""
+    return _committed_only(spark, job, spark.read.parquet(job.late_dir)).drop("batch_id", "attempt")
+
+
 def read_lines(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
     """The text lines of committed batches: bucket, batch_id, file path and size, line."""
     text = spark.read.text(job.lines_dir).select(
@@ -309,7 +354,3 @@ def read_state(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
         return spark.createDataFrame([], state_schema(job.keys))
     return spark.read.parquet(job._version(commit.batch_id, commit.attempt, "totals"))
 
-
-def chunk_rows_for(total_rows: int, target_chunks: int = 8) -> int:
-    """A chunk size giving about ``target_chunks`` batches, at least one row."""
-    return max(1, math.ceil(total_rows / target_chunks))

@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import check_against_sql
-from offertally.plans.stream_jobs import OFFER_STATS_STREAM_JOB_SQL
+from offertally.plans.partials import RUNNING_STATE_UPSERT_SQL, apply_deliveries
+from offertally.plans.stream_jobs import OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL
 from offertally.sources.replay import stage_chunks
-from offertally.sources.tables import listings
+from offertally.sources.tables import listings, state_snapshots, window_partials
 from offertally.streaming.running_stream import (RunningStatsBatch, read_lines, read_manifest,
-                                                 read_results, run_running_stream)
+                                                 read_results, resume_staged, run_running_stream)
+from offertally.streaming.update_stream import latest_per_key, start_updates
 
 FEED = ["seq", "received_at", "price", "living_area", "district", "type"]
 
@@ -156,3 +159,58 @@ def test_stopped_query_resumes_from_its_checkpoint(spark, sf0001):
     results = read_results(spark, second)
     check_against_sql(results, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
     assert read_lines(spark, second).count() == results.count()
+
+
+def test_input_out_of_order_or_after_the_end_stops_the_job(spark, sf0001):
+    feed = listings(spark, sf0001).select(*FEED)
+    root = _root(spark)
+    chunks = stage_chunks(feed, f"{root}/stage", max(1, feed.count() // 2))
+    staged = spark.read.parquet(f"{root}/stage")
+    job = RunningStatsBatch(root)
+    with pytest.raises(ValueError, match="out of order"):
+        job(staged.where(F.col("chunk") == 1), 0)
+    for k in range(chunks):
+        job(staged.where(F.col("chunk") == k), k)
+    with pytest.raises(ValueError, match="after the end"):
+        job(staged.where(F.col("chunk") == 0), chunks)
+
+
+def test_a_chunk_is_read_by_several_tasks(spark, sf0001):
+    feed = listings(spark, sf0001).select(*FEED)
+    root = _root(spark)
+    rows = feed.count()
+    stage_chunks(feed, f"{root}/stage", rows // 2 + 1, rows_per_file=rows // 8 + 1)
+    staged = spark.read.parquet(f"{root}/stage")
+    assert {r["count"] for r in staged.select("chunk", "part").distinct().groupBy("chunk").count().collect()} == {4}
+    job = RunningStatsBatch(root)
+    resume_staged(spark, f"{root}/stage", job, f"{root}/checkpoint")
+    check_against_sql(read_results(spark, job), sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
+
+
+def test_empty_feed_gives_no_results(spark, sf0001):
+    job = run_running_stream(listings(spark, sf0001).select(*FEED).limit(0), _root(spark))
+    assert read_results(spark, job).count() == 0
+
+
+def test_live_stream_counts_rows_that_arrive_later(spark, sf0001):
+    root = _root(spark)
+    feed = listings(spark, sf0001).select(*FEED)
+    half = feed.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    feed.where(F.col("seq") <= half).write.parquet(f"{root}/in/a")
+    stream = spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+    query = start_updates(stream, root, trigger_seconds=1)
+    query.processAllAvailable()
+    feed.where(F.col("seq") > half).write.parquet(f"{root}/in/b")
+    query.processAllAvailable()
+    query.stop()
+    check_against_sql(latest_per_key(spark, f"{root}/updates"), sf0001, OFFER_STATS_UPDATE_STREAM_SQL, 2)
+
+
+def test_deliveries_are_applied_once(spark, sf0001):
+    partials, state = window_partials(spark, sf0001), state_snapshots(spark, sf0001)
+    base = _root(spark)
+    apply_deliveries(partials.where("partial_id % 2 = 0"), base, state)
+    both = apply_deliveries(partials, base, state)
+    again = apply_deliveries(partials, base, state)
+    check_against_sql(both, sf0001, RUNNING_STATE_UPSERT_SQL, 2)
+    assert again.exceptAll(both).count() == both.exceptAll(again).count() == 0
