@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offertally.operators.prefix import block_exclusive_prefix
 from offertally.schema import FIELD_NAMES
+from offertally.session import new_run_dir
 from offertally.sources import csv_lines as csv
 from offertally.sources.tables import offer_csv_lines
 
@@ -30,8 +31,20 @@ def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offer_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed offer table: bad cells as null, malformed records left out."""
-    return csv.typed_fields(csv_scan_by_header(spark, tables_dir), with_bad_count=False)
+    """The typed offer table: bad cells as null, malformed records left out.
+
+    The parsed records are written once; from them come the offers, the records
+    set aside for a wrong cell count and the bad cells, each a table of its own
+    in the run's folder.
+    """
+    root = new_run_dir(spark, "csv-ingest")
+    _bound(spark, tables_dir).write.parquet(f"{root}/records")
+    bound = spark.read.parquet(f"{root}/records")
+    texts = csv.text_fields(bound)
+    ragged_records(bound).write.parquet(f"{root}/quarantine")
+    csv.bad_cells(texts).write.parquet(f"{root}/bad_cells")
+    csv.typed_fields(texts, with_bad_count=False).write.parquet(f"{root}/offers")
+    return spark.read.parquet(f"{root}/offers")
 
 
 def csv_bad_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:

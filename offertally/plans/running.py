@@ -9,6 +9,8 @@ key costs no more than a cold one.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,8 @@ from offertally.functions.timefn import utc_hour_bucket
 from offertally.operators.aggregates import cumulative_stats
 from offertally.operators.aggregates import partial_sums as fold_partials
 from offertally.operators.watermark import flag_late_rows
-from offertally.session import new_run_dir
+from offertally.session import shared_dir
+from offertally.sinks.tables import commit_table
 from offertally.sources.tables import listings
 
 KEYS = ["district", "type"]
@@ -50,18 +53,19 @@ def on_time_stats(df: DataFrame, keys=KEYS, match: str = "any", time_col: str =
                             keys, initial=initial)
 
 
-def write_backfill(result: DataFrame, path: str) -> None:
-    """Write the history to a new folder ``path``, partitioned by UTC hour of window_start."""
-    (result.withColumn("hour", utc_hour_bucket("window_start"))
-     .write.mode("errorifexists").partitionBy("hour").parquet(path))
+def write_backfill(result: DataFrame, base: str) -> str:
+    """Replace the history table under ``base``, partitioned by UTC hour of window_start."""
+    return commit_table(result.withColumn("hour", utc_hour_bucket("window_start")), base, ["hour"])
 
 
 def offer_stats_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full history of running statistics from stored listings, late rows included."""
+    """Full history of running statistics from stored listings, late rows included.
+
+    A rerun over the same tables replaces the table for its readers.
+    """
     feed = listings(spark, tables_dir).select(*_FEED_COLS, *KEYS)
-    path = new_run_dir(spark, "backfill")
-    write_backfill(backfill_stats(feed), path)
-    return spark.read.parquet(path).drop("hour")
+    base = f"{shared_dir(spark)}/offertally/backfill/{zlib.crc32(tables_dir.encode()):08x}"
+    return spark.read.parquet(write_backfill(backfill_stats(feed), base)).drop("hour")
 
 
 def nonfinite_stat_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,6 +146,14 @@ def offer_csv_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_stats(spark, run_csv_file_stream(spark, f"{root}/landing", root))
 
 
+def csv_file_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that the CSV stream set aside for a wrong cell count, with their batch."""
+    root = new_run_dir(spark, "csv-quarantine")
+    land_files(offer_csv_lines(spark, tables_dir), f"{root}/landing")
+    return run_csv_file_stream(spark, f"{root}/landing", root).quarantine(spark).select(
+        "file_name", "batch_id", "record_no", "first_line_no", "cells", "expected_cells", "raw")
+
+
 # DuckDB statements of what the stream jobs emit, over views named after
 # the tables.  NaN sorts above every number in DuckDB, so each threshold is
 # guarded explicitly.

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import check_against_sql
+from offertally.plans.csv_jobs import csv_ragged_records
 from offertally.plans.partials import RUNNING_STATE_UPSERT_SQL, apply_deliveries
-from offertally.plans.stream_jobs import OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL
+from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL,
+                                          csv_file_stream_quarantine)
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, state_snapshots, window_partials
 from offertally.streaming.running_stream import (RunningStatsBatch, read_lines, read_manifest,
@@ -214,3 +216,10 @@ def test_deliveries_are_applied_once(spark, sf0001):
     again = apply_deliveries(partials, base, state)
     check_against_sql(both, sf0001, RUNNING_STATE_UPSERT_SQL, 2)
     assert again.exceptAll(both).count() == both.exceptAll(again).count() == 0
+
+
+def test_csv_stream_sets_ragged_records_aside(spark, sf0001):
+    got = csv_file_stream_quarantine(spark, sf0001).drop("batch_id")
+    want = csv_ragged_records(spark, sf0001)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
