@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offertally.functions.measures import price_per_sqm
 from offertally.functions.predicates import is_complete, is_kept, meets_thresholds
 from offertally.operators.watermark import flag_late_rows
 from offertally.session import new_run_dir
@@ -87,6 +88,21 @@ def window_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("kept_rows") > 0).alias("result_lines"))
 
 
+def late_row_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key that lost kept rows to lateness: its statistics without them and with them."""
+    cols = ["seq", "received_at", "district", "type", "price", "living_area"]
+    kept = flagged_listings(spark, tables_dir, cols).where(is_kept("any"))
+    measures = {"avg_price": F.col("price").cast("double"), "avg_living_area": F.col("living_area").cast("double"),
+                "avg_price_per_sqm": price_per_sqm()}
+    on_time = ~F.col("late")
+    stats = kept.groupBy("district", "type").agg(
+        *[F.avg(F.when(on_time, value)).alias(f"stream_{name}") for name, value in measures.items()],
+        F.count_if(on_time).alias("stream_offer_count"),
+        *[F.avg(value).alias(f"full_{name}") for name, value in measures.items()],
+        F.count(F.lit(1)).alias("full_offer_count"))
+    return stats.where(F.col("stream_offer_count") < F.col("full_offer_count"))
+
+
 # DuckDB statement of the per-row watermark: a plain window over the feed.
 WATERMARK_ROWS_SQL = """
 SELECT *, to_timestamp((epoch_us(received_at) // 30000000) * 30) AS window_start,
@@ -126,3 +142,14 @@ SELECT window_start, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows
        count(DISTINCT (district, type)) FILTER (WHERE NOT late AND {KEPT_PREDICATE_SQL}) AS result_lines
 FROM ({LATE_ROWS_SQL}) l GROUP BY window_start
 """
+LATE_ROW_IMPACT_SQL = f"""
+SELECT district, type,
+       avg(price::DOUBLE) FILTER (WHERE NOT late) AS stream_avg_price,
+       avg(living_area::DOUBLE) FILTER (WHERE NOT late) AS stream_avg_living_area,
+       avg(price::DOUBLE / living_area::DOUBLE) FILTER (WHERE NOT late) AS stream_avg_price_per_sqm,
+       count(*) FILTER (WHERE NOT late) AS stream_offer_count,
+       avg(price::DOUBLE) AS full_avg_price, avg(living_area::DOUBLE) AS full_avg_living_area,
+       avg(price::DOUBLE / living_area::DOUBLE) AS full_avg_price_per_sqm, count(*) AS full_offer_count
+FROM ({LATE_ROWS_SQL}) l WHERE {KEPT_PREDICATE_SQL}
+GROUP BY district, type HAVING bool_or(late)
+"""

@@ -3,7 +3,8 @@
 The log is the table of written lines with their job, micro-batch, attempt,
 hour folder and position.  These jobs check it against tables, serve the
 current view from it, list what each closed hour holds, rebuild a lost
-state from it, and compact its folders.
+state from it, and compact its folders.  The commit log beside it shows which
+windows gave no result, and why.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertally.operators.result_log import latest_per_key, parse_lines, split_line, valid_lines
+from offertally.schema import WINDOW_SECONDS
 from offertally.session import new_run_dir
 from offertally.sinks.tables import commit_table, read_committed
-from offertally.sinks.text_files import MAX_FILE_BYTES, write_bucketed_text
-from offertally.sources.tables import stat_lines
+from offertally.sinks.text_files import MAX_FILE_BYTES
+from offertally.sources.tables import stat_lines, window_commits
 
 
 def result_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,28 +72,52 @@ def write_recovered_state(state: DataFrame, base: str) -> str:
 
 
 def result_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The valid lines of the log, unchanged; lower attempts left out."""
-    return valid_lines(stat_lines(spark, tables_dir)).select(
-        "job_id", "bucket", "batch_id", "line_no", "line")
+    """The valid lines of the log, read back from its compacted hour folders."""
+    base = new_run_dir(spark, "compacted-log")
+    compact_log(valid_lines(stat_lines(spark, tables_dir)), base)
+    return read_committed(spark, base).select(
+        "job_id", F.col("bucket").cast("string"), "batch_id", "line_no", "line")
 
 
-def compact_log(valid: DataFrame, out_dir: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """Rewrite each hour folder as few files of at most ``max_bytes``.
+def compact_log(valid: DataFrame, base: str, max_bytes: int = MAX_FILE_BYTES) -> str:
+    """Rewrite each hour folder as few files of at most ``max_bytes``; return the new version.
 
-    Lines keep their folder and their order (job, batch, position).  The new
-    files are written to a fresh folder; the caller switches readers to it
-    once the write has finished, so old files are replaced only by complete
-    new ones.  Returns the written files' manifest.
+    Lines keep their folder and their order (job, batch, position).  Readers of
+    ``base`` see the old files until all new ones are complete.
     """
-    ordered = valid.select("bucket", "job_id", "batch_id", "line_no", "line")
-    return write_bucketed_text(ordered, out_dir, max_bytes,
-                               order=["job_id", "batch_id", "line_no"])
+    sized = valid.select("bucket", "job_id", "batch_id", "line_no", "line")
+    # A stored row takes its two texts, their lengths, a long and an int.
+    widest = sized.agg(F.max(F.octet_length("line") + F.octet_length("job_id"))).first()[0] or 0
+    order = ["bucket", "job_id", "batch_id", "line_no"]
+    # Without a partition number, adaptive execution joins small ranges into few files.
+    return commit_table(sized.repartitionByRange(*order).sortWithinPartitions(*order), base, ["bucket"],
+                        rows_per_file=max(1, max_bytes // (widest + 32)))
 
 
-def compact_result_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact the log into a new folder under the shared folder; returns the manifest."""
-    out_dir = new_run_dir(spark, "compacted-log")
-    return compact_log(result_log_compaction(spark, tables_dir), out_dir)
+def log_gaps(commits: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Per job, the windows between its first and last result that emitted nothing.
+
+    ``committed`` tells a quiet window, which a batch closed without a line, from
+    one whose batch was lost.  Each job's span is laid out day by day, so a
+    long-lived job is spread over many tasks.
+    """
+    start = F.unix_seconds("window_start")
+    windows = commits.where("window_start IS NOT NULL").groupBy("job_id", start.alias("at")).agg(
+        F.max(F.col("lines") > 0).alias("emitted"))
+    spans = windows.where("emitted").groupBy("job_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    day = 86_400 // seconds * seconds
+    days = spans.where(F.col("first") < F.col("last")).select(
+        "job_id", "last", F.explode(F.sequence("first", "last", F.lit(day))).alias("day"))
+    expected = days.repartition("job_id", "day").select("job_id", F.explode(F.sequence(
+        "day", F.least(F.col("day") + (day - seconds), "last"), F.lit(seconds))).alias("at"))
+    return expected.join(windows, on=["job_id", "at"], how="left").where(
+        ~F.coalesce("emitted", F.lit(False))).select(
+        "job_id", F.timestamp_seconds("at").alias("window_start"), F.col("emitted").isNotNull().alias("committed"))
+
+
+def result_log_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silent windows of the commit log's jobs, quiet or lost."""
+    return log_gaps(window_commits(spark, tables_dir))
 
 
 _VALID_SQL = """
@@ -129,3 +155,15 @@ SELECT job_id, district, type, avg_price * offer_count AS sum_price,
 FROM ({RESULT_LOG_CURRENT_VIEW_SQL}) c
 """
 RESULT_LOG_COMPACTION_SQL = f"SELECT job_id, bucket, batch_id, line_no, line FROM ({_VALID_SQL}) v"
+RESULT_LOG_GAPS_SQL = """
+WITH w AS (
+  SELECT job_id, window_start, bool_or(lines > 0) AS emitted
+  FROM window_commits WHERE window_start IS NOT NULL GROUP BY ALL
+), expected AS (
+  SELECT job_id, unnest(generate_series(min(window_start), max(window_start), INTERVAL 30 SECOND)) AS window_start
+  FROM w WHERE emitted GROUP BY job_id
+)
+SELECT e.job_id, e.window_start, w.job_id IS NOT NULL AS committed
+FROM expected e LEFT JOIN w ON w.job_id = e.job_id AND w.window_start = e.window_start
+WHERE NOT coalesce(w.emitted, false)
+"""

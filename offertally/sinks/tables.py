@@ -83,12 +83,16 @@ def latest_marker(spark: SparkSession, folder: str) -> tuple[str, str] | None:
     return (newest[0], _read(fs, jvm, newest[1])) if newest else None
 
 
-def commit_table(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version under ``base`` and publish it."""
+def commit_table(df: DataFrame, base: str, partition_by: list[str] | None = None,
+                 rows_per_file: int = 0) -> str:
+    """Write ``df`` as a new version under ``base`` and publish it.
+
+    ``rows_per_file`` bounds the written files; 0 leaves them to Spark.
+    """
     spark = df.sparkSession
     stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
     version = f"{base.rstrip('/')}/v-{stamp}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)

@@ -5,10 +5,8 @@ floats in Java text, and the count, joined by commas with no quoting; a null
 key prints as ``null``.  Lines go to the folder of the UTC hour in which
 their window ends (``yyyy-MM-dd--HH``).
 
-Files are bounded in bytes: ``maxRecordsPerFile`` is the byte limit divided
-by the longest line (plus its break), so no file can pass the limit, and the
-folder partitioning keeps every file inside one hour.  Range partitioning
-spreads a busy hour over several tasks instead of one.
+A writer bounds its files in bytes by a record limit: the byte limit divided
+by the longest line (plus its break).
 """
 
 from __future__ import annotations
@@ -43,39 +41,6 @@ def result_lines(results: DataFrame, keys: Sequence[str] = ("district", "type"))
     return results.select(window_end_bucket().alias("bucket"), result_line(keys).alias("line"))
 
 
-def records_per_file(lines: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> int:
-    longest = lines.agg(F.max(F.octet_length("line"))).first()[0] or 0
-    return max(1, max_bytes // (longest + 1))
-
-
-def write_bucketed_text(lines: DataFrame, out_dir: str, max_bytes: int = MAX_FILE_BYTES,
-                        order: Sequence[str] = (), extra_partitions: Sequence[str] = (),
-                        mode: str = "errorifexists", tasks: int | None = None) -> DataFrame:
-    """Write ``line`` text files under ``bucket=<hour>/`` folders; return a manifest.
-
-    ``extra_partitions`` adds folder levels below the bucket (such as the
-    micro-batch id, so that a retried batch replaces its own files).
-    """
-    spark = lines.sparkSession
-    per_file = records_per_file(lines, max_bytes)
-    parts = ["bucket", *extra_partitions]
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (lines.repartitionByRange(n, *parts, *order)
-                .sortWithinPartitions(*parts, *order)
-                .select(*parts, "line"))
-    (laid_out.write.mode(mode).option("maxRecordsPerFile", per_file)
-     .partitionBy(*parts).text(out_dir))
-    return file_manifest(spark, out_dir)
-
-
-def file_manifest(spark, out_dir: str) -> DataFrame:
-    """Per written file: bucket, path, lines and bytes (UTF-8, with line breaks)."""
-    text = spark.read.text(out_dir).select(
-        "bucket", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"))
-    return manifest_of(text)
-
-
 def manifest_of(text: DataFrame) -> DataFrame:
     """Per file of text rows (bucket, file_path, file_size): lines and bytes."""
     return text.groupBy("bucket", "file_path").agg(

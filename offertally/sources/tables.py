@@ -38,6 +38,11 @@ def stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stat_lines")
 
 
+def window_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit log of running-statistics jobs: one row per window that a batch closed."""
+    return read_table(spark, tables_dir, "window_commits")
+
+
 def offer_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw offer CSV files, one row per physical line."""
     return read_table(spark, tables_dir, "offer_csv_lines")

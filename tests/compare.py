@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["listings", "offer_csv_lines", "window_partials", "stat_lines", "state_snapshots"]
+TABLES = ["listings", "offer_csv_lines", "window_partials", "stat_lines", "state_snapshots", "window_commits"]
 
 
 def duck(tables_dir: str, sql: str):
