@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertally.functions.text import parse_java_float
+from offertally.operators.aggregates import averages
 from offertally.plans.csv_jobs import file_checks, replay_index
+from offertally.plans.lateness import LATE_ROWS_SQL
+from offertally.plans.result_log_jobs import (STATE_FROM_RESULT_LOG_SQL, result_log_current_view,
+                                              state_from_log, write_recovered_state)
 from offertally.schema import DEFAULT_RATE
 from offertally.session import new_run_dir
+from offertally.sinks.tables import commit_table, read_committed
 from offertally.sources import csv_lines as csv
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, offer_csv_lines, state_snapshots
 from offertally.streaming.csv_stream import current_stats, land_files, run_csv_file_stream
+from offertally.streaming.event_time_stream import run_event_time_stream
 from offertally.streaming.replay_stream import read_replayed, run_replay
 from offertally.streaming.running_stream import (DEFAULT_ROWS_PER_CHUNK, read_lines,
-                                                 read_manifest, read_results,
-                                                 run_running_stream)
+                                                 read_manifest, read_results, read_state,
+                                                 read_state_history, run_running_stream)
 from offertally.streaming.update_stream import latest_per_key, run_update_stream
 
 KEYS = ["district", "type"]
@@ -64,6 +70,37 @@ def offer_stats_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_results(spark, job)
 
 
+def offer_stats_resume_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every job of the text log brought back from it and continued over the listings.
+
+    The recovered totals are published as a state table, from which one stream
+    feeds all jobs; the continued totals replace it, so the next restart reads no log.
+    """
+    base = new_run_dir(spark, "resumed-state")
+    write_recovered_state(state_from_log(result_log_current_view(spark, tables_dir)), base)
+    saved = read_committed(spark, base)
+    job = run_running_stream(_feed(spark, tables_dir), new_run_dir(spark, "stream-resume"), KEYS, initial=saved,
+                             jobs=saved.select("job_id").distinct(), write_lines=False)
+    commit_table(read_state(spark, job), base)
+    state = read_committed(spark, base)
+    return state.select("job_id", *KEYS, *averages(state))
+
+
+def stream_state_history(spark: SparkSession, tables_dir: str, rows_per_batch: int = 10_000) -> DataFrame:
+    """Each version of the stream job's totals: what every micro-batch changed, and its watermark."""
+    job = run_running_stream(_feed(spark, tables_dir), new_run_dir(spark, "state-history"), KEYS,
+                             rows_per_chunk=rows_per_batch, write_lines=False)
+    return read_state_history(spark, job)
+
+
+def offer_stats_event_time_append(spark: SparkSession, tables_dir: str,
+                                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Running statistics from windows that Spark's own watermark closes."""
+    root = new_run_dir(spark, "event-time")
+    stage_chunks(_feed(spark, tables_dir), f"{root}/stage", rows_per_chunk)
+    return run_event_time_stream(spark, f"{root}/stage", root, KEYS)
+
+
 def offer_stats_replayed_at_rate(spark: SparkSession, tables_dir: str,
                                  rate: int = DEFAULT_RATE,
                                  trigger_seconds: float | None = None) -> DataFrame:
@@ -223,3 +260,41 @@ FROM listings WHERE {_KEPT_SQL['any']} GROUP BY district, type
 REPLAY_STREAM_SQL = """
 SELECT seq, (row_number() OVER (ORDER BY seq) - 1) // 1000 AS replay_second FROM listings
 """
+OFFER_STATS_RESUME_FROM_LOG_SQL = f"""
+WITH saved AS ({STATE_FROM_RESULT_LOG_SQL}), fed AS (
+  SELECT district, type, sum(price::DOUBLE) AS sum_price, sum(living_area::DOUBLE) AS sum_area,
+         sum(price::DOUBLE / living_area::DOUBLE) AS sum_ratio, count(*) AS n
+  FROM ({LATE_ROWS_SQL}) l WHERE NOT late AND {_KEPT_SQL['any']} GROUP BY district, type
+)
+SELECT job_id, district, type, sum(sum_price) / sum(n) AS avg_price, sum(sum_area) / sum(n) AS avg_living_area,
+       sum(sum_ratio) / sum(n) AS avg_price_per_sqm, sum(n)::BIGINT AS offer_count
+FROM (SELECT job_id, district, type, sum_price, sum_area, sum_ratio, n FROM saved
+      UNION ALL
+      SELECT job_id, district, type, sum_price, sum_area, sum_ratio, n
+      FROM fed, (SELECT DISTINCT job_id FROM saved) j) u
+GROUP BY job_id, district, type
+"""
+# Micro-batches of 10,000 rows.  A window closes in the first batch whose watermark
+# reaches its end, at the latest in the last one.
+STREAM_STATE_HISTORY_SQL = f"""
+WITH feed AS (
+  SELECT *, (row_number() OVER (ORDER BY seq) - 1) // 10000 AS b FROM ({LATE_ROWS_SQL}) l
+), batches AS (
+  SELECT b, max(max(received_at)) OVER (ORDER BY b) AS watermark, b = max(b) OVER () AS final
+  FROM feed GROUP BY b
+), rows AS (
+  SELECT f.*, (SELECT min(t.b) FROM batches t WHERE t.final OR t.watermark >= w.window_end) AS closed_by
+  FROM feed f JOIN (SELECT DISTINCT window_start, window_start + INTERVAL 30 SECOND AS window_end FROM feed) w
+    USING (window_start)
+  WHERE NOT late AND {_KEPT_SQL['any']}
+), changed AS (
+  SELECT DISTINCT closed_by, district, type FROM rows
+)
+SELECT c.closed_by AS batch_id, t.watermark, c.district, c.type, sum(r.price::DOUBLE) AS sum_price,
+       sum(r.living_area::DOUBLE) AS sum_area, sum(r.price::DOUBLE / r.living_area::DOUBLE) AS sum_ratio,
+       count(*) AS n, max(r.window_start) AS last_window_start
+FROM changed c JOIN batches t ON t.b = c.closed_by
+JOIN rows r ON r.district IS NOT DISTINCT FROM c.district AND r.type IS NOT DISTINCT FROM c.type
+  AND r.closed_by <= c.closed_by
+GROUP BY ALL
+"""

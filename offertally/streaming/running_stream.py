@@ -96,13 +96,15 @@ class RunningStatsBatch:
     to ``root/late/batch_id=<id>/attempt=<a>`` instead of being lost.
     ``clock_rate`` replaces the event time by the replay clock: the row at
     position p arrives p / rate seconds after the epoch.
+    ``jobs`` (a column ``job_id``) lets several jobs share the feed: ``initial``
+    and all totals and results then carry ``job_id``, and every job counts all rows.
     """
 
     def __init__(self, root: str, keys: Sequence[str] = DEFAULT_KEYS, match: str = "any",
                  time_col: str = "received_at", clock_rate: int | None = None,
                  initial: DataFrame | None = None, seconds: int = WINDOW_SECONDS,
                  max_file_bytes: int = MAX_FILE_BYTES, write_lines: bool = True,
-                 keep_late: bool = False):
+                 keep_late: bool = False, jobs: DataFrame | None = None):
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.match = match
@@ -113,6 +115,8 @@ class RunningStatsBatch:
         self.max_file_bytes = max_file_bytes
         self.write_lines = write_lines
         self.keep_late = keep_late
+        self.jobs = jobs
+        self.total_keys = self.keys if jobs is None else ["job_id", *self.keys]
 
     # -- committed state -------------------------------------------------
 
@@ -151,9 +155,9 @@ class RunningStatsBatch:
         if commit is not None:
             return spark.read.parquet(self._version(commit.batch_id, commit.attempt, "totals"))
         if self.initial is not None:
-            return self.initial.select(*self.keys, "sum_price", "sum_area", "sum_ratio",
+            return self.initial.select(*self.total_keys, "sum_price", "sum_area", "sum_ratio",
                                        F.col("n").cast("bigint").alias("n"), "last_window_start")
-        return spark.createDataFrame([], state_schema(self.keys))
+        return spark.createDataFrame([], state_schema(self.total_keys))
 
     def _open_windows(self, spark: SparkSession, commit: Commit | None) -> DataFrame | None:
         if commit is None:
@@ -213,19 +217,22 @@ class RunningStatsBatch:
 
         closing = spark.read.parquet(self._version(batch_id, attempt, "windows")).where(
             F.col("closed"))
+        if self.jobs is not None:
+            # Sums per window and key, not offers, are repeated for each job.
+            closing = closing.crossJoin(self.jobs)
         totals = self._totals(spark, commit)
-        results = cumulative_stats(closing, self.keys, initial=totals)
+        results = cumulative_stats(closing, self.total_keys, initial=totals)
         result_path = f"{self.results_dir}/batch_id={batch_id}/attempt={attempt}"
         results.write.mode("errorifexists").parquet(result_path)
 
         if self.write_lines:
             self._write_lines(spark.read.parquet(result_path), batch_id, attempt)
 
-        delta = closing.groupBy(*self.keys).agg(
+        delta = closing.groupBy(*self.total_keys).agg(
             F.sum("sum_price").alias("sum_price"), F.sum("sum_area").alias("sum_area"),
             F.sum("sum_ratio").alias("sum_ratio"), F.sum("n").alias("n"),
             F.max("window_start").alias("last_window_start"))
-        upsert_totals(totals, delta, self.keys).write.mode("errorifexists").parquet(
+        upsert_totals(totals, delta, self.total_keys).write.mode("errorifexists").parquet(
             self._version(batch_id, attempt, "totals"))
 
         wm_text = str(wm1) if wm1 is not None else "-"
@@ -276,7 +283,8 @@ def run_running_stream(feed: DataFrame, root: str, keys: Sequence[str] = DEFAULT
                        clock_rate: int | None = None, initial: DataFrame | None = None,
                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
                        trigger_seconds: float | None = None, write_lines: bool = True,
-                       order_col: str = "seq", keep_late: bool = False) -> RunningStatsBatch:
+                       order_col: str = "seq", keep_late: bool = False,
+                       jobs: DataFrame | None = None) -> RunningStatsBatch:
     """Stage ``feed`` in ``order_col`` order and run the stream job over it to the end.
 
     With ``trigger_seconds`` the stream runs one chunk per trigger interval
@@ -287,7 +295,7 @@ def run_running_stream(feed: DataFrame, root: str, keys: Sequence[str] = DEFAULT
     stage_dir = f"{root.rstrip('/')}/stage"
     stage_chunks(feed, stage_dir, rows_per_chunk, order_col=order_col)
     job = RunningStatsBatch(root, keys, match, time_col, clock_rate, initial,
-                            write_lines=write_lines, keep_late=keep_late)
+                            write_lines=write_lines, keep_late=keep_late, jobs=jobs)
     resume_staged(spark, stage_dir, job, f"{root.rstrip('/')}/checkpoint", trigger_seconds)
     return job
 
@@ -351,6 +359,21 @@ def read_state(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
     """The job's last committed per-key totals, in the saved-state form."""
     commit = job.committed(spark)
     if commit is None:
-        return spark.createDataFrame([], state_schema(job.keys))
+        return spark.createDataFrame([], state_schema(job.total_keys))
     return spark.read.parquet(job._version(commit.batch_id, commit.attempt, "totals"))
 
+
+def read_state_history(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
+    """Per committed batch: its watermark and the new totals of each key that it changed."""
+    marker = F.split("value", "\n")
+    commits = spark.read.text(job.commits_dir, wholetext=True).select(
+        F.col("_metadata.file_name").cast("bigint").alias("batch_id"), marker[0].alias("attempt"),
+        F.timestamp_micros(F.nullif(marker[1], F.lit("-")).cast("bigint")).alias("watermark"))
+    before = commits.select((F.col("batch_id") + 1).alias("batch_id"), F.col("watermark").alias("closed_before"))
+    totals = spark.read.option("basePath", job.state_dir).parquet(f"{job.state_dir}/b=*/a=*/totals")
+    versions = (totals.withColumn("batch_id", F.col("b").cast("bigint")).withColumnRenamed("a", "attempt")
+                .join(commits, on=["batch_id", "attempt"]).join(before, on="batch_id", how="left"))
+    # Windows that ended by the watermark before this batch were closed by earlier ones.
+    changed = F.coalesce(add_seconds("last_window_start", job.seconds) > F.col("closed_before"), F.lit(True))
+    return versions.where(changed).select("batch_id", "watermark", *job.total_keys, "sum_price", "sum_area",
+                                          "sum_ratio", "n", "last_window_start")

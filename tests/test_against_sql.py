@@ -40,6 +40,7 @@ CASES = {
     "monotonic_watermark": (lateness.monotonic_watermark, lateness.MONOTONIC_WATERMARK_SQL, 1),
     "late_row_counts": (lateness.late_row_counts, lateness.LATE_ROW_COUNTS_SQL, 1),
     "late_row_quarantine": (lateness.late_row_quarantine, lateness.LATE_ROW_QUARANTINE_SQL, 1),
+    "late_row_impact": (lateness.late_row_impact, lateness.LATE_ROW_IMPACT_SQL, 2),
     "offer_rejection_counts": (lateness.offer_rejection_counts,
                                lateness.OFFER_REJECTION_COUNTS_SQL, 2),
     "window_throughput": (lateness.window_throughput, lateness.WINDOW_THROUGHPUT_SQL, 1),
@@ -59,6 +60,7 @@ CASES = {
                               result_log_jobs.STATE_FROM_RESULT_LOG_SQL, 3),
     "result_log_compaction": (result_log_jobs.result_log_compaction,
                               result_log_jobs.RESULT_LOG_COMPACTION_SQL, 4),
+    "result_log_gaps": (result_log_jobs.result_log_gaps, result_log_jobs.RESULT_LOG_GAPS_SQL, 2),
     "state_current_stats": (state_jobs.state_current_stats, state_jobs.STATE_CURRENT_STATS_SQL, 2),
     "listings_state_upsert": (state_jobs.listings_state_upsert, state_jobs.LISTINGS_STATE_UPSERT_SQL, 2),
     "listing_redeliveries": (feed_quality.listing_redeliveries, feed_quality.LISTING_REDELIVERIES_SQL, 1),
@@ -73,6 +75,9 @@ CASES = {
                                      stream_jobs.OFFER_STATS_REPLAYED_AT_RATE_SQL, 3),
     "offer_stats_update_stream": (stream_jobs.offer_stats_update_stream,
                                   stream_jobs.OFFER_STATS_UPDATE_STREAM_SQL, 2),
+    "offer_stats_resume_from_log": (stream_jobs.offer_stats_resume_from_log,
+                                    stream_jobs.OFFER_STATS_RESUME_FROM_LOG_SQL, 3),
+    "stream_state_history": (stream_jobs.stream_state_history, stream_jobs.STREAM_STATE_HISTORY_SQL, 4),
     "replay_stream": (stream_jobs.replay_stream, stream_jobs.REPLAY_STREAM_SQL, 2),
 }
 
