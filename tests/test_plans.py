@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from offertally.plans import final_stats, lateness, partials, row_ops, running
+from offertally.plans import csv_jobs, final_stats, lateness, partials, row_ops, running
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapGroupsInArrow", "MapInArrow")
@@ -51,3 +51,11 @@ def test_watermark_gathers_only_block_summaries(spark, sf0001):
     plan = _plan(lateness.monotonic_watermark(spark, sf0001))
     for match in re.finditer(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "HashAggregate" in match.group(1), plan
+
+
+def test_csv_parse_reads_and_shuffles_its_lines_once_per_use(spark, sf0001):
+    parsed = csv_jobs.csv_scan_by_header(spark, sf0001)
+    parsed.collect()
+    final = _plan(parsed).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") <= 2
+    assert len(re.findall(r"- Exchange ", final)) <= 8

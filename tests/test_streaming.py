@@ -13,8 +13,10 @@ from offertally.plans.csv_jobs import csv_ragged_records
 from offertally.plans.partials import RUNNING_STATE_UPSERT_SQL, apply_deliveries
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL,
                                           csv_file_stream_quarantine)
+from offertally.operators.watermark import flag_late_rows
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, state_snapshots, window_partials
+from offertally.streaming.event_time_stream import run_event_time_stream
 from offertally.streaming.running_stream import (RunningStatsBatch, read_lines, read_manifest,
                                                  read_results, resume_staged, run_running_stream)
 from offertally.streaming.update_stream import latest_per_key, start_updates
@@ -223,3 +225,18 @@ def test_csv_stream_sets_ragged_records_aside(spark, sf0001):
     want = csv_ragged_records(spark, sf0001)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_event_time_windows_close_once_and_match_the_stream_job(spark, sf0001):
+    flagged = flag_late_rows(listings(spark, sf0001).select(*FEED))
+    root = _root(spark)
+    # Without late rows both jobs count the same offers.
+    flagged.where(~F.col("late")).select(*FEED).write.parquet(f"{root}/feed")
+    feed = spark.read.parquet(f"{root}/feed")
+    stage_chunks(feed, f"{root}/stage", max(1, feed.count() // 3))
+    first = run_event_time_stream(spark, f"{root}/stage", root).collect()
+    again = run_event_time_stream(spark, f"{root}/stage", root)
+    assert len(first) == again.count()
+    check_against_sql(again, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
+    times = spark.read.parquet(f"{root}/batch_times").where("input_rows > 0")
+    assert times.select("batch_id").distinct().count() >= 3
