@@ -84,4 +84,12 @@ PAGES = """
 <div class="post-body"><p>«Glass is not a slow liquid, though many old windows are thicker at the foot, since panes were made uneven and set that way.»</p>
 <h3>«Where the story comes from»</h3><p>«Nobody knows for sure.»</p><pre>«flow = 0»</pre></div>
 <div class="share"><a href="#">Share</a><a href="#">Print</a></div><div class="promo">Get the book of glass for your shelf today.</div></body></html>
+=====
+<html class="has-header"><body class="right-sidebar search-page"><nav><a href="/">Top</a> <a href="/all">All notes</a></nav>
+<article class="post tag-popular-culture"><header class="entry-header"><h1 id="search">«How to find a word in a long list»</h1></header>
+<p>«A list in order can be halved again and again, so that twenty looks are enough for a million words.»</p>
+<section id="search-algorithms"><h2 id="popular-culture">«Two ways to look»</h2><p>«Start in the middle, and go left or right from there.»</p></section>
+<section id="related"><h2>«Kindred tasks»</h2><p>«Sorting comes first, since a list without order must be read from end to end.»</p></section></article>
+<section id="comments"><p>I tried this with my stamps and found the blue one at the sixth look, which pleased my aunt.</p></section>
+<div class="right-sidebar"><p>The author lives by the sea and sorts shells by size on long evenings.</p></div></body></html>
 """

@@ -30,15 +30,56 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("nav header footer aside form menu dialog".split())
 _MAIN = frozenset("article main".split())
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|topbar|toolbar|breadcrumbs?|header|masthead|"
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ASIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|topbar|toolbar|breadcrumbs?|header|masthead|"
     r"footer|sidebar|aside|widget|related|popular|recommended|share|social|comments?|disqus|repl(?:y|ies)|cookies?|"
-    r"consent|notice|popup|modal|newsletter|subscribe|login|signup|search|pagination|complementary|contentinfo)(?![a-z])", re.I)
+    r"consent|notice|popup|modal|newsletter|subscribe|login|signup|search|pagination|complementary|contentinfo")
+_TEXT_WORDS = frozenset("article content post entry story body text".split())
+_PLACE_WORDS = _TEXT_WORDS | frozenset(
+    "main site page global top bottom left right primary secondary inner outer wrapper wrap container box area bar block "
+    "section list item items links buttons icons form posts articles stories thread widgets wp td mw c l js".split())
+_SECTION_IDS = re.compile(r"comment|disqus|repl(?:y|ies)|sidebar|footer|newsletter", re.I)
+_NAME_WORD = re.compile(r"[a-z]+|[0-9]+")
 _MAIN_NAMES = re.compile(r"(?<![a-z])(?:article|content|main|post|entry|story|body|text)(?![a-z])", re.I)
 _SPACE = re.compile(r"\s+")
 
 
+def _names_aside(token: str, inside: bool) -> bool:
+    """Whether a class, id or role as a whole says that its element stands beside the main text.
+
+    ``cookie-notice`` and ``right-sidebar`` do; ``search-algorithms`` is a topic
+    and ``has-sidebar`` a layout.  The header of an article belongs to it.
+    """
+    words = _NAME_WORD.findall(token.lower())
+    beside = [w for w in words if _ASIDE_WORD.fullmatch(w)]
+    if inside or _TEXT_WORDS.intersection(words):
+        beside = [w for w in beside if w != "header"]
+    return bool(beside) and all(w.isdigit() or w in _PLACE_WORDS or _ASIDE_WORD.fullmatch(w) for w in words)
+
+
+def _marks(name: str, attributes: str, in_article: bool, aside: int, main: int) -> tuple[int, int]:
+    """What an element adds to the count of those beside the main text, and of those that hold it.
+
+    Names on the page as a whole tell of its layout, and those on headings of
+    their topic.  So do ids of sections inside the main text; outside articles,
+    some of those still tell of comments and side columns.  The element for the
+    page's main part ends what layout wrappers around it claim.
+    """
+    if name in ("html", "body") or name in _HEADINGS:
+        return 0, 0
+    names = [(kind.lower(), token) for kind, value in _NAMES.findall(attributes) for token in value.strip("\"'").split()]
+    if name == "main" or ("role", "main") in names:
+        return -aside, 1
+    holds = name in _MAIN or any(_MAIN_NAMES.search(token) for _, token in names)
+    if main and (name == "section" or ("class", "section") in names):
+        names = [(kind, token) for kind, token in names
+                 if kind != "id" or not in_article and _SECTION_IDS.search(token)]
+    beside = name in _ASIDE and not (name == "header" and main)
+    return int(beside or any(_names_aside(token, main > 0) for _, token in names)), int(holds)
+
+
 @dataclass
 class Block:
     """One run of text between block-level tags."""
@@ -96,9 +137,7 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page) if name != "head" else at
         elif name not in _VOID and name not in _INLINE:
-            names = " ".join(_NAMES.findall(token[3] or ""))
-            marks = (int(name in _ASIDE and not (name == "header" and main) or bool(_ASIDE_NAMES.search(names))),
-                     int(name in _MAIN or bool(_MAIN_NAMES.search(names))))
+            marks = _marks(name, token[3] or "", any(tag == "article" for tag, _, _ in open_tags), aside, main)
             open_tags.append((name, *marks))
             aside, main = aside + marks[0], main + marks[1]
     close()

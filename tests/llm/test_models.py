@@ -96,6 +96,21 @@ def test_labelled_pages_are_learnt():
             assert kept == block.text.startswith("«")
 
 
+@pytest.mark.parametrize("page", [
+    '<html><body class="right-sidebar">{}</body></html>',
+    '<body><div class="wrapper right-sidebar"><main>{}</main></div></body>',
+    '<article class="post tag-social">{}</article>',
+    '<article><section id="search-algorithms">{}</section></article>',
+    '<article><section id="comments">{}</section></article>',
+    '<div role="main"><div class="section" id="search">{}</div></div>',
+    '<article><header class="entry-header">{}</header></article>'])
+def test_names_of_layout_and_topics_keep_the_text(page):
+    text = '<h2 id="popular-culture">In films</h2><p>The old mill is seen in three films and one long play.</p>'
+    beside = '<div class="cookie-notice">We use cookies on every page of this site, as all do.</div>'
+    assert main_text.main_text(page.format(text + beside), main_text.trained_tree()) == (
+        "In films\nThe old mill is seen in three films and one long play.")
+
+
 def plain_distance(passage, text):
     """Fewest edits that turn ``passage`` into any stretch of ``text``."""
     row = [0] * (len(text) + 1)
