@@ -25,6 +25,7 @@ from offertally.llm.textarrays import slices
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!?(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _UNREAD = frozenset("script style noscript template iframe svg canvas object select textarea button head".split())
+_RAW = frozenset("script style textarea".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr input".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -91,6 +92,27 @@ class Block:
     main: int
 
 
+def _unread_ends(page: str, name: str) -> dict[int, int]:
+    """Where each element of one name ends, by the end of its opening tag.
+
+    A closing tag belongs to the last one open.  Elements that are never closed,
+    or closed in their own tag as ``<svg/>``, are not listed.  Scripts, styles and
+    text fields hold no tags: they end at the first closing tag or with the page.
+    """
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for tag in re.finditer(rf"<(/?){name}(?![\w:-])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", page, re.I):
+        if not tag[1]:
+            if name != "svg" or not tag[2].endswith("/"):
+                opened.append(tag.end())
+        elif name in _RAW:
+            ends.update(dict.fromkeys(opened, tag.end()))
+            opened.clear()
+        elif opened:
+            ends[opened.pop()] = tag.end()
+    return ends | dict.fromkeys(opened, len(page)) if name in _RAW else ends
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without markup, scripts, styles and the page's head.
 
@@ -104,6 +126,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = at = aside = main = 0
     in_link = False
+    unread: dict[str, dict[int, int]] = {}
 
     def close() -> None:
         nonlocal linked
@@ -134,8 +157,9 @@ def blocks(page: str) -> list[Block]:
                 main -= sum(m for _, _, m in open_tags[depth:])
                 del open_tags[depth:]
         elif name in _UNREAD:
-            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page) if name != "head" else at
+            if name not in unread:
+                unread[name] = _unread_ends(page, name)
+            at = unread[name].get(at, at)
         elif name not in _VOID and name not in _INLINE:
             marks = _marks(name, token[3] or "", any(tag == "article" for tag, _, _ in open_tags), aside, main)
             open_tags.append((name, *marks))

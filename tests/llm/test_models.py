@@ -111,6 +111,15 @@ def test_names_of_layout_and_topics_keep_the_text(page):
         "In films\nThe old mill is seen in three films and one long play.")
 
 
+@pytest.mark.parametrize("page, texts", [
+    ('<p>a</p><svg width="1"/><p>b</p><svg><text>x</text><svg></svg>y</svg><p>c</p>', "abc"),
+    ("<p>a</p><button><p>b</p><button>x</button><p>c</p>", "abc"),
+    ("<p>a</p><iframe src='x'><p>b</p>", "ab"),
+    ("<p>a</p><script>if (a <b) '<p>x</p>'</script><p>b</p><style>p {} <p>x</p>", "ab")])
+def test_unclosed_elements_keep_the_text_after_them(page, texts):
+    assert [block.text for block in main_text.blocks(page)] == list(texts)
+
+
 def plain_distance(passage, text):
     """Fewest edits that turn ``passage`` into any stretch of ``text``."""
     row = [0] * (len(text) + 1)
