@@ -1,11 +1,14 @@
 """Passages of benchmark items inside documents, edits included.
 
+A passage is any 80 bytes of an item in a row, or the whole of a shorter one, so
+every excerpt of that length is found wherever in the item it starts.
+
 A passage copied with at most k edits still shares most of its character
 q-grams with the original, and shares them at about the same offset.  So a
 document is searched in three steps, each exact for the edits allowed: stretches
 dense in q-grams of any item are found first; there, shared q-grams are counted
-per passage in overlapping bands of offsets; bands that reach the count the
-edit budget guarantees are aligned with the passage.
+per item in overlapping bands of offsets; passages that reach the count the
+edit budget guarantees are aligned with the text.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ LEAST_BYTES = 24
 BLOCK_BYTES = 4 << 20
 MAP_BITS = 22
 CHANCE = 0.25
+ALIGNED_AT_ONCE = 2048
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -52,10 +56,11 @@ def _slots(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """Q-grams of a block of passages, and the counts that the edit budget guarantees."""
+    """Q-grams of a block of items, with the passage length, edit budget and guaranteed count of each item."""
 
     items: np.ndarray
     texts: list[np.ndarray]
+    sizes: np.ndarray
     budgets: np.ndarray
     least: np.ndarray
     grams: np.ndarray
@@ -67,28 +72,16 @@ class PassageIndex:
     dense: int
 
 
-def passages(text: np.ndarray, size: int = PASSAGE_BYTES) -> Iterator[np.ndarray]:
-    """Pieces of about ``size`` bytes that overlap by half, so that a partial copy holds a whole one."""
-    pieces = max(1, -(-2 * len(text) // size) - 1)
-    width = min(len(text), size)
-    for start in np.linspace(0, len(text) - width, pieces).astype(int):
-        yield text[start:start + width]
-
-
 def index(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> PassageIndex:
-    """Index the passages of some benchmark items.
+    """Index some benchmark items.
 
     A passage of m bytes with k edits keeps at least m - q + 1 - k * q q-grams.
     For the first step, cut every passage in stretches of one length: one of them
     holds no more than its share of the edits.  The length is the one that
     asks for most q-grams beyond those found by chance.
     """
-    owners, texts = [], []
-    for item, text in items:
-        for piece in passages(plain(np.frombuffer(text.encode(), np.uint8))):
-            owners.append(item)
-            texts.append(piece)
-    sizes = np.array([len(t) for t in texts], np.int64)
+    texts = [plain(np.frombuffer(text.encode(), np.uint8)) for _, text in items]
+    sizes = np.array([min(len(t), PASSAGE_BYTES) for t in texts], np.int64)
     budgets = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - GRAM) // GRAM)
     codes = [gram_codes(t) for t in texts]
     every = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
@@ -102,7 +95,7 @@ def index(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> Passage
     edits = np.array([int((budgets // (sizes // length)).max(initial=0)) for length in lengths])
     dense = lengths - GRAM + 1 - edits * GRAM
     best = int(np.argmax(dense - CHANCE * (lengths + edits)))
-    return PassageIndex(np.array(owners, np.int64), texts, budgets, sizes - GRAM + 1 - budgets * GRAM, grams,
+    return PassageIndex(np.array([item for item, _ in items], np.int64), texts, sizes, budgets, sizes - GRAM + 1 - budgets * GRAM, grams,
                         np.r_[first, len(every)], owner[order], offset[order], present,
                         int(lengths[best] + edits[best]), max(1, int(dense[best])))
 
@@ -123,31 +116,27 @@ def dense_stretches(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int
             yield max(0, int(a) - reach), min(len(text), int(b) + span + reach)
 
 
-def banded_distance(text: np.ndarray, passage: np.ndarray, start: int, band: int) -> tuple[int, int]:
-    """Fewest edits that turn ``passage`` into a stretch of ``text``, and where that stretch ends.
+def banded_distances(text: np.ndarray, passages: np.ndarray, starts: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn each passage into a stretch of ``text``, and where that stretch ends.
 
-    The alignment stays within ``band`` bytes of the diagonal through ``start``;
-    it may begin at any column of the band.
+    Each alignment stays within ``band`` bytes of the diagonal through its
+    start; it may begin at any column of the band.
     """
-    width = 2 * band + 1
-    around = np.full(len(passage) + width, 0, np.int16)
-    low = start - band
-    inside = text[max(low, 0):max(low + len(around), 0)]
-    around[max(-low, 0):max(-low, 0) + len(inside)] = inside
-    around[:max(-low, 0)] = -1
-    around[max(-low, 0) + len(inside):] = -1
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)
-    for i, byte in enumerate(passage):
-        change = row + (around[i:i + width] != byte)
-        change[:-1] = np.minimum(change[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(change - steps) + steps
-    best = int(row.argmin())
-    return int(row[best]), low + len(passage) + best
+    width, size = 2 * band + 1, passages.shape[1]
+    columns = starts[:, None] - band + np.arange(size + width)
+    around = np.where((columns >= 0) & (columns < len(text)), text[np.clip(columns, 0, len(text) - 1)], np.int16(-1))
+    steps = np.arange(width, dtype=np.int16)
+    row = np.zeros((len(passages), width), np.int16)
+    for i in range(size):
+        change = row + (around[:, i:i + width] != passages[:, i:i + 1])
+        change[:, :-1] = np.minimum(change[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(change - steps, axis=1) + steps
+    best = row.argmin(1)
+    return row[np.arange(len(row)), best], starts - band + size + best
 
 
 def find_leaks(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int, int, int, int]]:
-    """Item, start, end (in bytes) and edits of every passage found in one plain text."""
+    """Item, start, end (in bytes) and fewest edits of the passages found in one plain text."""
     for begin, end in dense_stretches(text, known):
         part = text[begin:end]
         codes = gram_codes(part)
@@ -155,23 +144,48 @@ def find_leaks(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int, int
         place = np.flatnonzero(known.grams[at] == codes)
         times = known.first[at[place] + 1] - known.first[at[place]]
         entry = np.repeat(known.first[at[place]], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        place, owner = np.repeat(place, times), known.owner[entry]
-        diagonal = place - known.offset[entry] + PASSAGE_BYTES
-        width = 2 * int(known.budgets.max()) + 1
-        bands = []
+        owner, offset = known.owner[entry], known.offset[entry]
+        longest, most = max(map(len, known.texts)), int(known.budgets.max())
+        diagonal = np.repeat(place, times) - offset + longest
+        width = 2 * most + 1
         for shift in (0, width):
-            key, back, count = np.unique(owner << 32 | (diagonal + shift) // (2 * width), return_inverse=True, return_counts=True)
-            enough = count >= known.least[key >> 32]
-            total = np.bincount(back, diagonal)
-            bands += [(int(k >> 32), round(float(t / c)) - PASSAGE_BYTES)
-                      for k, t, c in zip(key[enough], total[enough], count[enough])]
-        done: set[tuple[int, int]] = set()
-        for number, start in bands:
-            passage, budget = known.texts[number], int(known.budgets[number])
-            edits, stop = banded_distance(part, passage, start, 2 * width)
-            if edits <= budget and (number, stop) not in done:
-                done.add((number, stop))
-                yield int(known.items[number]), begin + max(0, stop - len(passage)), begin + stop, edits
+            keys, back, count = np.unique(owner << 32 | (diagonal + shift) // (2 * width), return_inverse=True, return_counts=True)
+            enough = np.flatnonzero(count >= known.least[keys >> 32])
+            if not len(enough):
+                continue
+            order, last = np.argsort(back, kind="stable"), np.cumsum(count)
+            for group in enough:
+                number = int(keys[group] >> 32)
+                middle = int(keys[group] & 0xFFFFFFFF) * 2 * width + width - shift - longest
+                leak = _aligned(part, known, number, offset[order[last[group] - count[group]:last[group]]], middle, width + most)
+                if leak:
+                    yield int(known.items[number]), begin + max(0, leak[0]), begin + leak[1], leak[2]
+
+
+def _aligned(text: np.ndarray, known: PassageIndex, number: int, shared: np.ndarray, diagonal: int,
+             band: int) -> tuple[int, int, int] | None:
+    """Start, end and fewest edits of an item's passages found around one diagonal, given the offsets of shared q-grams.
+
+    Passages that reach over either end of a copied excerpt pay an edit for each
+    byte, so the excerpt starts and ends where moving on stops saving edits.
+    """
+    item, size = known.texts[number], int(known.sizes[number])
+    sums = np.zeros(len(item) - GRAM + 2, np.int64)
+    sums[np.unique(shared) + 1] = 1
+    sums = np.cumsum(sums)
+    starts = np.flatnonzero(sums[size - GRAM + 1:] - sums[:len(item) - size + 1] >= known.least[number])
+    if not len(starts):
+        return None
+    passages = np.lib.stride_tricks.sliding_window_view(item, size)
+    parts = [banded_distances(text, passages[some], some + diagonal, band)
+             for some in np.split(starts, range(ALIGNED_AT_ONCE, len(starts), ALIGNED_AT_ONCE))]
+    edits, stops = (np.concatenate(p).astype(np.int64) for p in zip(*parts))
+    found = edits <= known.budgets[number]
+    if not found.any():
+        return None
+    starts, edits, stops = starts[found], edits[found], stops[found]
+    first = len(starts) - 1 - int(np.argmin((starts + edits)[::-1]))
+    return int(stops[first]) - size, int(stops[np.argmax(starts - edits)]), int(edits.min())
 
 
 def benchmark_blocks(benchmark: DataFrame, max_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[int, str]]]:

@@ -120,14 +120,15 @@ def test_unclosed_elements_keep_the_text_after_them(page, texts):
     assert [block.text for block in main_text.blocks(page)] == list(texts)
 
 
-def plain_distance(passage, text):
-    """Fewest edits that turn ``passage`` into any stretch of ``text``."""
-    row = [0] * (len(text) + 1)
-    for a in passage:
-        above, row = row, [row[0] + 1]
-        for j, b in enumerate(text):
-            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
-    return min(row)
+def plain_distances(passages, text):
+    """Fewest edits that turn each passage into any stretch of ``text``."""
+    steps = np.arange(len(text) + 1, dtype=np.int16)
+    rows = np.zeros((len(passages), len(text) + 1), np.int16)
+    for letters in passages.T:
+        above, rows = rows, rows + 1
+        rows[:, 1:] = np.minimum(rows[:, 1:], above[:, :-1] + (letters[:, None] != text))
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min(1)
 
 
 def test_leaks_match_full_alignment():
@@ -144,13 +145,26 @@ def test_leaks_match_full_alignment():
             spot = rng.randrange(len(piece))
             piece[spot:spot + 1] = rng.choice(["", rng.choice(letters), piece[spot] + rng.choice(letters)])
         text = "".join(rng.choices(letters, k=rng.randint(0, 90))) + "".join(piece) + "".join(rng.choices(letters, k=40))
-        expected = {int(known.items[n]) for n, passage in enumerate(known.texts)
-                    if plain_distance(bytes(passage), text.encode()) <= known.budgets[n]}
-        assert {leak[0] for leak in leaks.find_leaks(np.frombuffer(text.encode(), np.uint8), known)} == expected
+        data, expected = np.frombuffer(text.encode(), np.uint8), set()
+        for i, item in items:
+            size = min(len(item), 80)
+            passages = np.lib.stride_tricks.sliding_window_view(np.frombuffer(item.encode(), np.uint8), size)
+            if plain_distances(passages, data).min() <= size // 20:
+                expected.add(i)
+        assert {leak[0] for leak in leaks.find_leaks(data, known)} == expected
         hits += bool(expected)
     assert 20 < hits < 120
 
 
+def test_excerpts_are_found_wherever_they_start():
+    rng = random.Random(11)
+    item = "".join(rng.choices("abcdefghij ", k=233))
+    known = leaks.index([(5, item)])
+    for start in range(len(item) - 79):
+        text = "#" * 50 + item[start:start + 80] + "#" * 50
+        assert set(leaks.find_leaks(np.frombuffer(text.encode(), np.uint8), known)) == {(5, 50, 130, 0)}
+
+
 def test_leaky_documents_are_dropped(spark):
     texts = some_texts(40, seed=8)
     item = " ".join(f"item{i}" for i in range(30))
