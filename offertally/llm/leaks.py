@@ -9,6 +9,9 @@ document is searched in three steps, each exact for the edits allowed: stretches
 dense in q-grams of any item are found first; there, shared q-grams are counted
 per item in overlapping bands of offsets; passages that reach the count the
 edit budget guarantees are aligned with the text.
+
+Items under 24 bytes allow no edits: they are found as they stand, between word
+bounds.  A document that holds a one-word item as a word counts as a leak.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertally.llm.staging import table
-from offertally.llm.textarrays import GAP, flat, slices, text_function
+from offertally.llm.textarrays import GAP, flat, hashes, slices, text_function
 
 GRAM = 8
 EDIT_RATE = 0.05
@@ -37,6 +40,10 @@ _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[GAP] = 32
 
+# First bytes of characters that words with spaces between them are made of, after plain().
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(48, 58), *range(97, 123), *range(0xC3, 0xE2), *range(0xEA, 0xEE)]] = True
+
 
 def plain(data: np.ndarray) -> np.ndarray:
     """Bytes with A-Z in lower case and every white space character as a space."""
@@ -70,6 +77,8 @@ class PassageIndex:
     present: np.ndarray
     span: int
     dense: int
+    short: dict[bytes, list[int]]
+    short_hashes: np.ndarray
 
 
 def index(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> PassageIndex:
@@ -80,12 +89,23 @@ def index(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> Passage
     holds no more than its share of the edits.  The length is the one that
     asks for most q-grams beyond those found by chance.
     """
-    texts = [plain(np.frombuffer(text.encode(), np.uint8)) for _, text in items]
+    short: dict[bytes, list[int]] = {}
+    numbers, texts = [], []
+    for item, text in items:
+        data = plain(np.frombuffer(text.encode(), np.uint8))
+        bare = data.tobytes().strip()
+        if len(bare) >= LEAST_BYTES:
+            numbers.append(item)
+            texts.append(data)
+        elif bare:
+            short.setdefault(bare, []).append(item)
+    ends = np.cumsum([len(t) for t in short], dtype=np.int64)
+    short_hashes = hashes(np.frombuffer(b"".join(short), np.uint8), np.r_[0, ends][:-1].astype(np.int64), ends)
     sizes = np.array([min(len(t), PASSAGE_BYTES) for t in texts], np.int64)
     budgets = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - GRAM) // GRAM)
     codes = [gram_codes(t) for t in texts]
     every = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
-    owner = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
+    owner = np.repeat(np.arange(len(texts)), np.array([len(c) for c in codes], np.int64))
     offset = np.concatenate([np.arange(len(c)) for c in codes]) if codes else np.zeros(0, np.int64)
     order = np.argsort(every, kind="stable")
     grams, first = np.unique(every[order], return_index=True)
@@ -95,9 +115,9 @@ def index(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> Passage
     edits = np.array([int((budgets // (sizes // length)).max(initial=0)) for length in lengths])
     dense = lengths - GRAM + 1 - edits * GRAM
     best = int(np.argmax(dense - CHANCE * (lengths + edits)))
-    return PassageIndex(np.array([item for item, _ in items], np.int64), texts, sizes, budgets, sizes - GRAM + 1 - budgets * GRAM, grams,
+    return PassageIndex(np.array(numbers, np.int64), texts, sizes, budgets, sizes - GRAM + 1 - budgets * GRAM, grams,
                         np.r_[first, len(every)], owner[order], offset[order], present,
-                        int(lengths[best] + edits[best]), max(1, int(dense[best])))
+                        int(lengths[best] + edits[best]), max(1, int(dense[best])), short, short_hashes)
 
 
 def dense_stretches(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int, int]]:
@@ -116,6 +136,25 @@ def dense_stretches(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int
             yield max(0, int(a) - reach), min(len(text), int(b) + span + reach)
 
 
+def short_items(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int, int, int, int]]:
+    """Item, start, end and 0 for every short item that stands in ``text`` between word bounds."""
+    if not known.short or not len(text):
+        return
+    begins = (text & 0xC0) != 0x80
+    letter = _LETTER[text[np.maximum.accumulate(np.where(begins, np.arange(len(text)), 0))]]
+    bound = np.ones(len(text) + 1, bool)
+    bound[1:-1] = begins[1:] & ~(letter[:-1] & letter[1:])
+    sizes = [size for size in sorted({len(item) for item in known.short}) if size <= len(text)]
+    places = [np.flatnonzero(bound[:len(bound) - size] & bound[size:]) for size in sizes]
+    if not places:
+        return
+    starts = np.concatenate(places)
+    ends = starts + np.repeat(sizes, [len(p) for p in places])
+    for i in np.flatnonzero(np.isin(hashes(text, starts, ends), known.short_hashes)):
+        for item in known.short.get(text[starts[i]:ends[i]].tobytes(), ()):
+            yield item, int(starts[i]), int(ends[i]), 0
+
+
 def banded_distances(text: np.ndarray, passages: np.ndarray, starts: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     """Fewest edits that turn each passage into a stretch of ``text``, and where that stretch ends.
 
@@ -137,6 +176,7 @@ def banded_distances(text: np.ndarray, passages: np.ndarray, starts: np.ndarray,
 
 def find_leaks(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int, int, int, int]]:
     """Item, start, end (in bytes) and fewest edits of the passages found in one plain text."""
+    yield from short_items(text, known)
     for begin, end in dense_stretches(text, known):
         part = text[begin:end]
         codes = gram_codes(part)
@@ -189,10 +229,10 @@ def _aligned(text: np.ndarray, known: PassageIndex, number: int, shared: np.ndar
 
 
 def benchmark_blocks(benchmark: DataFrame, max_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[int, str]]]:
-    """The distinct items in blocks of bounded size; items under 24 bytes can't be told from chance and are left out."""
+    """The distinct items in blocks of bounded size, without null and blank ones."""
     block, held = [], 0
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where(
-        F.octet_length(F.trim("text")) >= LEAST_BYTES).distinct()
+        F.octet_length(F.trim("text")) > 0).distinct()
     for item, text in rows.toLocalIterator():
         block.append((item if item is not None else -1, text))
         held += len(text)
@@ -212,7 +252,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
     ``start`` and ``end`` bound the passages found, in UTF-8 bytes of the text;
     ``edits`` is the fewest of any of them.  Items come in blocks of bounded
     size, each of which is sent to all tasks and held against all documents.
-    Null and short texts hold no passage.
+    Null and empty texts hold no passage.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], LEAKS)

@@ -165,6 +165,15 @@ def test_excerpts_are_found_wherever_they_start():
         assert set(leaks.find_leaks(np.frombuffer(text.encode(), np.uint8), known)) == {(5, 50, 130, 0)}
 
 
+def test_short_items_are_found_between_word_bounds(spark):
+    texts = ["So what is 2+2? Four.", "somewhat is 2+2?", "Größe", "die größe, bitte", "größer", "(GröSSE) größe", "東京は大きい", "", None]
+    rows = documents(spark, [(i, t, "s") for i, t in enumerate(texts)])
+    benchmark = spark.createDataFrame([(1, " What is 2+2?\n"), (2, "größe"), (3, "東京"), (4, " \n")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in leaks.benchmark_leaks(rows, benchmark).collect()}
+    assert found == {(0, 1, 3, 15, 0), (2, 2, 0, 7, 0), (3, 2, 4, 11, 0), (5, 2, 10, 17, 0), (6, 3, 0, 6, 0)}
+    assert {r.doc_id for r in leaks.drop_leaks(rows, benchmark).collect()} == {1, 4, 7, 8}
+
+
 def test_leaky_documents_are_dropped(spark):
     texts = some_texts(40, seed=8)
     item = " ".join(f"item{i}" for i in range(30))
