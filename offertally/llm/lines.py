@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertally.llm.staging import table
+from offertally.llm.staging import staged, table
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -41,18 +41,18 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     count as one document.  Rows with a null id neither count nor lose lines.
     """
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.translate(F.btrim("line", F.lit(BLANKS)), CAPITALS, CAPITALS.lower())
-    found = (_texts(docs).where("doc_id is not null")
-             .select("doc_id", "body", F.posexplode(_lines("text")).alias("place", "line"))
-             .select("doc_id", "body", "place", key.alias("line"))
-             .where(F.char_length("line") >= min_chars)
-             .select(F.xxhash64("line").alias("high"), F.xxhash64(F.lit("low"), "line").alias("low"),
-                     F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"), "doc_id", "body", "place")
-             .repartitionByRange("high", "low", "slice")
-             .sortWithinPartitions("high", "low", "slice", "doc_id", "place"))
+    line = F.btrim("line", F.lit(BLANKS))
+    found = staged(_texts(docs).where("doc_id is not null")
+                   .select("doc_id", "body", F.posexplode(_lines("text")).alias("place", "line"))
+                   .where(F.char_length(line) >= min_chars)
+                   .select("doc_id", "body", "place", F.translate(line, CAPITALS, CAPITALS.lower()).alias("line"))
+                   .select(F.xxhash64("line").alias("high"), F.xxhash64(F.lit("low"), "line").alias("low"),
+                           F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"), "doc_id", "body", "place"), "line-hashes")
     in_document = Window.partitionBy("high", "low", "slice", "doc_id").orderBy("place")
     whole_line = Window.partitionBy("high", "low")
-    repeated = (found.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
+    in_order = (found.repartitionByRange("high", "low", "slice")
+                .sortWithinPartitions("high", "low", "slice", "doc_id", "place"))
+    repeated = (in_order.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
                 .groupBy("high", "low", "slice").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id"))
                 .select("high", "low", "slice", F.sum("documents").over(whole_line).alias("documents"),
                         F.max("last_id").over(whole_line).alias("last_id"))
