@@ -29,6 +29,10 @@ TASK_TURNS = 20_000
 NODE = "struct<a: long, b: long>"
 
 
+def _root() -> Column:
+    return F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
+
+
 def _running(rows: DataFrame, block: Column, order: list, values: dict[str, Column]) -> DataFrame:
     """Add running aggregates along each conversation, and the number of its turns as ``turns``.
 
@@ -128,15 +132,15 @@ def _finish(rows: pa.Table) -> pa.Table:
                      "n_leaves": rows.column("leaves").to_numpy() + sums[0], "saved": rows.column("saving").to_numpy() + sums[1]})
 
 
-def branch_totals(nodes: DataFrame, paths: DataFrame, root: DataFrame, task_turns: int = TASK_TURNS) -> DataFrame:
+def branch_totals(nodes: DataFrame, paths: DataFrame, task_turns: int = TASK_TURNS) -> DataFrame:
     """node, n_leaves and saved, added up over everything under each node, itself included.
 
     ``nodes`` has node, parent, depth, conv_id (of any conversation through it), weight
     (turns under it, repeats counted), and the values leaf and saved.  ``paths`` tells the
-    node of each conversation at each depth, and ``root`` holds the top node.
+    node of each conversation at each depth.
     """
-    state = nodes.crossJoin(root.select(F.col("node").alias("top"))).select(
-        "*", F.lit(0).cast("long").alias("leaves"), F.lit(0).cast("long").alias("saving"), F.lit(True).alias("open"))
+    state = nodes.select(
+        "*", _root().alias("top"), F.lit(0).cast("long").alias("leaves"), F.lit(0).cast("long").alias("saving"), F.lit(True).alias("open"))
     columns = state.columns
     steps = paths.select("conv_id", F.col("depth").alias("below"), F.col("node").alias("step"), F.col("parent").alias("above"))
     while True:
@@ -195,11 +199,11 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, task_t
         ids = ids.union(conversations.select(F.col("conv_id").cast("long")))
     ids = ids.where("conv_id is not null").distinct()
     paths = staged(prefix_paths(turns), "paths")
-    zero = F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
-    root = (ids.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
-            .crossJoin(paths.agg(F.count("*").alias("n_turns")))
-            .select(zero.alias("node"), F.lit(None).cast(NODE).alias("parent"), F.lit(0).cast("long").alias("depth"), "conv_id",
-                    "n_convs", F.lit(0).cast("long").alias("bytes"), (F.col("n_turns") + F.col("n_convs")).alias("weight")))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    root = (ids.select("conv_id", one.alias("convs"), none.alias("turns")).union(paths.select("conv_id", none, one))
+            .agg(F.min("conv_id").alias("conv_id"), F.sum("convs").alias("n_convs"), F.sum("turns").alias("n_turns"))
+            .where("n_convs > 0").select(_root().alias("node"), F.lit(None).cast(NODE).alias("parent"), none.alias("depth"), "conv_id",
+                    "n_convs", none.alias("bytes"), (F.col("n_turns") + F.col("n_convs")).alias("weight")))
     nodes = staged(paths.groupBy("node").agg(
         F.first("parent").alias("parent"), F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"),
         F.count("*").alias("n_convs"), F.first("bytes").alias("bytes"), F.sum("left").alias("weight")).union(root), "nodes")
@@ -209,8 +213,8 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, task_t
         .withColumn("n_children", F.coalesce("n_children", F.lit(0).cast("long"))), "tree")
     valued = tree.select("node", "parent", "depth", "conv_id", "weight", (F.col("n_children") == 0).cast("long").alias("leaf"),
                          ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved"))
-    totals = branch_totals(valued, paths, tree.where("depth = 0"), task_turns)
-    silent = ids.join(paths.select("conv_id").distinct(), "conv_id", "left_anti").select(zero.alias("node"), "conv_id")
+    totals = branch_totals(valued, paths, task_turns)
+    silent = ids.join(paths.select("conv_id").distinct(), "conv_id", "left_anti").select(_root().alias("node"), "conv_id")
     ended = ends(paths.where(F.col("left") == 1).select("node", "conv_id").union(silent))
     return (tree.join(totals, "node").join(ended, "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_bytes"),
