@@ -29,7 +29,8 @@ from offertally.llm.textarrays import joined
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
-ROW_ENTRIES = 1 << 21
+TASK_PHRASES = 1 << 19
+ROW_PHRASES = 1 << 21
 BITMAP_BITS = 27
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BREAKS = ".,;:!?\n\x0b\f\r"
@@ -103,9 +104,9 @@ def _frequent_runs(frequent: Bitmap) -> Callable:
             ids = np.where(frequent.has(ids), ids, np.uint64(BREAK))
             word = np.concatenate([[False], ids != BREAK, [False]])
             ids = ids[(word[1:-1] & (word[:-2] | word[2:])) | (~word[1:-1] & word[:-2])]
-            for start in range(0, len(ids), ROW_ENTRIES):  # neighbouring rows overlap by the longest phrase less a word
-                yield pa.record_batch([pa.array([ids[start:start + ROW_ENTRIES + MAX_WORDS - 1].view(np.int64)]),
-                                       pa.array([min(ROW_ENTRIES, len(ids) - start)], pa.int64())], names=["ids", "own"])
+            for start in range(0, len(ids), TASK_PHRASES):  # neighbouring rows overlap by the longest phrase less a word
+                yield pa.record_batch([pa.array([ids[start:start + TASK_PHRASES + MAX_WORDS - 1].view(np.int64)]),
+                                       pa.array([min(TASK_PHRASES, len(ids) - start)], pa.int64())], names=["ids", "own"])
     return run
 
 
@@ -143,7 +144,7 @@ def _filters(length: int, shorter: Bitmap | None, quotient_bits: int) -> Callabl
             for ids, own in zip(batch.column("ids"), batch.column("own").to_pylist()):
                 held.append(_phrases_at(ids.values.to_numpy().view(np.uint64), own, length, shorter))
                 size += held[-1].shape[1]
-                if size >= ROW_ENTRIES:
+                if size >= TASK_PHRASES:
                     yield rows(held)
                     held, size = [], 0
         if size:
@@ -194,7 +195,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int = MIN_COU
         _frequent_runs(Bitmap(common.select(F.col("id").alias("mark")))), "ids array<long>, own long"), "word-runs")
     levels, shorter = [], None
     for length in range(2, max_words + 1):
-        filters = runs.mapInArrow(_filters(length, shorter, (total // ROW_ENTRIES).bit_length()),
+        filters = runs.mapInArrow(_filters(length, shorter, (total // ROW_PHRASES).bit_length()),
                                   "quotient long, entries binary, counts binary")
         levels.append(staged(filters.groupBy("quotient").applyInArrow(
             _frequent(length, min_count), "ids array<long>, a long, mark long"), "phrases"))

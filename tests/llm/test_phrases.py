@@ -58,7 +58,8 @@ def test_collocations_match_brute_force(spark):
 
 
 def test_filters_are_exact_over_small_rows(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "ROW_ENTRIES", 64)
+    monkeypatch.setattr(phrases, "TASK_PHRASES", 64)
+    monkeypatch.setattr(phrases, "ROW_PHRASES", 64)
     rows = some_rows()[:120]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
     assert sorted(tuple(r) for r in phrases.collocations(docs, min_count=5).collect()) == expected(rows, 5, 2000)
