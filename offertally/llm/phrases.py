@@ -29,6 +29,7 @@ from offertally.llm.textarrays import joined
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
+TASK_TEXTS = 500
 TASK_PHRASES = 1 << 19
 ROW_PHRASES = 1 << 21
 BITMAP_BITS = 27
@@ -96,9 +97,9 @@ class Bitmap:
 
 
 def _frequent_runs(frequent: Bitmap) -> Callable:
-    """Word ids of whole batches in one row, with a break for rare words and where a piece ends."""
+    """Word ids of some texts at a time in one row, with a break for rare words and where a piece ends."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TASK_TEXTS) for b in batches for at in range(0, b.num_rows, TASK_TEXTS)):
             ids = batch.column("ids").flatten().to_numpy().view(np.uint64)
             ids = ids[ids != NOTHING]
             ids = np.where(frequent.has(ids), ids, np.uint64(BREAK))

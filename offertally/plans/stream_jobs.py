@@ -1,6 +1,6 @@
 """The stream job and its variants, each run over the stored listings.
 
-Each query stages the listings as an ordered replay feed in a fresh folder
+Each query stores the listings as an ordered replay feed in a fresh folder
 under the shared folder, runs the stream job over it to the end, and
 returns what the job wrote: its statistics rows, its text lines or its
 file manifest.
@@ -33,6 +33,7 @@ from offertally.streaming.update_stream import latest_per_key, run_update_stream
 
 KEYS = ["district", "type"]
 _FEED = ["seq", "received_at", "price", "living_area"]
+REPLAY_SECONDS = 5
 
 
 def _feed(spark: SparkSession, tables_dir: str, keys=KEYS) -> DataFrame:
@@ -103,15 +104,15 @@ def offer_stats_event_time_append(spark: SparkSession, tables_dir: str,
 
 def offer_stats_replayed_at_rate(spark: SparkSession, tables_dir: str,
                                  rate: int = DEFAULT_RATE,
-                                 trigger_seconds: float | None = None) -> DataFrame:
+                                 trigger_seconds: float | None = REPLAY_SECONDS) -> DataFrame:
     """The stream job with event time taken from the replay clock.
 
     The row at position p of the seq order arrives p / rate seconds after
-    the epoch.  With ``trigger_seconds`` the replay is also paced in wall
-    time: ``rate * trigger_seconds`` rows per trigger.
+    the epoch.  The replay is also paced in wall time: every ``trigger_seconds``
+    bring the next ``rate * trigger_seconds`` rows; with None it isn't.
     """
     root = new_run_dir(spark, "stream-replay")
-    rows_per_chunk = rate * int(trigger_seconds) if trigger_seconds else DEFAULT_ROWS_PER_CHUNK
+    rows_per_chunk = max(1, round(rate * trigger_seconds)) if trigger_seconds else DEFAULT_ROWS_PER_CHUNK
     job = run_running_stream(_feed(spark, tables_dir), root, KEYS, clock_rate=rate,
                              time_col="received_at", rows_per_chunk=rows_per_chunk,
                              trigger_seconds=trigger_seconds)
@@ -131,11 +132,10 @@ def rolling_file_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_stream(spark: SparkSession, tables_dir: str, rate: int = DEFAULT_RATE,
-                  paced: bool = False) -> DataFrame:
+                  paced: bool = True) -> DataFrame:
     """Every listings row as the replay stream delivered it, with its replay second."""
     root = new_run_dir(spark, "replay")
-    out_dir = run_replay(listings(spark, tables_dir).select(*_FEED, *KEYS), root, rate,
-                         paced=paced)
+    out_dir = run_replay(listings(spark, tables_dir).select(*_FEED, *KEYS), root, rate, paced)
     return read_replayed(spark, out_dir)
 
 

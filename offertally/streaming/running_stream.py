@@ -1,8 +1,7 @@
 """The streaming running-statistics job, restartable and exactly once.
 
-Input is a feed staged as ordered chunk files (see ``sources.replay``); a
-file stream reads one chunk per micro-batch, in feed order, and the last
-chunk carries an end-of-input marker.  Every micro-batch runs through
+Input is a stored feed, replayed in order (see ``streaming.rated_replay``); the
+last part carries an end-of-input marker.  Every micro-batch runs through
 ``foreachBatch`` and does, with plain DataFrame operations:
 
 1. flag late rows against a zero-tolerance watermark: the largest event
@@ -47,7 +46,8 @@ from offertally.operators.watermark import flag_late_rows
 from offertally.schema import DEFAULT_KEYS, WINDOW_SECONDS
 from offertally.sinks.tables import latest_marker, publish_marker
 from offertally.sinks.text_files import MAX_FILE_BYTES, manifest_of, result_lines
-from offertally.sources.replay import END_MARKER, arrival_time, read_staged_stream, stage_chunks
+from offertally.sources.replay import END_MARKER, arrival_time
+from offertally.streaming.rated_replay import replay, store_feed
 
 COMMITS = "commits"
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
@@ -285,47 +285,19 @@ def run_running_stream(feed: DataFrame, root: str, keys: Sequence[str] = DEFAULT
                        trigger_seconds: float | None = None, write_lines: bool = True,
                        order_col: str = "seq", keep_late: bool = False,
                        jobs: DataFrame | None = None) -> RunningStatsBatch:
-    """Stage ``feed`` in ``order_col`` order and run the stream job over it to the end.
+    """Store ``feed`` in ``order_col`` order and run the stream job over it to the end.
 
-    With ``trigger_seconds`` the stream runs one chunk per trigger interval
-    instead of as fast as it can, which caps the replay rate at
-    ``rows_per_chunk / trigger_seconds`` rows per second.
+    Each micro-batch takes ``rows_per_chunk`` rows.  With ``trigger_seconds`` they
+    follow one another at that interval at least instead of as fast as they can,
+    which caps the replay rate at ``rows_per_chunk / trigger_seconds`` rows per second.
     """
-    spark = feed.sparkSession
-    stage_dir = f"{root.rstrip('/')}/stage"
-    stage_chunks(feed, stage_dir, rows_per_chunk, order_col=order_col)
+    root = root.rstrip("/")
     job = RunningStatsBatch(root, keys, match, time_col, clock_rate, initial,
                             write_lines=write_lines, keep_late=keep_late, jobs=jobs)
-    resume_staged(spark, stage_dir, job, f"{root.rstrip('/')}/checkpoint", trigger_seconds)
+    replay(store_feed(feed, f"{root}/feed", order_col), job, f"{root}/checkpoint", rows_per_chunk, trigger_seconds)
     return job
 
 
-def resume_staged(spark: SparkSession, stage_dir: str, job, checkpoint: str,
-                  trigger_seconds: float | None = None) -> None:
-    """Run (or, after a stop, continue) the stream over the staged chunks until they are done."""
-    schema = spark.read.parquet(stage_dir).schema
-    writer = (read_staged_stream(spark, stage_dir, schema).writeStream
-              .foreachBatch(job).option("checkpointLocation", checkpoint))
-    if trigger_seconds:
-        chunks = spark.read.parquet(stage_dir).select("chunk").distinct().count()
-        query = writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
-        while not _done(spark, job, chunks):
-            query.awaitTermination(max(1.0, trigger_seconds))
-            if query.exception() is not None:
-                break
-        query.stop()
-    else:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _done(spark: SparkSession, job, chunks: int) -> bool:
-    commit = job.committed(spark)
-    return commit is not None and (commit.ended or commit.batch_id + 1 >= chunks)
-
-
 def _committed_only(spark: SparkSession, job: RunningStatsBatch, df: DataFrame) -> DataFrame:
     done = committed_attempts(spark, job.commits_dir)
     return df.join(done, on=["batch_id", "attempt"], how="left_semi")
@@ -344,6 +316,8 @@ def read_late(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
 
 def read_lines(spark: SparkSession, job: RunningStatsBatch) -> DataFrame:
     """The text lines of committed batches: bucket, batch_id, file path and size, line."""
+    if latest_marker(spark, job.commits_dir) is None or read_results(spark, job).isEmpty():
+        return spark.createDataFrame([], "bucket string, batch_id bigint, file_path string, file_size bigint, line string")
     text = spark.read.text(job.lines_dir).select(
         "bucket", "batch_id", "attempt", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"), F.col("value").alias("line"))

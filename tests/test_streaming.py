@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 import pytest
@@ -13,12 +14,15 @@ from offertally.plans.csv_jobs import csv_ragged_records
 from offertally.plans.partials import RUNNING_STATE_UPSERT_SQL, apply_deliveries
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL,
                                           csv_file_stream_quarantine)
+from offertally.plans import stream_jobs
+from offertally.streaming import rated_replay
 from offertally.operators.watermark import flag_late_rows
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, state_snapshots, window_partials
 from offertally.streaming.event_time_stream import run_event_time_stream
+from offertally.streaming.rated_replay import feed_part, replay, store_feed
 from offertally.streaming.running_stream import (RunningStatsBatch, read_lines, read_manifest,
-                                                 read_results, resume_staged, run_running_stream)
+                                                 read_results, run_running_stream)
 from offertally.streaming.update_stream import latest_per_key, start_updates
 
 FEED = ["seq", "received_at", "price", "living_area", "district", "type"]
@@ -114,52 +118,57 @@ def test_failed_attempt_leaves_nothing_behind(spark, sf0001):
 
 
 def test_paced_replay_caps_the_rate(spark, sf0001):
-    import time
-
-    from offertally.plans.stream_jobs import (OFFER_STATS_REPLAYED_AT_RATE_SQL, REPLAY_STREAM_SQL,
-                                              offer_stats_replayed_at_rate, replay_stream)
-    rows = listings(spark, sf0001).count()
-    rate = max(1, rows // 3)
-    start = time.time()
-    replayed = replay_stream(spark, sf0001, rate=rate, paced=True)
-    elapsed = time.time() - start
-    assert replayed.count() == rows
-    seconds = {r["replay_second"]: r["count"] for r in
-               replayed.groupBy("replay_second").count().collect()}
-    assert max(seconds.values()) <= rate
-    assert elapsed >= len(seconds) - 1
-    # The replay clock at rate R sets the windows; here R is the default 1000 rows/s,
-    # paced at one trigger per second.
-    got = offer_stats_replayed_at_rate(spark, sf0001, trigger_seconds=1)
-    check_against_sql(got, sf0001, OFFER_STATS_REPLAYED_AT_RATE_SQL, 3)
-    if rate == 1000:
-        check_against_sql(replayed, sf0001, REPLAY_STREAM_SQL, 2)
-
-
-def test_stopped_query_resumes_from_its_checkpoint(spark, sf0001):
-    import time
-
-    from offertally.sources.replay import read_staged_stream
-    from offertally.streaming.running_stream import resume_staged
+    feed = store_feed(listings(spark, sf0001).select(*FEED), f"{_root(spark)}/feed")
+    total = feed.count()
+    rate = total // 4 + 1
+    taken = []
 
-    feed = listings(spark, sf0001).select(*FEED)
+    def take(rows, batch_id):
+        taken.append((time.monotonic(), rows.where(~F.col("end_of_input")).count(), rows.count()))
+
+    replay(feed, take, f"{_root(spark)}/checkpoint", rate, seconds_per_batch=1.5)
+    times, rows, with_marker = zip(*taken)
+    assert sum(rows) == total and max(rows) <= rate
+    assert with_marker[-1] == rows[-1] + 1 and with_marker[:-1] == rows[:-1]
+    assert all(b - a >= 1.2 for a, b in zip(times, times[1:]))
+
+
+def test_replay_takes_every_row_once_in_order(spark, odd_dir):
+    got = stream_jobs.replay_stream(spark, odd_dir, rate=37, paced=False)
+    check_against_sql(got, odd_dir, stream_jobs.REPLAY_STREAM_SQL.replace("1000", "37"), 2)
+
+
+def test_each_part_opens_only_its_own_folders(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(rated_replay, "SLICE_BITS", 8)
+    feed = store_feed(listings(spark, sf0001).select(*FEED), f"{_root(spark)}/feed")
+    part = feed_part(feed, 300, 700, feed.count())
+    assert part.agg(F.min("position"), F.max("position"), F.count("*")).first()[:] == (300, 700, 401)
+    assert part.select(F.input_file_name()).distinct().count() == 2
+
+
+def test_stopped_replay_resumes_after_its_last_part(spark, sf0001):
     root = _root(spark)
-    stage = f"{root}/stage"
-    stage_chunks(feed, stage, max(1, feed.count() // 3))
-    checkpoint = f"{root}/checkpoint"
+    feed = store_feed(listings(spark, sf0001).select(*FEED), f"{root}/feed")
+    rate = feed.count() // 4 + 1
     first = RunningStatsBatch(root)
-    query = (read_staged_stream(spark, stage, spark.read.parquet(stage).schema).writeStream
-             .foreachBatch(first).option("checkpointLocation", checkpoint)
-             .trigger(processingTime="1 second").start())
-    deadline = time.time() + 300
-    while first.committed(spark) is None and time.time() < deadline:
-        time.sleep(0.5)
-    query.stop()
-    assert first.committed(spark) is not None
+
+    def fail_later(rows, batch_id):
+        if batch_id == 2:
+            raise RuntimeError("lost")
+        first(rows, batch_id)
+
+    with pytest.raises(Exception, match="lost"):
+        replay(feed, fail_later, f"{root}/checkpoint", rate)
+    assert first.committed(spark).batch_id == 1
     # A new job object, as after a restart of the application, on the same folders.
-    second = RunningStatsBatch(root)
-    resume_staged(spark, stage, second, checkpoint)
-    assert second.committed(spark).ended
+    second, delivered = RunningStatsBatch(root), []
+
+    def count_and_take(rows, batch_id):
+        delivered.append(batch_id)
+        second(rows, batch_id)
+
+    replay(feed, count_and_take, f"{root}/checkpoint", rate)
+    assert delivered == [2, 3] and second.committed(spark).ended
     results = read_results(spark, second)
     check_against_sql(results, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
     assert read_lines(spark, second).count() == results.count()
@@ -179,21 +188,9 @@ def test_input_out_of_order_or_after_the_end_stops_the_job(spark, sf0001):
         job(staged.where(F.col("chunk") == 0), chunks)
 
 
-def test_a_chunk_is_read_by_several_tasks(spark, sf0001):
-    feed = listings(spark, sf0001).select(*FEED)
-    root = _root(spark)
-    rows = feed.count()
-    stage_chunks(feed, f"{root}/stage", rows // 2 + 1, rows_per_file=rows // 8 + 1)
-    staged = spark.read.parquet(f"{root}/stage")
-    assert {r["count"] for r in staged.select("chunk", "part").distinct().groupBy("chunk").count().collect()} == {4}
-    job = RunningStatsBatch(root)
-    resume_staged(spark, f"{root}/stage", job, f"{root}/checkpoint")
-    check_against_sql(read_results(spark, job), sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
-
-
 def test_empty_feed_gives_no_results(spark, sf0001):
     job = run_running_stream(listings(spark, sf0001).select(*FEED).limit(0), _root(spark))
-    assert read_results(spark, job).count() == 0
+    assert read_results(spark, job).count() == read_lines(spark, job).count() == read_manifest(spark, job).count() == 0
 
 
 def test_live_stream_counts_rows_that_arrive_later(spark, sf0001):
