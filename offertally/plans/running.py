@@ -20,7 +20,9 @@ from offertally.functions.measures import float_from_bits, is_finite, price_per_
 from offertally.functions.predicates import is_kept
 from offertally.functions.timefn import utc_hour_bucket
 from offertally.operators.aggregates import cumulative_stats
+from offertally.operators.aggregates import keep_offers
 from offertally.operators.aggregates import partial_sums as fold_partials
+from offertally.operators.exact_sums import exact_parts, exact_sums
 from offertally.operators.watermark import flag_late_rows
 from offertally.session import shared_dir
 from offertally.sinks.tables import commit_table
@@ -68,6 +70,17 @@ def offer_stats_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(write_backfill(backfill_stats(feed), base)).drop("hour")
 
 
+def offer_measures() -> list:
+    """Price, living area and their ratio, as doubles."""
+    return [F.col("price").cast("double"), F.col("living_area").cast("double"), price_per_sqm()]
+
+
+def offer_totals_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time sums and counts per key, the same to the last bit for any order and split of the rows."""
+    offers = keep_offers(listings(spark, tables_dir))
+    return exact_sums(exact_parts(offers, KEYS, offer_measures()), KEYS, ["sum_price", "sum_area", "sum_ratio"])
+
+
 def nonfinite_stat_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose final statistics are NaN or infinite, with the rows behind them."""
     df = listings(spark, tables_dir).where(is_kept("any"))

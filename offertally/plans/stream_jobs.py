@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from offertally.functions.text import parse_java_float
 from offertally.operators.aggregates import averages
 from offertally.plans.csv_jobs import file_checks, replay_index
+from offertally.operators.watermark import flag_late_rows, is_late
 from offertally.plans.lateness import LATE_ROWS_SQL
 from offertally.plans.result_log_jobs import (STATE_FROM_RESULT_LOG_SQL, result_log_current_view,
                                               state_from_log, write_recovered_state)
-from offertally.schema import DEFAULT_RATE
+from offertally.schema import DEFAULT_RATE, WINDOW_SECONDS
 from offertally.session import new_run_dir
 from offertally.sinks.tables import commit_table, read_committed
 from offertally.sources import csv_lines as csv
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, offer_csv_lines, state_snapshots
+from offertally.streaming.corrected_stream import last_sent, run_corrected_stream
 from offertally.streaming.csv_stream import current_stats, land_files, run_csv_file_stream
 from offertally.streaming.event_time_stream import run_event_time_stream
+from offertally.streaming.keyed_stream import run_keyed_stream
 from offertally.streaming.replay_stream import read_replayed, run_replay
 from offertally.streaming.running_stream import (DEFAULT_ROWS_PER_CHUNK, read_lines,
                                                  read_manifest, read_results, read_state,
@@ -102,6 +105,29 @@ def offer_stats_event_time_append(spark: SparkSession, tables_dir: str,
     return run_event_time_stream(spark, f"{root}/stage", root, KEYS)
 
 
+def offer_stats_keyed_state(spark: SparkSession, tables_dir: str,
+                            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """The stream job on Spark's keyed state; late rows are left out when the feed is staged."""
+    root = new_run_dir(spark, "keyed-state")
+    feed = flag_late_rows(_feed(spark, tables_dir))
+    stage_chunks(feed.where(~F.col("late")).select(*_FEED, *KEYS), f"{root}/stage", rows_per_chunk)
+    return run_keyed_stream(spark, f"{root}/stage", root, KEYS)
+
+
+def offer_stats_late_corrections(spark: SparkSession, tables_dir: str, lateness: int = WINDOW_SECONDS,
+                                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """The stream job with allowed lateness: the results of every window as they were last sent.
+
+    The feed is staged with each row's lateness by the arrivals before it, since Spark's
+    own clock moves between micro-batches only.
+    """
+    root = new_run_dir(spark, "late-corrections")
+    flagged = flag_late_rows(_feed(spark, tables_dir))
+    in_time = ~is_late(seconds=WINDOW_SECONDS + lateness)
+    stage_chunks(flagged.where(in_time).select(*_FEED, *KEYS, "late"), f"{root}/stage", rows_per_chunk)
+    return last_sent(run_corrected_stream(spark, f"{root}/stage", root, KEYS, lateness=lateness), KEYS)
+
+
 def offer_stats_replayed_at_rate(spark: SparkSession, tables_dir: str,
                                  rate: int = DEFAULT_RATE,
                                  trigger_seconds: float | None = REPLAY_SECONDS) -> DataFrame:
@@ -298,3 +324,24 @@ JOIN rows r ON r.district IS NOT DISTINCT FROM c.district AND r.type IS NOT DIST
   AND r.closed_by <= c.closed_by
 GROUP BY ALL
 """
+
+
+def late_corrections_sql(lateness: int = 30) -> str:
+    """Cumulative statistics in which rows up to ``lateness`` seconds late count, with the number of late ones."""
+    return f"""
+WITH p AS (
+  SELECT window_start, district, type, sum(price::DOUBLE) AS sp, sum(living_area::DOUBLE) AS sa,
+         sum(price::DOUBLE / living_area::DOUBLE) AS sr, count(*) AS n, count(*) FILTER (WHERE late) AS l
+  FROM ({LATE_ROWS_SQL}) f
+  WHERE {_KEPT_SQL["any"]} AND NOT coalesce(window_start + INTERVAL {30 + lateness} SECOND <= watermark, false)
+  GROUP BY window_start, district, type
+)
+SELECT window_start, district, type, sum(sp) OVER w / sum(n) OVER w AS avg_price,
+       sum(sa) OVER w / sum(n) OVER w AS avg_living_area, sum(sr) OVER w / sum(n) OVER w AS avg_price_per_sqm,
+       (sum(n) OVER w)::BIGINT AS offer_count, (sum(l) OVER w)::BIGINT AS late_count
+FROM p WINDOW w AS (PARTITION BY district, type ORDER BY window_start
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+OFFER_STATS_LATE_CORRECTIONS_SQL = late_corrections_sql()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import check_against_sql
-from offertally.plans import (feed_quality, final_stats, lateness, partials, replay_jobs,
+from offertally.plans import (feed_quality, final_stats, lateness, market, partials, replay_jobs,
                               result_log_jobs, row_ops, running, state_jobs, stream_jobs)
 
 # (job, SQL statement, number of leading key columns)
@@ -78,6 +78,10 @@ CASES = {
     "offer_stats_resume_from_log": (stream_jobs.offer_stats_resume_from_log,
                                     stream_jobs.OFFER_STATS_RESUME_FROM_LOG_SQL, 3),
     "stream_state_history": (stream_jobs.stream_state_history, stream_jobs.STREAM_STATE_HISTORY_SQL, 4),
+    "offer_stats_keyed_state": (stream_jobs.offer_stats_keyed_state, stream_jobs.OFFER_STATS_STREAM_JOB_SQL, 3),
+    "offer_stats_late_corrections": (stream_jobs.offer_stats_late_corrections,
+                                     stream_jobs.OFFER_STATS_LATE_CORRECTIONS_SQL, 3),
+    "offer_market_comparison": (market.offer_market_comparison, market.OFFER_MARKET_COMPARISON_SQL, 4),
     "replay_stream": (stream_jobs.replay_stream, stream_jobs.REPLAY_STREAM_SQL, 2),
 }
 
