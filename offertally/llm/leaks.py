@@ -35,6 +35,8 @@ BLOCK_BYTES = 4 << 20
 MAP_BITS = 22
 CHANCE = 0.25
 ALIGNED_AT_ONCE = 2048
+PAIRS_AT_ONCE = 1 << 22
+DROP_WORDS = 3
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -183,23 +185,46 @@ def find_leaks(text: np.ndarray, known: PassageIndex) -> Iterator[tuple[int, int
         at = np.minimum(np.searchsorted(known.grams, codes), len(known.grams) - 1)
         place = np.flatnonzero(known.grams[at] == codes)
         times = known.first[at[place] + 1] - known.first[at[place]]
-        entry = np.repeat(known.first[at[place]], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        owner, offset = known.owner[entry], known.offset[entry]
-        longest, most = max(map(len, known.texts)), int(known.budgets.max())
-        diagonal = np.repeat(place, times) - offset + longest
-        width = 2 * most + 1
-        for shift in (0, width):
-            keys, back, count = np.unique(owner << 32 | (diagonal + shift) // (2 * width), return_inverse=True, return_counts=True)
-            enough = np.flatnonzero(count >= known.least[keys >> 32])
-            if not len(enough):
-                continue
-            order, last = np.argsort(back, kind="stable"), np.cumsum(count)
-            for group in enough:
-                number = int(keys[group] >> 32)
-                middle = int(keys[group] & 0xFFFFFFFF) * 2 * width + width - shift - longest
-                leak = _aligned(part, known, number, offset[order[last[group] - count[group]:last[group]]], middle, width + most)
-                if leak:
-                    yield int(known.items[number]), begin + max(0, leak[0]), begin + leak[1], leak[2]
+        for some in _pieces(place, times, PASSAGE_BYTES + int(known.budgets.max())):
+            for item, start, stop, edits in _shared_leaks(part, known, place[some], at[place[some]], times[some]):
+                yield item, begin + start, begin + stop, edits
+
+
+def _pieces(place: np.ndarray, times: np.ndarray, reach: int) -> Iterator[slice]:
+    """Cut the q-grams of a text where they stand in too many places of the items to be held at once.
+
+    Pieces overlap, so that every passage, ``reach`` bytes at most, lies whole in one of them.
+    """
+    pairs, start = np.cumsum(times), 0
+    while start < len(place):
+        stop = max(int(np.searchsorted(pairs, pairs[start] - times[start] + PAIRS_AT_ONCE, "right")),
+                   int(np.searchsorted(place, place[start] + 2 * reach)))
+        yield slice(start, stop)
+        if stop >= len(place):
+            return
+        start = int(np.searchsorted(place, place[stop] - reach))
+
+
+def _shared_leaks(part: np.ndarray, known: PassageIndex, place: np.ndarray, at: np.ndarray,
+                  times: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Leaks in a text, given its q-grams' places, their numbers in the index and how often items hold them."""
+    entry = np.repeat(known.first[at], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    owner, offset = known.owner[entry], known.offset[entry]
+    longest, most = max(map(len, known.texts)), int(known.budgets.max())
+    diagonal = np.repeat(place, times) - offset + longest
+    width = 2 * most + 1
+    for shift in (0, width):
+        keys, back, count = np.unique(owner << 32 | (diagonal + shift) // (2 * width), return_inverse=True, return_counts=True)
+        enough = np.flatnonzero(count >= known.least[keys >> 32])
+        if not len(enough):
+            continue
+        order, last = np.argsort(back, kind="stable"), np.cumsum(count)
+        for group in enough:
+            number = int(keys[group] >> 32)
+            middle = int(keys[group] & 0xFFFFFFFF) * 2 * width + width - shift - longest
+            leak = _aligned(part, known, number, offset[order[last[group] - count[group]:last[group]]], middle, width + most)
+            if leak:
+                yield int(known.items[number]), max(0, leak[0]), leak[1], leak[2]
 
 
 def _aligned(text: np.ndarray, known: PassageIndex, number: int, shared: np.ndarray, diagonal: int,
@@ -276,8 +301,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """The rows of ``docs`` in which no passage of a benchmark item is found, unchanged."""
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE,
+               least_words: int = DROP_WORDS) -> DataFrame:
+    """The rows of ``docs`` in which no passage of a benchmark item is found, unchanged.
+
+    Items under 24 bytes count only if they have ``least_words`` words, since a document
+    isn't a leak for saying ``yes``.
+    """
+    item = F.trim("text")
+    benchmark = benchmark.where((F.octet_length(item) >= LEAST_BYTES) | (F.size(F.split(item, r"\s+")) >= least_words))
     for block in benchmark_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(index(block, edit_rate))
 

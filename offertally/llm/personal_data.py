@@ -9,8 +9,10 @@ random field over the shapes of words, trained on a small table of examples.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_address(numbers: str) -> bool:
+    """Whether every part between dots is at most 255, however many digits it has."""
+    parts = [p.lstrip("0") for p in numbers.split(".")]
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Matches of ``[A-Za-z0-9._%+-]+@`` and a domain with a dot, found from each @ outwards."""
     past, at = 0, text.find("@")
@@ -64,7 +72,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """Start, end and kind of everything in its usual form, by start and then by kind as listed."""
     found = [(a, b, 0) for a, b in _emails(text)]
-    found += [(*m.span(), 1) for m in _IP.finditer(text) if all(int(p) <= 255 for p in m.group().split("."))]
+    found += [(*m.span(), 1) for m in _IP.finditer(text) if _is_address(m.group())]
     for match in _CARD.finditer(text):
         digits = match.group().translate(_DIGITS)
         if 14 <= len(digits) <= 19 and luhn(digits):
@@ -156,7 +164,7 @@ def _plausible(kind: str, span: str) -> bool:
     if kind == "email":
         return bool(re.search(r"@|\bat\b", span) and re.search(r"\.|\bdot\b", span))
     if kind == "ip":
-        return bool(re.fullmatch(r"\d{1,3}(\.\d{1,3}){3}", span)) and all(int(p) <= 255 for p in span.split("."))
+        return bool(re.fullmatch(r"\d{1,3}(\.\d{1,3}){3}", span)) and _is_address(span)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     return 9 <= len(digits) <= 15 and bool(re.fullmatch(r"[+(]?\d[\d\x20().-]*\d", span)) and bool(re.search(r"[ ()-]", span))
@@ -192,7 +200,8 @@ def trained_model(examples: str = PERSONAL_DATA) -> PersonalDataModel:
 def all_spans(base: list[Span], more: list[Span]) -> list[Span]:
     """The pattern spans and those others that overlap none of them, by start and kind."""
     taken = sorted(base)
-    kept = [s for s in more if not any(a < s[1] and s[0] < b for a, b, _ in taken)]
+    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, b, _ in taken), max)]
+    kept = [s for s in more if reach[bisect_left(starts, s[1])] <= s[0]]
     return sorted(base + kept, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,14 @@ def test_sequence_model_adds_unusual_forms(spark):
         "Email <email> soon", "call <phone> now", *texts[2:4], "write to <email> today", None, ""]
 
 
+def test_long_numbers_and_many_spans_are_safe():
+    assert personal_data.pattern_spans("9" * 5000 + ".1.1.1 and " + "0" * 5000 + "1.1.1.1")[-1][2] == "ip"
+    base = [(i * 10, i * 10 + 5, "ip") for i in range(100_000)]
+    more = [(i * 10 + 5, i * 10 + 8, "phone") for i in range(100_000)]
+    assert len(personal_data.all_spans(base, more)) == 200_000
+    assert personal_data.all_spans(base, [(4, 7, "phone"), (7, 11, "phone"), (0, 10**7, "phone")]) == base
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>t</title><style>p{}</style></head><body><nav><a href="/a">Menu one</a></nav>
       <script>var a = "<p>no</p>";</script><article><header><h1>Caf&eacute;s &amp; bars</h1></header>
@@ -171,7 +180,23 @@ def test_short_items_are_found_between_word_bounds(spark):
     benchmark = spark.createDataFrame([(1, " What is 2+2?\n"), (2, "größe"), (3, "東京"), (4, " \n")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in leaks.benchmark_leaks(rows, benchmark).collect()}
     assert found == {(0, 1, 3, 15, 0), (2, 2, 0, 7, 0), (3, 2, 4, 11, 0), (5, 2, 10, 17, 0), (6, 3, 0, 6, 0)}
-    assert {r.doc_id for r in leaks.drop_leaks(rows, benchmark).collect()} == {1, 4, 7, 8}
+    assert {r.doc_id for r in leaks.drop_leaks(rows, benchmark, least_words=1).collect()} == {1, 4, 7, 8}
+    assert {r.doc_id for r in leaks.drop_leaks(rows, benchmark).collect()} == set(range(1, 9))
+
+
+def test_q_grams_that_stand_everywhere_are_held_in_pieces(monkeypatch):
+    rng = random.Random(12)
+    items = [(i, "".join(" " * 16 + "".join(rng.choices("abcdefghij", k=12)) for _ in range(20))) for i in range(60)]
+    known = leaks.index(items)
+    text = np.frombuffer((items[3][1][:300] + "-" * 50 + items[40][1][100:260]).encode(), np.uint8)
+    peaks = []
+    for pairs in (1 << 30, 5000):
+        monkeypatch.setattr(leaks, "PAIRS_AT_ONCE", pairs)
+        tracemalloc.start()
+        assert {leak[0] for leak in leaks.find_leaks(text, known)} == {3, 40}
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] / 2
 
 
 def test_leaky_documents_are_dropped(spark):
