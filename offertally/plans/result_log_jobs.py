@@ -74,9 +74,9 @@ def write_recovered_state(state: DataFrame, base: str) -> str:
 def result_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid lines of the log, read back from its compacted hour folders."""
     base = new_run_dir(spark, "compacted-log")
-    compact_log(valid_lines(stat_lines(spark, tables_dir)), base)
-    return read_committed(spark, base).select(
-        "job_id", F.col("bucket").cast("string"), "batch_id", "line_no", "line")
+    valid = valid_lines(stat_lines(spark, tables_dir)).select("job_id", "bucket", "batch_id", "line_no", "line")
+    compact_log(valid, base)
+    return read_committed(spark, base, valid.schema).select(valid.columns)
 
 
 def compact_log(valid: DataFrame, base: str, max_bytes: int = MAX_FILE_BYTES) -> str:

@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 VERSIONS = "_versions"
 
@@ -105,8 +106,10 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return found[1].strip() if found else None
 
 
-def read_committed(spark: SparkSession, base: str) -> DataFrame:
+def read_committed(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
+    """The current version; a partitioned table that may be empty needs its ``schema``."""
     version = current_version(spark, base)
     if version is None:
         raise FileNotFoundError(f"no committed table under {base}")
-    return spark.read.parquet(version)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version)

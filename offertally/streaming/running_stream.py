@@ -294,7 +294,7 @@ def run_running_stream(feed: DataFrame, root: str, keys: Sequence[str] = DEFAULT
     root = root.rstrip("/")
     job = RunningStatsBatch(root, keys, match, time_col, clock_rate, initial,
                             write_lines=write_lines, keep_late=keep_late, jobs=jobs)
-    replay(store_feed(feed, f"{root}/feed", order_col), job, f"{root}/checkpoint", rows_per_chunk, trigger_seconds)
+    replay(store_feed(feed, f"{root}/replayed", order_col), job, f"{root}/checkpoint", rows_per_chunk, trigger_seconds)
     return job
 
 
