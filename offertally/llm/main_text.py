@@ -2,16 +2,18 @@
 
 A page is read as a flat list of text blocks.  Each block is described by its
 word count and the share of its words that are links, by the same figures of the
-blocks before and after it, and by what the page's author calls the elements
-around it.  A decision tree, trained on a small table of labelled pages, keeps or
-drops the block.
+blocks before and after it, and by the elements around it.  A decision tree,
+trained on a small table of labelled pages, keeps or drops the block.  It learns
+each page also without the names its author gave to elements, so that it can tell
+text from menus and notices where names say nothing.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +25,9 @@ from offertally.llm.examples import PAGES
 from offertally.llm.staging import table
 from offertally.llm.textarrays import slices
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!?(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_ATTRIBUTES = r"""((?:[^<>"']|"[^"]*"|'[^']*')*+)>"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<!?(/?)([A-Za-z][A-Za-z0-9:-]*+){_ATTRIBUTES}|<[!?][^<>]*+>", re.S)
+_LINK = re.compile(r"(?<![\w-])href\s*=", re.I)
 _UNREAD = frozenset("script style noscript template iframe svg canvas object select textarea button head".split())
 _RAW = frozenset("script style textarea".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -32,6 +36,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ASIDE = frozenset("nav header footer aside form menu dialog".split())
 _MAIN = frozenset("article main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CELLS = frozenset("td th".split())
+_ROWS = _CELLS | frozenset("tr caption".split())
+_PARTS = _ROWS | frozenset("thead tbody tfoot".split())
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _ASIDE_WORD = re.compile(
     r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|topbar|toolbar|breadcrumbs?|header|masthead|"
@@ -46,6 +53,17 @@ _NAME_WORD = re.compile(r"[a-z]+|[0-9]+")
 _MAIN_NAMES = re.compile(r"(?<![a-z])(?:article|content|main|post|entry|story|body|text)(?![a-z])", re.I)
 _SPACE = re.compile(r"\s+")
 
+# Elements whose end tag may be left out: by the tag that ends them, which ones end and within which elements.
+_IMPLIED_ENDS = {
+    **dict.fromkeys("address article aside blockquote center details dialog div dl fieldset figcaption figure footer form "
+                    "h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre search section table ul".split(), (("p",), _CELLS)),
+    "li": (("li", "p"), _CELLS | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd", "p"), _CELLS | {"dl"})),
+    **dict.fromkeys(_CELLS, (_CELLS, {"table"})),
+    "tr": (_ROWS, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_PARTS, {"table"})),
+}
+
 
 def _names_aside(token: str, inside: bool) -> bool:
     """Whether a class, id or role as a whole says that its element stands beside the main text.
@@ -83,13 +101,18 @@ def _marks(name: str, attributes: str, in_article: bool, aside: int, main: int)
 
 @dataclass
 class Block:
-    """One run of text between block-level tags."""
+    """One run of text between block-level tags.
+
+    ``aside`` and ``main`` count the elements around it that stand beside the main
+    text and that hold it; ``article`` tells of an article or main element.
+    """
 
     text: str
     words: int
     linked: int
     aside: int
     main: int
+    article: bool
 
 
 def _unread_ends(page: str, name: str) -> dict[int, int]:
@@ -101,7 +124,7 @@ def _unread_ends(page: str, name: str) -> dict[int, int]:
     """
     ends: dict[int, int] = {}
     opened: list[int] = []
-    for tag in re.finditer(rf"<(/?){name}(?![\w:-])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", page, re.I):
+    for tag in re.finditer(rf"<(/?){name}(?![\w:-]){_ATTRIBUTES}", page, re.I):
         if not tag[1]:
             if name != "svg" or not tag[2].endswith("/"):
                 opened.append(tag.end())
@@ -113,26 +136,60 @@ def _unread_ends(page: str, name: str) -> dict[int, int]:
     return ends | dict.fromkeys(opened, len(page)) if name in _RAW else ends
 
 
+class _Open:
+    """The elements open at one point of a page, and where the last of each name stands."""
+
+    def __init__(self) -> None:
+        self.marks: list[tuple[str, int, int]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.aside = self.main = 0
+
+    def last(self, names: Iterable[str]) -> int:
+        """The place of the innermost element of these names, or -1."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
+
+    def add(self, name: str, aside: int, main: int) -> None:
+        """Open an element inside all others."""
+        self.places[name].append(len(self.marks))
+        self.marks.append((name, aside, main))
+        self.aside, self.main = self.aside + aside, self.main + main
+
+    def end(self, place: int) -> None:
+        """End the element at a place and all inside it."""
+        while len(self.marks) > place:
+            name, aside, main = self.marks.pop()
+            self.places[name].pop()
+            self.aside, self.main = self.aside - aside, self.main - main
+
+    def end_implied(self, name: str) -> None:
+        """End what the opening tag of ``name`` ends without an end tag, as ``<p>`` ends a paragraph."""
+        ended, within = _IMPLIED_ENDS.get(name, ((), ()))
+        bound = self.last(within)
+        self.end(min((self.places[e][-1] for e in ended if self.places[e] and self.places[e][-1] > bound),
+                     default=len(self.marks)))
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without markup, scripts, styles and the page's head.
 
     Every tag but the inline ones ends a block.  Character references are
-    decoded and white space inside a block becomes one space.  Broken markup is
-    read as far as it goes: what isn't closed stays open to the end of the
-    element around it.
+    decoded and white space inside a block becomes one space.  End tags that HTML
+    lets authors leave out are understood.  Broken markup is read as far as it
+    goes: what isn't closed stays open to the end of the element around it, and a
+    ``<`` that starts no whole tag is text.
     """
     found: list[Block] = []
-    open_tags: list[tuple[str, int, int]] = []
+    around = _Open()
     parts: list[str] = []
-    linked = at = aside = main = 0
-    in_link = False
+    linked = at = 0
+    link: int | None = None
     unread: dict[str, dict[int, int]] = {}
 
     def close() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            found.append(Block(text, text.count(" ") + 1, linked, aside, main))
+            found.append(Block(text, text.count(" ") + 1, linked, around.aside, around.main, around.last(_MAIN) >= 0))
         parts.clear()
         linked = 0
 
@@ -140,7 +197,7 @@ def blocks(page: str) -> list[Block]:
         token = _TOKEN.search(page, at)
         piece = html.unescape(page[at:token.start() if token else len(page)])
         parts.append(piece)
-        linked += len(piece.split()) if in_link else 0
+        linked += len(piece.split()) if link is not None else 0
         if not token:
             break
         at, name = token.end(), (token[2] or "").lower()
@@ -149,30 +206,33 @@ def blocks(page: str) -> list[Block]:
         if name not in _INLINE:
             close()
         if name == "a":
-            in_link = not token[1]
+            link = len(around.marks) if not token[1] and _LINK.search(token[3]) else None
         elif token[1]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if depth is not None:
-                aside -= sum(a for _, a, _ in open_tags[depth:])
-                main -= sum(m for _, _, m in open_tags[depth:])
-                del open_tags[depth:]
+            if around.places[name]:
+                around.end(around.places[name][-1])
         elif name in _UNREAD:
             if name not in unread:
                 unread[name] = _unread_ends(page, name)
             at = unread[name].get(at, at)
-        elif name not in _VOID and name not in _INLINE:
-            marks = _marks(name, token[3] or "", any(tag == "article" for tag, _, _ in open_tags), aside, main)
-            open_tags.append((name, *marks))
-            aside, main = aside + marks[0], main + marks[1]
+        elif name not in _INLINE:
+            around.end_implied(name)
+            if name not in _VOID:
+                around.add(name, *_marks(name, token[3], bool(around.places["article"]), around.aside, around.main))
+        if link is not None and link > len(around.marks):
+            link = None
     close()
     return found
 
 
 def block_features(page: list[Block]) -> np.ndarray:
-    """Words and link density of each block, of the one before and the one after; and its surroundings."""
+    """Words and link density of each block, of the one before and the one after; and its surroundings.
+
+    The last figure tells of blocks outside the article on pages that have one.
+    """
     words = np.array([0, *(b.words for b in page), 0], float)
     density = np.array([0, *(b.linked / b.words for b in page), 0], float)
-    around = np.array([[min(b.aside, 1), min(b.main, 1)] for b in page], float).reshape(-1, 2)
+    told = any(b.article and not b.aside for b in page)
+    around = np.array([[b.aside > 0, b.main > 0, told and not b.article] for b in page], float).reshape(-1, 3)
     return np.column_stack([f[k:len(page) + k] for k in (1, 0, 2) for f in (words, density)] + [around])
 
 
@@ -196,7 +256,7 @@ class Tree:
         return answer
 
 
-def grow(x: np.ndarray, y: np.ndarray, depth: int = 5, least: int = 2) -> Tree:
+def grow(x: np.ndarray, y: np.ndarray, depth: int = 7, least: int = 2) -> Tree:
     """Grow a tree by the split that leaves the fewest mixed pairs (Gini impurity)."""
     leaf = Tree(bool(2 * y.sum() >= len(y)))
     if not depth or y.all() or not y.any():
@@ -214,13 +274,19 @@ def grow(x: np.ndarray, y: np.ndarray, depth: int = 5, least: int = 2) -> Tree:
     return Tree(leaf.keep, best[1], best[2], grow(x[~above], y[~above], depth - 1, least), grow(x[above], y[above], depth - 1, least))
 
 
+def without_names(page: str) -> str:
+    """The page without the classes, ids and roles of its elements."""
+    return _NAMES.sub("", page)
+
+
 def trained_tree(pages: str = PAGES) -> Tree:
-    """Train on pages in which the main text stands between « and »."""
+    """Train on pages in which the main text stands between « and », each with and without names."""
     rows, labels = [], []
     for page in pages.split("====="):
-        parsed = blocks(page)
-        labels += [b.text.startswith("«") for b in parsed]
-        rows.append(block_features(parsed))
+        for reading in (page, without_names(page)):
+            parsed = blocks(reading)
+            labels += [b.text.startswith("«") for b in parsed]
+            rows.append(block_features(parsed))
     return grow(np.concatenate(rows), np.array(labels))
 
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +131,60 @@ def test_unclosed_elements_keep_the_text_after_them(page, texts):
     assert [block.text for block in main_text.blocks(page)] == list(texts)
 
 
+MILL = "The mill stood by the river for two hundred years and ground the corn of nine villages."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<p class="notice">Old page.<p>{MILL}', MILL),
+    (f'<table><tr><td class="menu"><a href="/">Start</a><td><p>{MILL}<tr><td>It is gone.</table>', f"{MILL}\nIt is gone."),
+    (f'<ul><li class="ad">Buy flour.<li>{MILL}</ul><dl><dt class="ad">Buy corn.<dd>{MILL}</dl>', f"{MILL}\n{MILL}"),
+    (f'<a name="top"><h1>The mill</h1><p>{MILL}</p>', f"The mill\n{MILL}"),
+    (f'<div><a href="/">Start</div><h1>The mill</h1><p>{MILL}</p>', f"The mill\n{MILL}")])
+def test_omitted_end_tags_end_their_elements(page, text):
+    assert main_text.main_text(page, main_text.trained_tree()) == text
+
+
+def test_words_and_links_tell_text_where_names_do_not():
+    """Markup names nothing here: only word counts and link density can tell."""
+    rng, tree = random.Random(5), main_text.trained_tree()
+
+    def words(least: int, most: int) -> str:
+        return " ".join(rng.choices("old river stone green walk day road lamp field boat".split(), k=rng.randint(least, most)))
+
+    right = kept = expected = 0
+    for _ in range(300):
+        links = [f'<div class="{rng.random()}"><a href="/">{words(1, 4)}</a></div>' for _ in range(6)]
+        text = [words(3, 9), *(words(15, 60) for _ in range(rng.randint(2, 8)))]
+        page = [links[0], f"<div>{words(3, 8)}</div>", *links[1:3], *(f"<div>{t}</div>" for t in text), links[3],
+                f"<div>{words(2, 6)}</div>", *links[4:]]
+        found = main_text.main_text("".join(page), tree).split("\n")
+        right, kept, expected = right + len(set(found) & set(text)), kept + len(found), expected + len(text)
+    assert right / expected > 0.95 and right / kept > 0.95
+
+
+def test_stored_pages_read_alike_without_names(sf001):
+    tree = main_text.trained_tree()
+    for page in pq.read_table(os.path.join(sf001, "pages.parquet"), columns=["html"]).column("html").to_pylist():
+        article = re.search("<article>.*</article>", page or "", re.S)
+        expected = "\n".join(block.text for block in main_text.blocks(article[0])) if article else ""
+        assert main_text.main_text(page or "", tree) == expected
+        assert main_text.main_text(main_text.without_names(page or ""), tree) == expected
+
+
+@pytest.mark.parametrize("broken", ["<p>x ", "a <b ", "<div>x</section>", "<b a='", "<!x ", "<td>x<tr>", "<a href=x>b", "<svg>"])
+def test_a_megabyte_of_broken_markup_takes_seconds(broken):
+    start = time.monotonic()
+    main_text.main_text(broken * (2**20 // len(broken)), main_text.trained_tree())
+    assert time.monotonic() - start < 20
+
+
+def test_length_counts_characters(spark, tmp_path):
+    pages = [(1, "u", "<p>Caf\u00e9 \U0001f600</p>"), (2, "u", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = main_text.page_texts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [(r.text, r.n_chars) for r in rows] == [("Caf\u00e9 \U0001f600", 6), ("", 0)]
+
+
 def plain_distances(passages, text):
     """Fewest edits that turn each passage into any stretch of ``text``."""
     steps = np.arange(len(text) + 1, dtype=np.int16)
