@@ -13,6 +13,7 @@ from offertally.operators.prefix import block_exclusive_prefix
 from offertally.schema import FIELD_NAMES
 from offertally.session import new_run_dir
 from offertally.sources import csv_lines as csv
+from offertally.sources.csv_files import read_file_lines
 from offertally.sources.tables import offer_csv_lines
 
 
@@ -31,14 +32,26 @@ def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offer_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed offer table: bad cells as null, malformed records left out.
+    """The typed offer table: bad cells as null, malformed records left out."""
+    return ingest(offer_csv_lines(spark, tables_dir), new_run_dir(spark, "csv-ingest"))
+
+
+def ingest_files(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+    """The typed offer table of CSV files at ``paths``, with quotes escaped as ``\\"`` or doubled, even in one file.
+
+    ``root`` is a new folder for the tables that :func:`ingest` writes.
+    """
+    return ingest(csv.with_doubled_quotes(read_file_lines(spark, paths, f"{root}/raw_lines")), root)
+
+
+def ingest(lines: DataFrame, root: str) -> DataFrame:
+    """Load CSV lines into tables under ``root``.
 
     The parsed records are written once; from them come the offers, the records
-    set aside for a wrong cell count and the bad cells, each a table of its own
-    in the run's folder.
+    set aside for a wrong cell count and the bad cells, each a table of its own.
     """
-    root = new_run_dir(spark, "csv-ingest")
-    _bound(spark, tables_dir).write.parquet(f"{root}/records")
+    spark = lines.sparkSession
+    csv.bound_records(lines).write.parquet(f"{root}/records")
     bound = spark.read.parquet(f"{root}/records")
     texts = csv.text_fields(bound)
     ragged_records(bound).write.parquet(f"{root}/quarantine")

@@ -17,12 +17,19 @@ def read_file_lines(spark: SparkSession, paths: str | list[str], stage_dir: str)
     ``file_name`` is the file's full path as Spark reports it.  A CR before a line
     break stays in ``text``.  A file without any line gives no row.
     """
-    (spark.read.option("lineSep", "\n").text(paths)
-     .select(F.col("_metadata.file_path").alias("file_name"),
-             F.col("_metadata.file_block_start").alias("split"),
-             F.monotonically_increasing_id().alias("id"), F.col("value").alias("text"))
-     .write.mode("errorifexists").parquet(stage_dir))
-    lines = spark.read.parquet(stage_dir)
+    return number_lines(split_lines(spark.read.option("lineSep", "\n").text(paths)), stage_dir)
+
+
+def split_lines(texts: DataFrame) -> DataFrame:
+    """``file_name``, ``split`` and ``text`` of lines that Spark reads as text, in batch or as a stream."""
+    return texts.select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
+
+
+def number_lines(lines: DataFrame, stage_dir: str) -> DataFrame:
+    """Number the lines of every file from 1; they are written to ``stage_dir``, a new folder."""
+    lines.withColumn("id", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(stage_dir)
+    lines = lines.sparkSession.read.parquet(stage_dir)
     earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("file_name", "split").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_lines"))
