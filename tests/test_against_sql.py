@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from compare import check_against_sql
-from offertally.plans import (feed_quality, final_stats, lateness, market, partials, replay_jobs,
-                              result_log_jobs, row_ops, running, state_jobs, stream_jobs)
+from offertally.plans import (feed_quality, final_stats, lateness, market, partials, price_levels,
+                              replay_jobs, result_log_jobs, row_ops, running, state_jobs, stream_jobs)
 
 # (job, SQL statement, number of leading key columns)
 CASES = {
@@ -82,6 +82,8 @@ CASES = {
     "offer_stats_late_corrections": (stream_jobs.offer_stats_late_corrections,
                                      stream_jobs.OFFER_STATS_LATE_CORRECTIONS_SQL, 3),
     "offer_market_comparison": (market.offer_market_comparison, market.OFFER_MARKET_COMPARISON_SQL, 4),
+    "offer_quartiles": (price_levels.offer_quartiles, price_levels.OFFER_QUARTILES_SQL, 2),
+    "monthly_price_trend": (price_levels.monthly_price_trend, price_levels.MONTHLY_PRICE_TREND_SQL, 3),
     "replay_stream": (stream_jobs.replay_stream, stream_jobs.REPLAY_STREAM_SQL, 2),
 }
 
