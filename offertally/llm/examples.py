@@ -30,6 +30,26 @@ My number is [[phone:(202) 555-0170]] at work.
 Ring [[phone:202-555-0119]] or knock.
 Fax: [[phone:+49 30 901820]]
 Reach us on [[phone:+33 1 99 00 12 34]] or [[email:bureau@example.fr]]
+Call [[phone:212.555.0147]] or [[phone:212-555-0148]] any day.
+Numbers: [[phone:(415) 555-0132]] [[phone:(415) 555-0133]]
+Her phone is [[phone:617.555.0166]] now.
+Try [[phone:312-555-0101]] [[phone:312-555-0102]] after lunch.
+Mobile [[phone:0171 555 0123]] or office [[phone:030 5550 1234]]
+Write to [[email:ann at example dot com]] and to bob at the desk.
+You can reach [[email:carl at mail dot com]] all week.
+Mail to [[email:EVA (AT) EXAMPLE (DOT) ORG]] please.
+My address: [[email:ivan dot petrov at example dot org]]
+Send it to [[email:mia [at] web [dot] de]] or call.
+Please ask [[email:rosa at mill dot net]] for it.
+Contact [[email:hugo at docs dot example dot com]] or wait.
+[[email:lena dot fox at example dot org]] has the list.
+Talk to [[email:PETER AT EXAMPLE DOT NET]] first.
+Our baker [[email:otto at desk dot mail dot org]] is back.
+The form goes to [[email:ines dot roy at town dot org]] at once.
+They met at this dot on the map and at that dot too.
+He stood at the dot at the end of line 5 at noon.
+The total is 1.250.300 coins and 4.500.000 more.
+Dates: 12.05.2021 and 03.11.2020, pages 212.5 to 230.1.
 In 2019 the town had 41 250 people and 12 schools.
 The price rose from 250 to 300 within 14 days.
 Lines 120-140 and pages 33-35 were cut.

@@ -36,7 +36,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = str.maketrans("", "", " -().+")
 
-_ODD = re.compile(r"[0-9@]|\bdot\b")
+_ODD = re.compile(r"[0-9@]|\bdot\b", re.I)
+_TOLD = frozenset("at dot the a this that".split())
 _WORD = re.compile(r"\S+")
 _SHAPES = [(re.compile(p), c) for p, c in ((r"[0-9]", "9"), (r"[^\W\d_]", "a"))]
 
@@ -82,19 +83,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def shape_features(words: list[str]) -> list[list[str]]:
-    """What the model sees of each word: its shape, long and short, and the short shapes beside it."""
+    """What the model sees of each word: its shape, long and short, and the short shapes of three words on either side."""
     shapes, short = [], []
     for word in words:
-        shape = word[:40]
+        shape = word[:40].rstrip(",;:!?")
         for pattern, mark in _SHAPES:
             shape = pattern.sub(mark, shape)
         shapes.append(shape if "9" in shape else re.sub(r"a+", "a", shape))
         short.append(re.sub(r"(.)\1+", r"\1", shape))
-    key = [w.lower().strip("()[]<>.,:;") if w.lower().strip("()[]<>.,:;") in ("at", "dot") else s
-           for w, s in zip(words, short)]
+    key = [w.lower().strip("()[]<>.,:;") if w.lower().strip("()[]<>.,:;") in _TOLD else s for w, s in zip(words, short)]
     edge = ["^", *key, "$"]
+    wide = ["^", "^", "^", *key, "$", "$", "$"]
     return [[f"shape {a}", f"short {b}", f"before {edge[i]}", f"after {edge[i + 2]}", f"both {edge[i]} {b} {edge[i + 2]}",
-             f"digits {min(sum(c.isdigit() for c in words[i]), 12)}"] for i, (a, b) in enumerate(zip(shapes, key))]
+             f"digits {min(sum(c.isdigit() for c in words[i]), 12)}", f"ahead {b} {' '.join(wide[i + 4:i + 7])}",
+             f"behind {b} {' '.join(wide[i:i + 3])}"] for i, (a, b) in enumerate(zip(shapes, key))]
 
 
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -126,7 +128,7 @@ class PersonalDataModel:
     def _table(self, rows: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         unknown = len(self.numbers)
         return padded([[[self.numbers.get(f, unknown) for f in features] for features in shape_features(words)]
-                       for words in rows], unknown, 6), np.array([len(words) for words in rows])
+                       for words in rows], unknown, 8), np.array([len(words) for words in rows])
 
     def more_spans(self, texts: list[str]) -> list[list[Span]]:
         """Spans that the chain labels in each text, trimmed and checked."""
@@ -162,12 +164,14 @@ def _labelled_spans(text: str, run: list[tuple[int, int]], labels: np.ndarray) -
 def _plausible(kind: str, span: str) -> bool:
     digits = "".join(c for c in span if c in "0123456789")
     if kind == "email":
-        return bool(re.search(r"@|\bat\b", span) and re.search(r"\.|\bdot\b", span))
+        return bool(re.search(r"@|\bat\b", span, re.I) and re.search(r"\.|\bdot\b", span, re.I)
+                    and not re.search(r"[,;:!?]\s", span))
     if kind == "ip":
         return bool(re.fullmatch(r"\d{1,3}(\.\d{1,3}){3}", span)) and _is_address(span)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
-    return 9 <= len(digits) <= 15 and bool(re.fullmatch(r"[+(]?\d[\d\x20().-]*\d", span)) and bool(re.search(r"[ ()-]", span))
+    return (9 <= len(digits) <= 15 and bool(re.fullmatch(r"[+(]?\d[\d\x20().-]*\d", span)) and bool(re.search(r"[ ().-]", span))
+            and not _IP.fullmatch(span))
 
 
 def trained_model(examples: str = PERSONAL_DATA) -> PersonalDataModel:

@@ -77,6 +77,26 @@ def test_sequence_model_adds_unusual_forms(spark):
         "Email <email> soon", "call <phone> now", *texts[2:4], "write to <email> today", None, ""]
 
 
+def test_unseen_forms_are_found():
+    """Held-out sentences; names, addresses and numbers are made up."""
+    unseen = """please contact <bob at example dot com> about it|phone: <202.555.0119>|Reach <anna (AT) example (DOT) org> by Friday
+        ring <202-555-0104> <202-555-0105> today|it is <(713) 555-0190> at night|write <sue (at) garden (dot) net> soon
+        my new number is <503.555.0128>, thanks|ask <lee [at] boats [dot] org> for oars|Tel. <206-555-0177>
+        the clerk, <nora at office dot example dot com>, knows|SEND TO <MAX AT EXAMPLE DOT COM>|<joe dot hill at songs dot org> sings
+        call us: <808.555.0155> or <808.555.0156>|fax <(907) 555-0121>|mail <kim (at) lab (dot) edu> the data
+        text <305-555-0186> if late|you may write <al at farm dot co> too|home <(212) 555-0199> work <(212) 555-0198>"""
+    model, found, expected = personal_data.trained_model(), 0, 0
+    for line in re.split(r"\||\n\s*", unseen):
+        text, spans = re.sub("[<>]", "", line), {m[1] for m in re.finditer("<(.*?)>", line)}
+        got = {text[a:b] for a, b, _ in personal_data.all_spans(personal_data.pattern_spans(text), model.more_spans([text])[0])}
+        found, expected = found + len(got & spans), expected + len(spans)
+        assert not any(set(span.split()).isdisjoint(" ".join(spans).split()) for span in got)
+    assert expected >= 20 and found / expected >= 0.9
+    plain = ["Look at the map and dot every i at noon.", "We met at dawn, dot by dot the lamps went out.", "Sold 12.400.300 of 15.000.000.",
+             "From 10.11.2020 to 12.11.2021 at 10.30", "pages 100-120 130-140 and 155-160"]
+    assert model.more_spans(plain) == [[]] * len(plain)
+
+
 def test_long_numbers_and_many_spans_are_safe():
     assert personal_data.pattern_spans("9" * 5000 + ".1.1.1 and " + "0" * 5000 + "1.1.1.1")[-1][2] == "ip"
     base = [(i * 10, i * 10 + 5, "ip") for i in range(100_000)]
