@@ -24,30 +24,41 @@ LOWEST, WIDTH, HALF = 1074, 32, 26
 AMOUNT = "decimal(28, 0)"
 
 
-def _pieces(value: Column, number: int) -> Column:
-    """Buckets and whole numbers that make up one double, as an array."""
-    size = F.abs(value)
-    guess = F.greatest(F.floor(F.log2(F.when(size > 0, size).otherwise(1.0))), F.lit(-1022)).cast("int")
-    power = F.lit(2.0)
-    exponent = (F.when(F.pow(power, guess) > size, F.greatest(guess - 1, F.lit(-1022)))
-                .when((guess < 1023) & (F.pow(power, F.least(guess + 1, F.lit(1023))) <= size), guess + 1).otherwise(guess))
+def _with_digits(rows: DataFrame, number: int) -> DataFrame:
+    """Replace the double ``_v<number>`` by its whole number ``_w`` and the place ``_p`` of its last digit.
+
+    Each step names what the next one uses several times, so that it is computed once a row.
+    """
+    value, guess, exponent = (F.col(f"_{c}{number}") for c in "vge")
+    size, power = F.abs(value), F.lit(2.0)
+    finite = size < float("inf")
+    rows = rows.withColumn(f"_g{number}", F.when(finite & (size > 0), F.greatest(F.floor(F.log2(size)), F.lit(-1022)))
+                           .otherwise(0).cast("int"))
+    rows = rows.withColumn(f"_e{number}", F.when(F.pow(power, guess) > size, F.greatest(guess - 1, F.lit(-1022)))
+                           .when((guess < 1023) & (F.pow(power, F.least(guess + 1, F.lit(1023))) <= size), guess + 1)
+                           .otherwise(guess))
     # Scaled in two steps, since the whole factor may be beyond the largest double.
     whole = (value * F.pow(power, F.floor((52 - exponent) / 2)) * F.pow(power, F.ceil((52 - exponent) / 2))).cast("long")
-    high = F.shiftright(F.abs(whole), HALF)
-    low = F.abs(whole).bitwiseAND((1 << HALF) - 1)
-    sign = F.signum(whole.cast("double")).cast("long")
+    special = F.when(F.isnan(value), NAN).when(value == float("inf"), PLUS).when(value == float("-inf"), MINUS)
+    return rows.withColumns({f"_w{number}": F.when(finite, whole).when(value.isNotNull(), F.lit(1)),
+                             f"_p{number}": F.coalesce(special, exponent - 52 + LOWEST)}).drop(f"_v{number}", f"_g{number}", f"_e{number}")
+
+
+def _piece(number: int, bucket: Column, amount: Column) -> Column:
+    return F.struct(F.lit(number).alias("measure"), bucket.cast("int").alias("bucket"), amount.cast("long").alias("amount"))
+
 
-    def piece(part: Column, place: Column) -> Column:
-        return F.struct(F.lit(number).alias("measure"), F.floor(place / WIDTH).cast("int").alias("bucket"),
-                        (sign * part * F.pow(power, F.pmod(place, F.lit(WIDTH))).cast("long")).alias("amount"))
+def _pieces(number: int) -> list[Column]:
+    """Buckets and whole numbers that make up one double; the amount of a missing piece is null."""
+    whole, place = F.col(f"_w{number}"), F.col(f"_p{number}")
+    size, sign = F.abs(whole), F.when(whole < 0, -1).otherwise(1)
 
-    def special(bucket: int) -> Column:
-        return F.array(F.struct(F.lit(number).alias("measure"), F.lit(bucket).alias("bucket"),
-                                F.lit(1).cast("long").alias("amount")))
+    def piece(part: Column, at: Column) -> Column:
+        amount = sign * part * F.pow(F.lit(2.0), F.pmod(at, F.lit(WIDTH))).cast("long")
+        return _piece(number, F.when(place < 0, place).otherwise(F.floor(at / WIDTH)), F.when(place < 0, whole).otherwise(amount))
 
-    place = exponent - 52 + LOWEST
-    return (F.when(F.isnan(value), special(NAN)).when(value == float("inf"), special(PLUS))
-            .when(value == float("-inf"), special(MINUS)).otherwise(F.array(piece(low, place), piece(high, place + HALF))))
+    return [piece(size.bitwiseAND((1 << HALF) - 1), place),
+            F.when(place >= 0, piece(F.shiftright(size, HALF), place + HALF))]
 
 
 def exact_parts(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], weight: Column | None = None) -> DataFrame:
@@ -57,10 +68,13 @@ def exact_parts(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column]
     that goes.  Works on streams too.  Spark adds up within tasks first, so a key with
     most of the rows costs no more than another.
     """
-    pieces = [F.when(m.isNotNull(), _pieces(m.cast("double"), i)) for i, m in enumerate(measures)]
-    count = F.array(F.struct(F.lit(len(measures)).alias("measure"), F.lit(COUNT).alias("bucket"), F.lit(1).cast("long").alias("amount")))
     rows = rows.select(*keys, (F.lit(1) if weight is None else weight).cast("long").alias("_weight"),
-                       F.explode(F.concat(count, *[F.coalesce(p, F.filter(count, lambda x: F.lit(False))) for p in pieces])).alias("_piece"))
+                       *[m.cast("double").alias(f"_v{i}") for i, m in enumerate(measures)])
+    for i in range(len(measures)):
+        rows = _with_digits(rows, i)
+    count = _piece(len(measures), F.lit(COUNT), F.lit(1))
+    pieces = F.array(count, *[p for i in range(len(measures)) for p in _pieces(i)])
+    rows = rows.select(*keys, "_weight", F.explode(pieces).alias("_piece")).where("_piece.amount is not null")
     return _added(rows.select(*keys, "_piece.measure", "_piece.bucket", (F.col("_piece.amount") * F.col("_weight")).alias("amount")), keys)
 
 

@@ -74,3 +74,9 @@ def test_offer_totals(spark, request, tables):
 def test_no_rows(spark):
     none = spark.createDataFrame([], "k string, v double")
     assert exact_sums(exact_parts(none, ["k"], [F.col("v")]), ["k"], ["total"]).count() == 0
+
+
+def test_each_power_is_looked_for_once_a_row(spark):
+    rows = spark.range(10).selectExpr("id % 2 AS k", "id * 0.1D AS v", "id / 7D AS w")
+    plan = exact_parts(rows, ["k"], [F.col("v"), F.col("w")])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LOG2(") == 2
