@@ -5,12 +5,14 @@ version holds.  Two queries follow each other:
 
 1. Keyed state remembers each offer's version in force.  A higher one takes back what
    the old one had added (a row of weight -1) and adds its own values (weight 1),
-   under another key if the key was corrected.
+   under another key if the key was corrected.  Offers share the state in groups, so
+   that Python is called once per group and not once per offer.
 2. A streaming ``groupBy`` adds these rows to the totals per key.  The totals are exact
    sums (see ``operators.exact_sums``), so what is taken back leaves no rounding error,
    and an infinite or undefined ratio leaves together with its offer.
 
-Offers that no entry names are never read again.  Both queries keep their place and
+Totals are never counted again from the offers, and groups without a new entry are not
+read.  Both queries keep their place and
 their state in their checkpoints.
 """
 
@@ -18,7 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -29,42 +33,66 @@ from offertally.operators.exact_sums import exact_parts, exact_sums
 from offertally.schema import DEFAULT_KEYS
 from offertally.streaming.keyed_stream import rocksdb_state
 
+MEASURES = ["price", "living_area"]
+# The state of a job depends on this number: a checkpoint goes on only with the one it began with.
+OFFER_GROUPS = 4096
 
-class OfferVersions(StatefulProcessor):
-    """The version of one offer that holds, and what changes when a higher one comes."""
 
-    def __init__(self, keys: Sequence[str]):
-        self._values = [*keys, "price", "living_area"]
+class OfferVersions(StatefulProcessor):
+    """The versions that hold in one group of offers, and what changes when higher ones come."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        names = ", ".join(f"{k} string" for k in self._values[:-2])
-        self._held = handle.getValueState("held", f"version long, withdrawn boolean, {names}, price double, living_area double")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        new = max(rows, key=lambda r: r["version"])
-        new = (new["version"], new["withdrawn"], *[new[v] for v in self._values])
-        old = tuple(self._held.get()) if self._held.exists() else None
-        if old is not None and old[0] >= new[0]:
+        self._held = handle.getValueState("held", "offers binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True).drop(columns="offer_group")
+        new = new.sort_values("version", kind="stable").drop_duplicates("offer_id", keep="last")
+        held = _unpacked(self._held.get()[0]) if self._held.exists() else new.iloc[:0]
+        at = pd.Index(held["offer_id"]).get_indexer(new["offer_id"])
+        known = at >= 0
+        higher = ~known
+        higher[known] = new["version"].to_numpy()[known] > held["version"].to_numpy()[at[known]]
+        if not higher.any():
             return
-        for version, weight in ((old, -1), (new, 1)):
-            if version is not None and not version[1]:
-                yield Row(**dict(zip(self._values, version[2:])), weight=weight)
-        self._held.update(new)
+        new, replaced = new[higher], at[higher & known]
+        moves = pd.concat([held.iloc[replaced].assign(weight=-1), new.assign(weight=1)])
+        yield moves[moves["counts"]].drop(columns=["offer_id", "version", "counts"])
+        self._held.update((_packed(pd.concat([held.drop(index=held.index[replaced]), new], ignore_index=True)),))
 
     def close(self) -> None:
         pass
 
 
+def _packed(offers: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(offers, preserve_index=False)
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_pandas()
+
+
 def start_changes(log: DataFrame, root: str, keys: Sequence[str] = DEFAULT_KEYS):
     """Turn a stream of offer versions into rows that come and go, under ``root/moves``.
 
-    ``log`` has offer_id, version, withdrawn, the keys, price and living_area.
+    ``log`` has offer_id, version, withdrawn, the keys, price and living_area.  Offers
+    without a price or an area never count, so they give no rows.
     """
     names = ", ".join(f"{k} string" for k in keys)
-    rows = log.select("offer_id", "version", "withdrawn", *keys, F.col("price").cast("double").alias("price"),
-                      F.col("living_area").cast("double").alias("living_area"))
-    moves = rows.groupBy("offer_id").transformWithState(
-        OfferVersions(keys), f"{names}, price double, living_area double, weight long", "Append", "None")
+    offer = F.col("offer_id")
+    no_id = F.lit(0).cast(log.schema["offer_id"].dataType)
+    # Entries without an id are versions of one offer, in a group of its own.
+    group = F.when(offer.isNull(), -1).otherwise(F.pmod(F.xxhash64(offer), F.lit(OFFER_GROUPS)))
+    counts = ~F.coalesce("withdrawn", F.lit(False)) & F.col("price").isNotNull() & F.col("living_area").isNotNull()
+    rows = log.select(group.alias("offer_group"), F.coalesce(offer, no_id).alias("offer_id"), "version", counts.alias("counts"),
+                      *keys, *[F.col(c).cast("double").alias(c) for c in MEASURES])
+    moves = rows.groupBy("offer_group").transformWithStateInPandas(
+        OfferVersions(), f"{names}, price double, living_area double, weight long", "Append", "None")
+    # pandas has one value for null and NaN; no null is left among the offers that count.
+    moves = moves.withColumns({c: F.coalesce(c, F.lit(float("nan"))) for c in MEASURES})
     with rocksdb_state(log.sparkSession):
         return (moves.writeStream.format("parquet").option("path", f"{root}/moves")
                 .option("checkpointLocation", f"{root}/checkpoint-moves").trigger(availableNow=True).start())

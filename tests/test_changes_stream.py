@@ -8,7 +8,7 @@ import uuid
 
 from compare import assert_same, rows_of
 from offertally.operators.aggregates import offer_stats
-from offertally.streaming.changes_stream import apply_changes
+from offertally.streaming.changes_stream import OFFER_GROUPS, apply_changes, start_changes
 
 SCHEMA = "offer_id long, version long, withdrawn boolean, district string, type string, price float, living_area float"
 
@@ -36,3 +36,15 @@ def test_any_order_and_batches_end_in_a_recount(spark):
             latest[e[0]] = max(latest.get(e[0], e), e, key=lambda x: x[1])
         kept = spark.createDataFrame([e for e in latest.values() if not e[2]], SCHEMA)
         assert_same(rows_of(got), rows_of(offer_stats(kept)), 2, rel=1e-12)
+
+
+def test_offers_share_state_and_may_lack_an_id(spark):
+    root = f"{spark.sparkContext.getCheckpointDir()}/tests/{uuid.uuid4().hex}"
+    log = spark.range(10_000).selectExpr("nullif(id, 7) AS offer_id", "1L AS version", "false AS withdrawn", "'north' AS district",
+                                         "'flat' AS type", "float(if(id = 3, 'NaN', '5')) AS price", "float(50) AS living_area")
+    log.write.parquet(f"{root}/log")
+    start_changes(spark.readStream.schema(SCHEMA).parquet(f"{root}/log"), root).awaitTermination()
+    moves = spark.read.parquet(f"{root}/moves")
+    assert moves.count() == 10_000 and moves.where("isnan(price)").count() == 1
+    state = spark.read.format("statestore").option("stateVarName", "held").load(f"{root}/checkpoint-moves")
+    assert 0 < state.count() <= OFFER_GROUPS + 1
