@@ -11,7 +11,7 @@ from offertally.operators.watermark import flag_late_rows
 from offertally.plans.stream_jobs import OFFER_STATS_RESTART_SQL, OFFER_STATS_STREAM_JOB_SQL
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, state_snapshots
-from offertally.streaming.keyed_stream import current_totals, run_keyed_stream, start_keyed_stream
+from offertally.streaming.keyed_stream import current_totals, rocksdb_state, run_keyed_stream, start_keyed_stream
 from offertally.streaming.running_stream import run_running_stream, read_state
 
 FEED = ["seq", "received_at", "price", "living_area", "district", "type"]
@@ -48,3 +48,15 @@ def test_saved_totals_to_start_from(spark, sf0001):
     root = _staged(spark, sf0001, 2)
     got = run_keyed_stream(spark, f"{root}/stage", root, initial=state_snapshots(spark, sf0001))
     check_against_sql(got, sf0001, OFFER_STATS_RESTART_SQL, 3)
+
+
+def test_state_has_no_more_parts_than_cores(spark):
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    for asked, given in (("500", str(spark.sparkContext.defaultParallelism)), ("2", "2")):
+        spark.conf.set(name, asked)
+        try:
+            with rocksdb_state(spark):
+                assert spark.conf.get(name) == given
+            assert spark.conf.get(name) == asked
+        finally:
+            spark.conf.set(name, before)
