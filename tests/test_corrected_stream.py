@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from compare import check_against_sql
+from offertally.operators.watermark import flag_late_rows
 from offertally.plans.running import OFFER_STATS_BATCH_BACKFILL_SQL
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, late_corrections_sql,
                                           offer_stats_late_corrections)
+from offertally.sources.replay import stage_chunks
+from offertally.sources.tables import listings
+from offertally.streaming.corrected_stream import run_corrected_stream
 
 
 @pytest.mark.parametrize("lateness, same_as", [(0, OFFER_STATS_STREAM_JOB_SQL), (600, OFFER_STATS_BATCH_BACKFILL_SQL), (60, None)])
@@ -16,3 +22,18 @@ def test_corrections_over_many_batches(spark, sf0001, lateness, same_as):
     check_against_sql(got, sf0001, late_corrections_sql(lateness), 3)
     if same_as:
         check_against_sql(got.drop("late_count"), sf0001, same_as, 3)
+
+
+def test_state_parts_follow_the_cores(spark, sf0001):
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(name, "40")
+    try:
+        root = f"{spark.sparkContext.getCheckpointDir()}/tests/{uuid.uuid4().hex}"
+        feed = flag_late_rows(listings(spark, sf0001)).select(
+            "seq", "received_at", "price", "living_area", "district", "type", "late")
+        stage_chunks(feed, f"{root}/stage", 10_000)
+        run_corrected_stream(spark, f"{root}/stage", root)
+    finally:
+        spark.conf.set(name, before)
+    state = spark.read.format("state-metadata").load(f"{root}/checkpoint")
+    assert {r.numPartitions for r in state.collect()} == {spark.sparkContext.defaultParallelism}
