@@ -15,7 +15,7 @@ from offertally.plans.partials import RUNNING_STATE_UPSERT_SQL, apply_deliveries
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL,
                                           csv_file_stream_quarantine)
 from offertally.plans import stream_jobs
-from offertally.streaming import rated_replay
+from offertally.streaming import rated_replay, running_stream
 from offertally.operators.watermark import flag_late_rows
 from offertally.sources.replay import stage_chunks
 from offertally.sources.tables import listings, state_snapshots, window_partials
@@ -237,3 +237,11 @@ def test_event_time_windows_close_once_and_match_the_stream_job(spark, sf0001):
     check_against_sql(again, sf0001, OFFER_STATS_STREAM_JOB_SQL, 3)
     times = spark.read.parquet(f"{root}/batch_times").where("input_rows > 0")
     assert times.select("batch_id").distinct().count() >= 3
+
+
+def test_lines_are_written_out_on_every_core(spark, sf0001, monkeypatch):
+    tasks, lines_of = [], running_stream.result_lines
+    monkeypatch.setattr(running_stream, "result_lines",
+                        lambda results, keys: tasks.append(results.rdd.getNumPartitions()) or lines_of(results, keys))
+    run_running_stream(listings(spark, sf0001).select(*FEED), _root(spark))
+    assert tasks == [spark.sparkContext.defaultParallelism]
