@@ -245,3 +245,18 @@ def test_lines_are_written_out_on_every_core(spark, sf0001, monkeypatch):
                         lambda results, keys: tasks.append(results.rdd.getNumPartitions()) or lines_of(results, keys))
     run_running_stream(listings(spark, sf0001).select(*FEED), _root(spark))
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_markers_are_looked_through_once(spark, sf0001, monkeypatch):
+    calls, latest = [], running_stream.latest_marker
+    monkeypatch.setattr(running_stream, "latest_marker", lambda *a: calls.append(a) or latest(*a))
+    feed = listings(spark, sf0001).select(*FEED)
+    run_running_stream(feed, _root(spark), rows_per_chunk=feed.count() // 4 + 1, write_lines=False)
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd_dir"])
+def test_few_rows_are_late_by_the_same_rule(spark, request, tables):
+    feed = listings(spark, request.getfixturevalue(tables)).select("seq", "received_at")
+    few, many = flag_late_rows(feed, few=True), flag_late_rows(feed)
+    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty() and not few.isEmpty()
