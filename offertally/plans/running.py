@@ -67,7 +67,8 @@ def offer_stats_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFram
     """
     feed = listings(spark, tables_dir).select(*_FEED_COLS, *KEYS)
     base = f"{shared_dir(spark)}/offertally/backfill/{zlib.crc32(tables_dir.encode()):08x}"
-    return spark.read.parquet(write_backfill(backfill_stats(feed), base)).drop("hour")
+    stats = backfill_stats(feed)
+    return spark.read.schema(stats.schema).parquet(write_backfill(stats, base)).drop("hour")
 
 
 def offer_measures() -> list:
