@@ -75,3 +75,11 @@ def check_against_sql(spark_df, tables_dir: str, sql: str, key_len: int, rel: fl
     cols, drows = duck(tables_dir, sql)
     assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns], (cols, spark_df.columns)
     assert_same(rows_of(spark_df), [tuple(_norm(v) for v in r) for r in drows], key_len, rel)
+
+
+def made_up_feed(spark, rows: int = 2000):
+    """Offers invented for a test: two of each seq, a few of them late."""
+    return spark.range(rows).selectExpr(
+        "id div 2 AS seq", "timestamp_seconds(1700000000 + id div 10 - if(id div 2 % 50 = 7, 90, 0)) AS received_at",
+        "float(100000 + id div 2) AS price", "float(20 + id div 2 % 80) AS living_area",
+        "concat('d', id div 2 % 5) AS district", "if(id div 2 % 3 = 0, 'flat', 'house') AS type")

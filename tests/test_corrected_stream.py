@@ -6,13 +6,12 @@ import uuid
 
 import pytest
 
-from compare import check_against_sql
+from compare import check_against_sql, made_up_feed
 from offertally.operators.watermark import flag_late_rows
 from offertally.plans.running import OFFER_STATS_BATCH_BACKFILL_SQL
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, late_corrections_sql,
                                           offer_stats_late_corrections)
 from offertally.sources.replay import stage_chunks
-from offertally.sources.tables import listings
 from offertally.streaming.corrected_stream import run_corrected_stream
 
 
@@ -24,13 +23,12 @@ def test_corrections_over_many_batches(spark, sf0001, lateness, same_as):
         check_against_sql(got.drop("late_count"), sf0001, same_as, 3)
 
 
-def test_state_parts_follow_the_cores(spark, sf0001):
+def test_state_parts_follow_the_cores(spark):
     name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set(name, "40")
     try:
         root = f"{spark.sparkContext.getCheckpointDir()}/tests/{uuid.uuid4().hex}"
-        feed = flag_late_rows(listings(spark, sf0001)).select(
-            "seq", "received_at", "price", "living_area", "district", "type", "late")
+        feed = flag_late_rows(made_up_feed(spark)).drop("watermark", "window_start")
         stage_chunks(feed, f"{root}/stage", 10_000)
         run_corrected_stream(spark, f"{root}/stage", root)
     finally:

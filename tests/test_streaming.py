@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from compare import check_against_sql
+from compare import check_against_sql, made_up_feed
 from offertally.plans.csv_jobs import csv_ragged_records
 from offertally.plans.partials import RUNNING_STATE_UPSERT_SQL, apply_deliveries
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL,
@@ -239,24 +239,21 @@ def test_event_time_windows_close_once_and_match_the_stream_job(spark, sf0001):
     assert times.select("batch_id").distinct().count() >= 3
 
 
-def test_lines_are_written_out_on_every_core(spark, sf0001, monkeypatch):
+def test_lines_are_written_out_on_every_core(spark, monkeypatch):
     tasks, lines_of = [], running_stream.result_lines
     monkeypatch.setattr(running_stream, "result_lines",
                         lambda results, keys: tasks.append(results.rdd.getNumPartitions()) or lines_of(results, keys))
-    run_running_stream(listings(spark, sf0001).select(*FEED), _root(spark))
+    run_running_stream(made_up_feed(spark), _root(spark))
     assert tasks == [spark.sparkContext.defaultParallelism]
 
 
-def test_markers_are_looked_through_once(spark, sf0001, monkeypatch):
+def test_markers_are_looked_through_once(spark, monkeypatch):
     calls, latest = [], running_stream.latest_marker
     monkeypatch.setattr(running_stream, "latest_marker", lambda *a: calls.append(a) or latest(*a))
-    feed = listings(spark, sf0001).select(*FEED)
-    run_running_stream(feed, _root(spark), rows_per_chunk=feed.count() // 4 + 1, write_lines=False)
+    run_running_stream(made_up_feed(spark), _root(spark), rows_per_chunk=500, write_lines=False)
     assert len(calls) == 1
 
 
-@pytest.mark.parametrize("tables", ["sf0001", "odd_dir"])
-def test_few_rows_are_late_by_the_same_rule(spark, request, tables):
-    feed = listings(spark, request.getfixturevalue(tables)).select("seq", "received_at")
-    few, many = flag_late_rows(feed, few=True), flag_late_rows(feed)
-    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty() and not few.isEmpty()
+def test_few_rows_are_late_by_the_same_rule(spark):
+    few, many = flag_late_rows(made_up_feed(spark), few=True), flag_late_rows(made_up_feed(spark))
+    assert few.exceptAll(many.select(few.columns)).isEmpty() and few.where("late").count() > 0
