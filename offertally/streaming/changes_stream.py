@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -31,7 +30,7 @@ from offertally.functions.predicates import is_kept
 from offertally.operators.aggregates import averages
 from offertally.operators.exact_sums import exact_parts, exact_sums
 from offertally.schema import DEFAULT_KEYS
-from offertally.streaming.keyed_stream import rocksdb_state
+from offertally.streaming.keyed_stream import packed, rocksdb_state, unpacked
 
 MEASURES = ["price", "living_area"]
 # The state of a job depends on this number: a checkpoint goes on only with the one it began with.
@@ -47,7 +46,7 @@ class OfferVersions(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(rows), ignore_index=True).drop(columns="offer_group")
         new = new.sort_values("version", kind="stable").drop_duplicates("offer_id", keep="last")
-        held = _unpacked(self._held.get()[0]) if self._held.exists() else new.iloc[:0]
+        held = unpacked(self._held.get()[0]) if self._held.exists() else new.iloc[:0]
         at = pd.Index(held["offer_id"]).get_indexer(new["offer_id"])
         known = at >= 0
         higher = ~known
@@ -57,24 +56,12 @@ class OfferVersions(StatefulProcessor):
         new, replaced = new[higher], at[higher & known]
         moves = pd.concat([held.iloc[replaced].assign(weight=-1), new.assign(weight=1)])
         yield moves[moves["counts"]].drop(columns=["offer_id", "version", "counts"])
-        self._held.update((_packed(pd.concat([held.drop(index=held.index[replaced]), new], ignore_index=True)),))
+        self._held.update((packed(pd.concat([held.drop(index=held.index[replaced]), new], ignore_index=True)),))
 
     def close(self) -> None:
         pass
 
 
-def _packed(offers: pd.DataFrame) -> bytes:
-    table = pa.Table.from_pandas(offers, preserve_index=False)
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, table.schema) as writer:
-        writer.write_table(table)
-    return out.getvalue().to_pybytes()
-
-
-def _unpacked(data: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(data).read_pandas()
-
-
 def start_changes(log: DataFrame, root: str, keys: Sequence[str] = DEFAULT_KEYS):
     """Turn a stream of offer versions into rows that come and go, under ``root/moves``.
 

@@ -4,10 +4,11 @@ A window's results are sent when it closes.  An offer that comes later, but by n
 than the allowed lateness, still counts: its key's results for that window and for
 every later one already sent are sent again.  The last row of a window and key holds.
 
-Each key keeps its totals up to its sealed windows and the sums of those that may
-still change, in Spark's keyed state.  Two timers per window, on the event clock, send
-its first results and seal it, so a key holds few windows however long the feed.
-Offers are summed per window and key before they are dealt to the keys' tasks.
+Keys share Spark's keyed state in groups, so that Python is called once per group and
+not once per key and window.  A group keeps each key's totals up to its sealed windows
+and the sums of those that may still change, so it holds few windows however long the
+feed.  A timer on the event clock wakes the group when its next window closes.
+Offers are summed per window and key before they are dealt to the groups.
 
 Spark tells the time by the start of the newest window seen, which closes a window at
 the same offer as the arrival times themselves would.
@@ -17,8 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -29,64 +33,72 @@ from offertally.operators.aggregates import averages
 from offertally.schema import DEFAULT_KEYS, WINDOW_SECONDS
 from offertally.sources.replay import END_MARKER, read_staged_stream
 from offertally.streaming.event_time_stream import END_OF_TIME
-from offertally.streaming.keyed_stream import rocksdb_state
+from offertally.streaming.keyed_stream import packed, rocksdb_state, unpacked
 
-SUMS = ["sum_price", "sum_area", "sum_ratio", "n", "late_count"]
+AMOUNTS = ["sum_price", "sum_area", "sum_ratio"]
+SUMS = [*AMOUNTS, "n", "late_count"]
 SUMS_SCHEMA = "sum_price double, sum_area double, sum_ratio double, n long, late_count long"
-ZERO = (0.0, 0.0, 0.0, 0, 0)
+# The state of a job depends on this number: a checkpoint goes on only with the one it began with.
+KEY_GROUPS = 256
+# Stands for all sealed windows of a key; earlier than any window.
+SEALED = -(1 << 62)
 
 
-def _added(a: tuple, b: tuple) -> tuple:
-    return tuple(x + y for x, y in zip(a, b))
+def _running_sums(amounts: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Sums of each key's rows up to each row, by plain additions: pandas' own turn Infinity into NaN."""
+    out = np.empty_like(amounts)
+    order = np.argsort(key, kind="stable")
+    with np.errstate(invalid="ignore"):
+        for at in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+            out[at] = np.cumsum(amounts[at], axis=0)
+    return out
 
 
 class CorrectedTotals(StatefulProcessor):
-    """One key's running statistics; times are in milliseconds, windows named by their start."""
+    """The running statistics of one group of keys; times are in milliseconds, windows named by their start."""
 
     def __init__(self, keys: Sequence[str], lateness: int, size: int):
         self._keys, self._lateness, self._size = list(keys), lateness * 1000, size * 1000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._sealed = handle.getValueState("sealed", SUMS_SCHEMA)
-        self._open = handle.getMapState("open", "start long", SUMS_SCHEMA)
+        self._held = handle.getValueState("held", "sums binary")
 
-    def _close_time(self, start: int) -> int:
+    def _close_time(self, start):
         """Spark's clock runs behind the newest window by the allowed lateness."""
         return start + self._size - self._lateness - 1
 
-    def _results(self, key, first: int, clock: int) -> Iterator[Row]:
-        """Statistics of the closed windows from ``first`` on."""
-        totals = tuple(self._sealed.get()) if self._sealed.exists() else ZERO
-        for start, sums in sorted((k[0], tuple(v)) for k, v in self._open.iterator()):
-            totals = _added(totals, sums)
-            if first <= start and self._close_time(start) <= clock:
-                yield Row(window_ms=start, **dict(zip(self._keys, key)), **dict(zip(SUMS, totals)))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        clock, changed = timerValues.getCurrentWatermarkInMs(), []
-        for row in rows:
-            start, sums = (row["window_ms"],), tuple(row[s] for s in SUMS)
-            if self._open.containsKey(start):
-                sums = _added(tuple(self._open.getValue(start)), sums)
-            else:
-                self._handle.registerTimer(max(self._close_time(start[0]), clock + 1))
-                self._handle.registerTimer(max(self._close_time(start[0]) + self._lateness, clock + 1))
-            self._open.updateValue(start, sums)
-            changed.append(start[0])
-        yield from self._results(key, min(changed), clock)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        clock = timerValues.getCurrentWatermarkInMs()
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        yield from self._results(key, due - self._size + self._lateness, clock)
-        sealed = tuple(self._sealed.get()) if self._sealed.exists() else ZERO
-        past = sorted((k[0], tuple(v)) for k, v in self._open.iterator() if self._close_time(k[0]) + self._lateness <= due)
-        for start, sums in past:
-            sealed = _added(sealed, sums)
-            self._open.removeKey((start,))
-        if past:
-            self._sealed.update(sealed)
+    def _merged(self, parts: list[pd.DataFrame]) -> pd.DataFrame:
+        """One row per window and key, in the order of the windows."""
+        # pandas has one value for null and NaN; no sum is null, so a null stands for NaN and stays.
+        nan_stays = pc.ScalarAggregateOptions(skip_nulls=False)
+        rows = pa.Table.from_pandas(pd.concat(parts, ignore_index=True), preserve_index=False)
+        names = ["window_ms", *self._keys]
+        sums = rows.group_by(names).aggregate([*[(s, "sum", nan_stays) for s in SUMS], ("unsent", "max")])
+        return sums.rename_columns([*names, *SUMS, "unsent"]).to_pandas().sort_values("window_ms", ignore_index=True)
+
+    def _send(self, new: list[pd.DataFrame], clock: int) -> Iterator[pd.DataFrame]:
+        """Add ``new`` sums; give the statistics of closed windows that were not sent yet or have changed since."""
+        held = [unpacked(self._held.get()[0])] if self._held.exists() else []
+        rows = self._merged([*held, *[n[["window_ms", *self._keys, *SUMS]].assign(unsent=1) for n in new]])
+        by_key = rows.groupby(self._keys, dropna=False, sort=False)
+        closed = self._close_time(rows["window_ms"]) <= clock
+        # What changes a window changes all later ones of its key.
+        unsent = by_key["unsent"].cummax() == 1
+        totals = rows.assign(n=by_key["n"].cumsum(), late_count=by_key["late_count"].cumsum())
+        totals[AMOUNTS] = _running_sums(rows[AMOUNTS].to_numpy(), by_key.ngroup().to_numpy())
+        yield totals.loc[unsent & closed, ["window_ms", *self._keys, *SUMS]]
+        waiting = unsent & ~closed
+        if waiting.any():
+            self._handle.registerTimer(int(self._close_time(rows["window_ms"][waiting].min())))
+        sealed = self._close_time(rows["window_ms"]) + self._lateness <= clock
+        self._held.update((packed(rows.assign(unsent=waiting.astype("int64"), window_ms=rows["window_ms"].mask(sealed, SEALED))),))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        yield from self._send(list(rows), timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._send([], timerValues.getCurrentWatermarkInMs())
 
     def close(self) -> None:
         pass
@@ -120,8 +132,9 @@ def corrected_totals(stream: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, matc
                     (~ended & is_kept(match)).alias("kept")))
     names = ", ".join(f"{k} string" for k in keys)
     summed = rows.mapInArrow(_summed(keys), f"t timestamp, window_ms long, {names}, {SUMS_SCHEMA}")
-    return summed.groupBy(*keys).transformWithState(
+    totals = summed.withColumn("key_group", F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))).groupBy("key_group").transformWithStateInPandas(
         CorrectedTotals(keys, delay, seconds), f"window_ms long, {names}, {SUMS_SCHEMA}", "Append", "EventTime")
+    return totals.withColumns({s: F.coalesce(s, F.lit(float("nan"))) for s in AMOUNTS})
 
 
 def run_corrected_stream(spark: SparkSession, stage_dir: str, root: str, keys: Sequence[str] = DEFAULT_KEYS,

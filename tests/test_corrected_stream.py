@@ -35,3 +35,11 @@ def test_state_parts_follow_the_cores(spark):
         spark.conf.set(name, before)
     state = spark.read.format("state-metadata").load(f"{root}/checkpoint")
     assert {r.numPartitions for r in state.collect()} == {spark.sparkContext.defaultParallelism}
+
+
+def test_each_result_is_sent_once(spark):
+    root = f"{spark.sparkContext.getCheckpointDir()}/tests/{uuid.uuid4().hex}"
+    feed = flag_late_rows(made_up_feed(spark)).drop("watermark", "window_start")
+    stage_chunks(feed, f"{root}/stage", 700)
+    sent = run_corrected_stream(spark, f"{root}/stage", root)
+    assert sent.count() == sent.dropDuplicates(["window_ms", "district", "type", "n"]).count() > 0
