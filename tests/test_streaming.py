@@ -257,3 +257,20 @@ def test_markers_are_looked_through_once(spark, monkeypatch):
 def test_few_rows_are_late_by_the_same_rule(spark):
     few, many = flag_late_rows(made_up_feed(spark), few=True), flag_late_rows(made_up_feed(spark))
     assert few.exceptAll(many.select(few.columns)).isEmpty() and few.where("late").count() > 0
+
+
+def test_late_rows_over_many_blocks(spark):
+    n = F.col("id")
+    # Every 1,000th offer of this made-up feed comes 100 seconds late.
+    feed = spark.range(150_000).select(
+        n.alias("seq"), F.timestamp_seconds(n / 100 + 1000 - F.when(n % 1000 == 0, 100).otherwise(0)).alias("received_at"),
+        F.lit("a").alias("district"), F.lit("b").alias("type"), F.lit(1e5).alias("price"), F.lit(50.0).alias("living_area"))
+    job = run_running_stream(feed, _root(spark), rows_per_chunk=140_000, write_lines=False, keep_late=True)
+    late = flag_late_rows(feed).where("late").select("seq", "watermark")
+    found = running_stream.read_late(spark, job).select("seq", "watermark_at")
+    assert found.count() == late.count() > 100 and found.exceptAll(late).isEmpty()
+
+
+def test_watermark_needs_no_join(spark):
+    flagged = flag_late_rows(made_up_feed(spark), initial=F.lit(None).cast("timestamp"), in_blocks=True)
+    assert "Join" not in flagged._jdf.queryExecution().optimizedPlan().toString()
