@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from offertally.plans.csv_jobs import file_checks, ragged_records, replay_index
 from offertally.sources import csv_lines as csv
+from offertally.streaming.csv_stream import kept_offer_sums
 
 # Made-up files for the test.  a.csv: headers in odd case and order, an
 # unknown column, a quoted comma, a quoted line break, a CRLF ending, an empty
@@ -74,3 +75,15 @@ def test_replay_index_is_dense_in_file_order(spark):
     got = sorted((r["seq"], r["file_name"], r["record_no"]) for r in replay_index(recs).collect())
     assert [g[0] for g in got] == list(range(len(got)))
     assert [(g[1], g[2]) for g in got] == sorted((g[1], g[2]) for g in got)
+
+
+def test_stored_records_lie_in_no_more_parts_than_cores(spark):
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(name, "40")
+    try:
+        _, ragged, bound = kept_offer_sums(_lines(spark))
+        assert ragged.count() > 0
+        assert bound.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        bound.unpersist()
+    finally:
+        spark.conf.set(name, before)
