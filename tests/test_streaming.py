@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from compare import check_against_sql, made_up_feed
+from compare import assert_same, check_against_sql, made_up_feed, rows_of
 from offertally.plans.csv_jobs import csv_ragged_records
 from offertally.plans.partials import RUNNING_STATE_UPSERT_SQL, apply_deliveries
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, OFFER_STATS_UPDATE_STREAM_SQL,
@@ -22,7 +22,8 @@ from offertally.sources.tables import listings, state_snapshots, window_partials
 from offertally.streaming.event_time_stream import run_event_time_stream
 from offertally.streaming.rated_replay import feed_part, replay, store_feed
 from offertally.streaming.running_stream import (RunningStatsBatch, read_lines, read_manifest,
-                                                 read_results, run_running_stream)
+                                                 read_results, read_state, read_state_history,
+                                                 run_running_stream)
 from offertally.streaming.update_stream import latest_per_key, start_updates
 
 FEED = ["seq", "received_at", "price", "living_area", "district", "type"]
@@ -274,3 +275,22 @@ def test_late_rows_over_many_blocks(spark):
 def test_watermark_needs_no_join(spark):
     flagged = flag_late_rows(made_up_feed(spark), initial=F.lit(None).cast("timestamp"), in_blocks=True)
     assert "Join" not in flagged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_jobs_on_one_feed_store_its_sums_once(spark):
+    # Made-up totals: each job starts with other ones, of a key in the feed, a null key and a key of its own.
+    saved = spark.range(9).selectExpr(
+        "concat('job', id % 3) AS job_id", "element_at(array('d1', null, 'gone'), int(id div 3 + 1)) AS district",
+        "'flat' AS type", "id * 1e5 AS sum_price", "id * 50D AS sum_area", "id * 2e3 AS sum_ratio", "id AS n",
+        "CAST(null AS timestamp) AS last_window_start")
+    feed = made_up_feed(spark).withColumn("district", F.expr("nullif(district, 'd2')"))
+    shared = run_running_stream(feed, _root(spark), initial=saved, jobs=saved.select("job_id").distinct(),
+                                rows_per_chunk=1000, write_lines=False)
+    alone = run_running_stream(feed, _root(spark), initial=saved.where("job_id = 'job1'"), rows_per_chunk=1000,
+                               write_lines=False)
+    assert spark.read.parquet(shared.results_dir).count() == spark.read.parquet(alone.results_dir).count()
+    for read, keys in ((read_results, 3), (read_state, 2)):
+        want = read(spark, alone)
+        assert_same(rows_of(read(spark, shared).where("job_id = 'job1'"), want.columns), rows_of(want), keys)
+    history = read_state_history(spark, shared)
+    assert history.where("district = 'd1' AND type = 'flat'").select("job_id", "n").distinct().count() >= 3
