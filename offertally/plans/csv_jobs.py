offer_stats_from_csv_job: parse the CSV lines once

Symptom: offer_stats_from_csv_job shuffled many times the size of its CSV lines, and its query plans filled the driver's memory.
Evidence: the strict check, the offers and their replay numbers each parsed the lines anew; the offers then met their numbers in one more join.
Fix: the parsed records are written once and read by all three, and replay_index adds seq to the records it is given, so that join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 877 s, shuffle 3.15 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.94 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3694 -> 1687 s, shuffle 18.65 -> 6.89 GB, spill 0.12 -> 0.00 GB, read 5.76 -> 5.56 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1018 -> 589 s, shuffle 3.15 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.94 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -127,7 +127,7 @@ def rank_in_order(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
 
 
 def replay_index(recs: DataFrame) -> DataFrame:
-    """Dense 0-based seq over records in (file_name, record_no) order.
+    """Add ``seq``: the dense 0-based place of each record in (file_name, record_no) order.
 
     Per-file record counts get an exclusive prefix in file-name order (one
     row per file, ranked without a single-task window), and each record adds
@@ -139,7 +139,7 @@ def replay_index(recs: DataFrame) -> DataFrame:
     names = ranked.select("file_name", "_fi")
     offsets = offsets.join(names, on="_fi").select("file_name", "_offset")
     return recs.join(offsets, on="file_name").select(
-        "file_name", "record_no", (F.col("_offset") + F.col("record_no") - 1).cast("bigint").alias("seq"))
+        *recs.columns, (F.col("_offset") + F.col("record_no") - 1).cast("bigint").alias("seq"))
 
 
 def csv_replay_index(spark: SparkSession, tables_dir: str) -> DataFrame:

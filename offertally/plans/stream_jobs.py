@@ -174,19 +174,14 @@ def offer_stats_update_stream(spark: SparkSession, tables_dir: str,
     return latest_per_key(spark, run_update_stream(spark, stage_dir, root, KEYS), KEYS)
 
 
-def offer_stats_from_csv_job(spark: SparkSession, tables_dir: str,
-                             rate: int = DEFAULT_RATE) -> DataFrame:
-    """The stream job over validated raw CSV files, replayed at ``rate`` rows per second.
+def checked_feed(lines: DataFrame, root: str) -> DataFrame:
+    """The offers of the CSV files that pass the strict check, numbered by ``seq`` for their replay.
 
-    Files are checked strictly first; the check (with each rejected file's
-    counts of ragged records and bad cells) is written beside the results.
-    Accepted records replay in (file, record) order on the replay clock.
-    The typed feed is written once before staging, so the CSV parse is not
-    repeated by each step of the replay.
+    The parsed records are written once under ``root``, for the check and the offers alike.
     """
-    root = new_run_dir(spark, "csv-job")
-    lines = offer_csv_lines(spark, tables_dir)
-    bound = csv.bound_records(lines)
+    spark = lines.sparkSession
+    csv.bound_records(lines).drop("raw").write.mode("errorifexists").parquet(f"{root}/records")
+    bound = spark.read.parquet(f"{root}/records")
     checks = file_checks(bound, lines.select("file_name").distinct())
     checks.write.mode("errorifexists").parquet(f"{root}/file_checks")
     accepted = spark.read.parquet(f"{root}/file_checks").where("accepted").select("file_name")
@@ -194,10 +189,22 @@ def offer_stats_from_csv_job(spark: SparkSession, tables_dir: str,
     offers = records.select("file_name", "record_no", *KEYS,
                             parse_java_float(F.col("price")).alias("price"),
                             parse_java_float(F.col("living_area")).alias("living_area"))
-    order = replay_index(offers.select("file_name", "record_no"))
-    feed = offers.join(order, on=["file_name", "record_no"]).select(
+    return replay_index(offers).select(
         "seq", F.lit(None).cast("timestamp").alias("received_at"), "price", "living_area", *KEYS)
-    feed.write.mode("errorifexists").parquet(f"{root}/feed")
+
+
+def offer_stats_from_csv_job(spark: SparkSession, tables_dir: str,
+                             rate: int = DEFAULT_RATE) -> DataFrame:
+    """The stream job over validated raw CSV files, replayed at ``rate`` rows per second.
+
+    Files are checked strictly first; the check (with each rejected file's
+    counts of ragged records and bad cells) is written beside the results.
+    Accepted records replay in (file, record) order on the replay clock.
+    The typed feed is written once before staging, so that the steps of the
+    replay don't repeat its joins.
+    """
+    root = new_run_dir(spark, "csv-job")
+    checked_feed(offer_csv_lines(spark, tables_dir), root).write.mode("errorifexists").parquet(f"{root}/feed")
     job = run_running_stream(spark.read.parquet(f"{root}/feed"), root, KEYS, clock_rate=rate)
     return read_results(spark, job)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from offertally.plans.csv_jobs import file_checks, ragged_records, replay_index
+from offertally.plans.stream_jobs import checked_feed
 from offertally.sources import csv_lines as csv
 from offertally.streaming.csv_stream import kept_offer_sums
 
@@ -77,6 +80,32 @@ def test_replay_index_is_dense_in_file_order(spark):
     assert [(g[1], g[2]) for g in got] == sorted((g[1], g[2]) for g in got)
 
 
+def test_replay_index_keeps_the_other_columns(spark):
+    recs = spark.createDataFrame([("b.csv", 1, "x"), ("a.csv", 2, None), ("a.csv", 1, "x")],
+                                 "file_name string, record_no long, district string")
+    got = sorted(map(tuple, replay_index(recs).select("seq", "file_name", "record_no", "district").collect()))
+    assert got == [(0, "a.csv", 1, "x"), (1, "a.csv", 2, None), (2, "b.csv", 1, "x")]
+
+
+def test_checked_feed_parses_the_lines_once(spark):
+    # Made-up files for the test: one with a repeated record, empty cells, an empty line and a line
+    # without text, one that holds its header alone, one whose records all fail, and one of a single record.
+    lines = spark.createDataFrame([
+        ("a.csv", 1, "District,Price,LivingArea,Type"), ("a.csv", 2, "Faro,60000,30,Land"),
+        ("a.csv", 3, "Faro,60000,30,Land"), ("a.csv", 4, ""), ("a.csv", 5, None), ("a.csv", 6, ",,,"),
+        ("b.csv", 1, "District,Price,LivingArea,Type"),
+        ("c.csv", 1, "District,Price,LivingArea,Type"), ("c.csv", 2, "Faro,12x,30,Land"),
+        ("d.csv", 1, "Price,LivingArea"), ("d.csv", 2, "1,2")], "file_name string, line_no long, text string")
+    root = f"{spark.sparkContext.getCheckpointDir()}/tests/{uuid.uuid4().hex}"
+    feed = checked_feed(lines, root)
+    assert "ExistingRDD" not in feed._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, feed.select("seq", "price", "living_area", "district", "type").collect())) == [
+        (0, 60000.0, 30.0, "Faro", "Land"), (1, 60000.0, 30.0, "Faro", "Land"), (2, None, None, "", ""),
+        (3, 1.0, 2.0, None, None)]
+    checks = {r["file_name"]: r["accepted"] for r in spark.read.parquet(f"{root}/file_checks").collect()}
+    assert checks == {"a.csv": True, "b.csv": True, "c.csv": False, "d.csv": True}
+
+
 def test_stored_records_lie_in_no_more_parts_than_cores(spark):
     name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set(name, "40")
