@@ -22,7 +22,7 @@ final join usually runs as a broadcast that adaptive execution picks by size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,15 +90,27 @@ def exclusive_running(df: DataFrame, order_col: str, value: Column, how: str, ou
 
 def dense_position(df: DataFrame, order_col: str, out_col: str = "position",
                    partition: Sequence[str] = (), block_bits: int = 16,
-                   fanout_bits: int = 10) -> DataFrame:
+                   fanout_bits: int = 10,
+                   deal_by: Callable[[Column], dict[str, Column]] | None = None) -> DataFrame:
     """Add a 0-based dense position in ``order_col`` order.
 
     Rows of equal order value get consecutive positions in arbitrary order.
+    ``deal_by`` makes columns from the position at which a row's block starts.  They are
+    added, and the rows come dealt out by them, with no shuffle besides that one as long as
+    the block-level table is small enough for Spark to broadcast it.
     """
     part = list(partition)
     rows = df.withColumn("_blk", F.shiftright(F.col(order_col), block_bits))
     blocks = rows.groupBy(*part, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
     prefix = block_exclusive_prefix(blocks, part, "_blk", "_bn", "sum", "_bp", fanout_bits)
+    if deal_by is not None:
+        groups = deal_by(F.col("_bp"))
+        # Spark knows the size of a table that is stored.
+        prefix = prefix.withColumns(groups).persist()
+        prefix.count()
+        rows = rows.join(prefix, on=[*part, "_blk"], how="left").drop("_blk").repartition(*groups)
+        in_block = Window.partitionBy(*groups, *part, "_bp").orderBy(order_col)
+        return rows.withColumn(out_col, (F.col("_bp") + F.row_number().over(in_block) - 1).cast("bigint")).drop("_bp")
     in_block = Window.partitionBy(*part, "_blk").orderBy(order_col)
     rows = rows.withColumn("_in", F.row_number().over(in_block) - 1)
     out = rows.join(prefix, on=[*part, "_blk"], how="left")
