offer_stats_late_corrections: work out lateness once

Symptom: offer_stats_late_corrections shuffled over three times the size of its listings before its stream began.
Evidence: staging goes over its feed three times, and each time the lateness of every row was worked out again, with a shuffle of all rows.
Fix: the feed is written once with its lateness, and staging reads that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1387 -> 1340 s, shuffle 3.28 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.97 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4882 -> 4416 s, shuffle 19.10 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.59 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1340 -> 1216 s, shuffle 3.28 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.97 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -119,12 +119,14 @@ def offer_stats_late_corrections(spark: SparkSession, tables_dir: str, lateness:
     """The stream job with allowed lateness: the results of every window as they were last sent.
 
     The feed is staged with each row's lateness by the arrivals before it, since Spark's
-    own clock moves between micro-batches only.
+    own clock moves between micro-batches only.  It is written once with that lateness,
+    as staging goes over its feed more than once.
     """
     root = new_run_dir(spark, "late-corrections")
     flagged = flag_late_rows(_feed(spark, tables_dir))
     in_time = ~is_late(seconds=WINDOW_SECONDS + lateness)
-    stage_chunks(flagged.where(in_time).select(*_FEED, *KEYS, "late"), f"{root}/stage", rows_per_chunk)
+    flagged.where(in_time).select(*_FEED, *KEYS, "late").write.mode("errorifexists").parquet(f"{root}/feed")
+    stage_chunks(spark.read.parquet(f"{root}/feed"), f"{root}/stage", rows_per_chunk)
     return last_sent(run_corrected_stream(spark, f"{root}/stage", root, KEYS, lateness=lateness), KEYS)
 
 

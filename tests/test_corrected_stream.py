@@ -8,6 +8,7 @@ import pytest
 
 from compare import check_against_sql, made_up_feed
 from offertally.operators.watermark import flag_late_rows
+from offertally.plans import stream_jobs
 from offertally.plans.running import OFFER_STATS_BATCH_BACKFILL_SQL
 from offertally.plans.stream_jobs import (OFFER_STATS_STREAM_JOB_SQL, late_corrections_sql,
                                           offer_stats_late_corrections)
@@ -43,3 +44,17 @@ def test_each_result_is_sent_once(spark):
     stage_chunks(feed, f"{root}/stage", 700)
     sent = run_corrected_stream(spark, f"{root}/stage", root)
     assert sent.count() == sent.dropDuplicates(["window_ms", "district", "type", "n"]).count() > 0
+
+
+def test_lateness_is_worked_out_once(spark, odd_dir, monkeypatch):
+    fed = []
+
+    def staged(feed, *args):
+        fed.append(feed)
+        return stage_chunks(feed, *args)
+
+    monkeypatch.setattr(stream_jobs, "stage_chunks", staged)
+    got = offer_stats_late_corrections(spark, odd_dir)
+    assert "Window" not in fed[0]._jdf.queryExecution().optimizedPlan().toString()
+    # The odd tables have null and empty keys, rows sent again and areas of zero.
+    check_against_sql(got, odd_dir, late_corrections_sql(), 3)
